@@ -35,6 +35,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from datacollab import schemas
 from datacollab.functions import json as J
@@ -42,9 +43,18 @@ from datacollab.functions import time as T
 from datacollab.operators import log as L
 from datacollab.plans import ordered
 from datacollab.plans.broadcast import single_value
+from datacollab.session import materialize
 
 POS = "_pos"
 
+# Payload fields the replay reads, from all three request types (notebook
+# texts excluded).
+TYPED_PAYLOAD = StructType([
+    StructField(f, StringType(), True)
+    for f in dict.fromkeys((*schemas.DATA_FIELDS, *schemas.CODE_FIELDS, *schemas.JOB_FIELDS))
+    if f != "notebook_contents"
+])
+
 
 def _pos() -> Column:
     return ordered.order_struct()
@@ -66,8 +76,9 @@ class Replay:
 
     ``log`` is the raw log (copies allowed); ``participants`` the member list
     with exactly one keeper.  Intermediate results that several tables share
-    are checkpointed to the session's checkpoint folder, which cuts lineage
-    and lets a lost executor's work be re-read instead of recomputed.
+    are written once as Parquet under the session's work folder
+    (``spark.checkpoint.dir``), which cuts lineage and lets a lost executor's
+    work be re-read instead of recomputed.
     """
 
     def __init__(self, log: DataFrame, participants: DataFrame, checkpoint: bool = True):
@@ -79,35 +90,48 @@ class Replay:
 
     # ------------------------------------------------------------------ inputs
 
-    def _persist(self, df: DataFrame) -> DataFrame:
+    def _persist(self, df: DataFrame, name: str = "replay") -> DataFrame:
         if not self.checkpoint:
             return df
-        from datacollab.session import work_dir
+        return materialize(df, name)
 
-        work_dir(self.spark)
-        return df.checkpoint(eager=True)
+    @cached_property
+    def typed(self) -> DataFrame:
+        """Every distinct event once, with ``defect`` (NULL when well-formed)
+        and the payload fields the replay needs, parsed once.  Notebook texts
+        are left out, so this table stays narrow; it is checkpointed because
+        every control table starts from it."""
+        checked = L.first_defect(L.distinct_events(self.log), self.participants)
+        et = F.col("event_type")
+        fields = F.when(et.isin("DATA", "CODE", "JOB"), J.object_fields("payload", TYPED_PAYLOAD))
+        reason = F.when(et.isin(*schemas.DECISION_TYPES), J.decode_json_string("payload"))
+        typed = checked.select(
+            "event_id", "event_type", "uuid", "timestamp", "participant_name", "defect",
+            fields.alias("p"), reason.alias("reason"),
+        ).select(
+            "event_id", "event_type", "uuid", "timestamp", "participant_name", "defect",
+            *[F.col("p." + f).alias(f) for f in TYPED_PAYLOAD.fieldNames()], "reason",
+        )
+        return self._persist(typed)
 
     @cached_property
     def checked(self) -> DataFrame:
-        """Distinct events with ``defect`` (NULL when well-formed), without payloads."""
-        return L.first_defect(L.distinct_events(self.log), self.participants)
+        """Distinct events with ``defect`` (NULL when well-formed)."""
+        return self.typed
 
     @cached_property
     def well_formed(self) -> DataFrame:
-        return self.checked.where(F.col("defect").isNull()).drop("defect")
+        return self.typed.where(F.col("defect").isNull()).drop("defect")
 
     # ---------------------------------------------------------------- datasets
 
     @cached_property
     def data_events(self) -> DataFrame:
         """Well-formed DATA events with their outcome in ``error``."""
-        p = J.object_fields("payload", schemas.DATA_PAYLOAD)
         d = self.well_formed.where(F.col("event_type") == "DATA").select(
-            "event_id", "timestamp", "participant_name", p.alias("p")
-        ).select(
             "event_id", "timestamp", "participant_name",
-            F.col("p.data_metastore_name").alias("name"),
-            *[F.col("p." + f).alias(f) for f in ("description", "action", "location", "format", "schema")],
+            F.col("data_metastore_name").alias("name"),
+            "description", "action", "location", "format", "schema",
         )
         action = F.col("action")
         owner_ok = F.coalesce(F.substring_index("name", ".", 1) == F.col("participant_name"), F.lit(False))
@@ -151,16 +175,11 @@ class Replay:
     @cached_property
     def code_events(self) -> DataFrame:
         """Well-formed CODE events, payload fields parsed (notebook text left out)."""
-        p = J.object_fields("payload", schemas.CODE_PAYLOAD)
         return self.well_formed.where(F.col("event_type") == "CODE").select(
-            "event_id", "uuid", "timestamp", "participant_name", p.alias("p")
-        ).select(
             "event_id", "uuid", "timestamp", "participant_name",
-            F.col("p.code_name").alias("name"), F.col("p.action").alias("action"),
-            F.col("p.notebook_contents_hash").alias("notebook_hash"),
-            F.col("p.description").alias("description"),
-            F.col("p.notebook_language").alias("notebook_language"),
-            F.col("p.default_parameters").alias("default_parameters"),
+            F.col("code_name").alias("name"), "action",
+            F.col("notebook_contents_hash").alias("notebook_hash"),
+            "description", "notebook_language", "default_parameters",
         ).withColumn(POS, _pos())
 
     @cached_property
@@ -187,23 +206,17 @@ class Replay:
             F.col("event_id").alias("node"), "jump"
         )
         first = inserts.groupBy("name").agg(F.min_by("event_id", F.col(POS)).alias("node"))
-        reach = self._persist(first.select("node"))
+        reach = first.select("node")
         links = self._persist(jumps.where(F.col("jump").isNotNull()))
-        size = reach.count()
-        while True:
+        # Round k adds the nodes 2^k .. 2^(k+1)-1 steps down each chain and
+        # squares the links; once no link is left every chain is complete.
+        while not links.isEmpty():
             step = reach.join(links, "node").select(F.col("jump").alias("node"))
-            grown = self._persist(reach.unionByName(step).distinct())
-            new_size = grown.count()
-            reach = grown
-            if new_size == size:
-                break
-            size = new_size
+            reach = self._persist(reach.unionByName(step).distinct())
             a, b = links.alias("a"), links.alias("b")
             links = self._persist(
                 a.join(b, F.col("a.jump") == F.col("b.node")).select(F.col("a.node"), F.col("b.jump"))
             )
-            if links.isEmpty():
-                break
         return reach.select(F.col("node").alias("event_id"))
 
     @cached_property
@@ -278,8 +291,7 @@ class Replay:
         """Well-formed decisions: IGNORED for non-keepers, else OK while the
         named id is live and NOT_FOUND otherwise."""
         d = self.well_formed.where(F.col("event_type").isin(*schemas.DECISION_TYPES)).select(
-            "event_id", "event_type", "uuid", "timestamp", "participant_name",
-            J.decode_json_string("payload").alias("reason"),
+            "event_id", "event_type", "uuid", "timestamp", "participant_name", "reason",
         ).withColumn(POS, _pos())
         seg = self.segments.select(
             F.col("code_id").alias("_sid"), F.col("name").alias("_name"), "start_pos", "end_pos"
@@ -374,12 +386,8 @@ class Replay:
     def job_outcomes(self) -> DataFrame:
         """Well-formed JOB events with the state of their code name at their
         place in the log, ``admitted`` and ``error``."""
-        p = J.object_fields("payload", schemas.JOB_PAYLOAD)
         jobs = self.well_formed.where(F.col("event_type") == "JOB").select(
-            "event_id", "uuid", "timestamp", "participant_name", p.alias("p"),
-        ).select(
-            "event_id", "uuid", "timestamp", "participant_name",
-            *[F.col("p." + f).alias(f) for f in schemas.JOB_FIELDS],
+            "event_id", "uuid", "timestamp", "participant_name", *schemas.JOB_FIELDS,
         ).withColumn(POS, _pos())
 
         code = self.code_outcomes.where(F.col("error").isNull()).select(

@@ -91,3 +91,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as Parquet under the work folder and read it back.
+
+    This cuts the plan's lineage (a lost executor re-reads the files instead
+    of recomputing the inputs) and computes ``df`` exactly once; the folder
+    is new for every call.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

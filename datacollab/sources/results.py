@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from datacollab import schemas
+from datacollab.session import materialize
 
 
 def _fs(spark: SparkSession, path: str):
@@ -58,11 +59,11 @@ def append_result(df: DataFrame, output: str, format: str = "parquet") -> DataFr
 def overwrite_result(df: DataFrame, output: str, format: str = "parquet", partition_by=()) -> DataFrame:
     """Replace what ``output`` held with ``df``.
 
-    ``df`` is checkpointed first, so the rows are complete before anything at
-    ``output`` is replaced and a failed computation leaves the previous result
-    readable; the replacing write then only copies finished files.
+    ``df`` is first written completely to a new staging folder under the work
+    folder, so a failed computation leaves the previous result readable and
+    the replacing write only copies finished files.
     """
-    done = df.checkpoint(eager=True)
+    done = materialize(df, "staged-result")
     writer = done.write.format(format).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
