@@ -7,7 +7,11 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from datacollab import session  # noqa: E402
+
+def _session_module():
+    from datacollab import session
+
+    return session
 
 
 def data_dir(name: str) -> str:
@@ -17,7 +21,7 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = session.build_session(
+    s = _session_module().build_session(
         "local[4]", app_name="datacollab-tests", shuffle_partitions=8,
         checkpoint_dir=tempfile.mkdtemp(prefix="datacollab-tests-"),
     )

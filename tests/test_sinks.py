@@ -12,6 +12,10 @@ A_DDL, B_DDL = "user string, ranking int", "user string, second_ranking int"
 OUT_DDL = "user string, ranking int, second_ranking int"
 
 
+def match_fn(party_a, party_b):
+    return matching.match_datasets(party_a, party_b)
+
+
 def parties(spark):
     a = spark.createDataFrame([("u1", 1), ("u2", 2), ("u2", 3), ("u3", 4), (None, 5)], A_DDL)
     b = spark.createDataFrame([("u2", 20), ("u2", 21), ("u3", None), ("u4", 40), (None, 50), ("U1", 60)], B_DDL)
@@ -22,7 +26,7 @@ def test_append_twice_then_overwrite_then_merge(spark, tmp_folder):
     a, b = parties(spark)
     out = f"{tmp_folder}/result"
     params = json.dumps({"output": out})
-    fn = lambda party_a, party_b: matching.match_datasets(party_a, party_b)
+    fn = match_fn
     first = computations.run_transform(fn, {"party_a": a, "party_b": b}, params)
     assert first.count() == 5
     computations.run_transform(fn, {"party_a": a, "party_b": b}, params)
@@ -45,7 +49,7 @@ def test_merge_keeps_null_keys_and_replaces_groups(spark, tmp_folder):
 
 def test_job_needs_output_and_refuses_other_schema(spark, tmp_folder):
     a, b = parties(spark)
-    fn = lambda party_a, party_b: matching.match_datasets(party_a, party_b)
+    fn = match_fn
     for bad in ("{}", '{"output": 3}', "not json", '{"output": ""}'):
         with pytest.raises(ValueError):
             computations.run_transform(fn, {"party_a": a, "party_b": b}, bad)
