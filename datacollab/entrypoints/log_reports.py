@@ -10,6 +10,7 @@ from datacollab.entrypoints.common import output_folder, table
 from datacollab.operators import log as L
 from datacollab.operators import sharing
 from datacollab.plans import ordered
+from datacollab.plans.split_scan import Scan
 from datacollab.sources.results import overwrite_result
 
 
@@ -77,10 +78,8 @@ def dataset_schema_changes(spark: SparkSession, root: str) -> DataFrame:
     """Dataset requests that change the schema recorded by the previous
     INSERT or UPDATE of the same name (accepted or not)."""
     data = L.parse_data_events(_log(spark, root)).where(F.col("action").isin("INSERT", "UPDATE"))
-    keys = [F.col("data_metastore_name")]
-    w = data.withColumn("_n", ordered.position(keys)).withColumn(
-        "old_schema", ordered.previous(F.col("schema"), keys)
-    )
+    w = ordered.scan(data.withColumn("_one", F.lit(1)), ["data_metastore_name"], ["timestamp", "event_id"],
+                     [Scan("_n", "sum", "_one", True), Scan("old_schema", "prev", "schema")])
     changed = (F.col("_n") > 1) & ~F.col("old_schema").eqNullSafe(F.col("schema"))
     return w.where(changed).select(
         F.col("data_metastore_name").alias("name"), "event_id", "timestamp", "participant_name",

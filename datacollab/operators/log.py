@@ -18,6 +18,7 @@ from datacollab.functions import json as J
 from datacollab.functions import time as T
 from datacollab.plans import ordered
 from datacollab.plans.broadcast import bounded_broadcast
+from datacollab.plans.split_scan import Scan
 
 ENVELOPE = ("event_id", "uuid", "timestamp", "participant_name", "user")
 
@@ -173,8 +174,7 @@ def backdated_events(log: DataFrame, min_lag_seconds: int = 3600) -> DataFrame:
     """Events whose client time lies more than ``min_lag_seconds`` before the
     latest time of events that reached the same log earlier (by event_id)."""
     events = distinct_events(log).select("event_id", "participant_name", "event_type", "timestamp")
-    prior_max = ordered.running(F.max("timestamp"), ["participant_name"], ["event_id"], inclusive=False)
-    with_prior = events.withColumn("prior_max", prior_max)
+    with_prior = ordered.scan(events, ["participant_name"], ["event_id"], [Scan("prior_max", "max", "timestamp")])
     lag_micros = F.unix_micros("prior_max") - F.unix_micros("timestamp")
     return with_prior.where(lag_micros > F.lit(min_lag_seconds * T.MICROS_PER_SECOND)).select(
         "event_id", "participant_name", "event_type", "timestamp", "prior_max",
@@ -186,12 +186,13 @@ def request_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Working sessions per login: a new session starts when a request comes
     more than ``gap_minutes`` after the login's previous one."""
     events = distinct_events(log.where(F.col("user").isNotNull())).select("user", "timestamp", "event_id")
-    prev_ts = ordered.previous(F.col("timestamp"), ["user"])
+    order = ["timestamp", "event_id"]
+    events = ordered.scan(events, ["user"], order, [Scan("_prev_ts", "prev", "timestamp")])
+    prev_ts = F.col("_prev_ts")
     gap = F.unix_micros("timestamp") - F.unix_micros(prev_ts)
     starts = F.when(prev_ts.isNull() | (gap > F.lit(gap_minutes * 60 * T.MICROS_PER_SECOND)), 1).otherwise(0)
-    numbered = events.withColumn("_start", starts).withColumn(
-        "_session", ordered.running(F.sum("_start"), ["user"])
-    )
+    numbered = ordered.scan(events.withColumn("_start", starts), ["user"], order,
+                            [Scan("_session", "sum", "_start", True)])
     return numbered.groupBy("user", "_session").agg(
         F.min("timestamp").alias("session_start"),
         F.max("timestamp").alias("session_end"),

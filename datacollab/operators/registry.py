@@ -43,9 +43,11 @@ from datacollab.functions import time as T
 from datacollab.operators import log as L
 from datacollab.plans import ordered
 from datacollab.plans.broadcast import single_value
+from datacollab.plans.split_scan import Scan
 from datacollab.session import materialize
 
 POS = "_pos"
+ORDER = ("timestamp", "event_id")
 
 # Payload fields the replay reads, from all three request types (notebook
 # texts excluded).
@@ -135,11 +137,11 @@ class Replay:
         )
         action = F.col("action")
         owner_ok = F.coalesce(F.substring_index("name", ".", 1) == F.col("participant_name"), F.lit(False))
-        d = d.withColumn("_owner_ok", owner_ok)
-        prev = ordered.last_before(
-            F.when(F.col("_owner_ok") & action.isin("INSERT", "DELETE"), action), ["name"]
+        d = d.withColumn("_owner_ok", owner_ok).withColumn(
+            "_owner_change", F.when(F.col("_owner_ok") & action.isin("INSERT", "DELETE"), action)
         )
-        live_before = F.coalesce(prev == "INSERT", F.lit(False))
+        d = ordered.scan(d, ["name"], ORDER, [Scan("_prev", "last", "_owner_change")])
+        live_before = F.coalesce(F.col("_prev") == "INSERT", F.lit(False))
         error = (
             F.when(
                 F.col("_owner_ok"),
@@ -150,7 +152,7 @@ class Replay:
             .when(action.isin("UPDATE", "DELETE") & ~live_before, "NOT_FOUND")
             .otherwise("NOT_OWNER")
         )
-        return d.withColumn("error", error).drop("_owner_ok")
+        return d.withColumn("error", error).drop("_owner_ok", "_owner_change", "_prev")
 
     def dataset_registry(self) -> DataFrame:
         """One row per live dataset: owner, description, location, format,
@@ -188,9 +190,12 @@ class Replay:
         DELETE of the name) and ``_next_insert`` (the next INSERT of the name)."""
         c = self.code_events
         action = F.col("action")
-        c = c.withColumn("_end", ordered.first_after(F.when(action == "DELETE", F.col(POS)), ["name", "participant_name"]))
-        c = c.withColumn("_next_insert", ordered.first_after(F.when(action == "INSERT", F.col("event_id")), ["name"]))
-        return self._persist(c)
+        c = c.withColumn("_del", F.when(action == "DELETE", F.col(POS))).withColumn(
+            "_ins", F.when(action == "INSERT", F.col("event_id"))
+        )
+        c = ordered.scan(c, ["name", "participant_name"], ORDER, [Scan("_end", "last", "_del")], reverse=True)
+        c = ordered.scan(c, ["name"], ORDER, [Scan("_next_insert", "last", "_ins")], reverse=True)
+        return self._persist(c.drop("_del", "_ins"))
 
     @cached_property
     def accepted_inserts(self) -> DataFrame:
@@ -233,7 +238,8 @@ class Replay:
                 F.col("uuid").alias("code_id"), F.col("participant_name").alias("owner"),
             ),
         )
-        c = c.withColumn("_seg", ordered.last_before(seg_value, ["name"], inclusive=True))
+        c = ordered.scan(c.withColumn("_seg_start", seg_value), ["name"], ORDER,
+                         [Scan("_seg", "last", "_seg_start", inclusive=True)])
         seg = F.col("_seg")
         in_seg = seg.isNotNull() & (seg.getField("end").isNull() | (F.col(POS) <= seg.getField("end")))
         action = F.col("action")
@@ -267,7 +273,8 @@ class Replay:
     def code_versions(self) -> DataFrame:
         """Accepted INSERTs and UPDATEs, numbered per code id in log order."""
         v = self.code_outcomes.where(F.col("error").isNull() & F.col("action").isin("INSERT", "UPDATE"))
-        return v.withColumn("version", ordered.position(["code_id"], [POS]).cast("int"))
+        v = ordered.scan(v.withColumn("_one", F.lit(1)), ["code_id"], ORDER, [Scan("version", "sum", "_one", True)])
+        return v.withColumn("version", F.col("version").cast("int")).drop("_one")
 
     def code_registry(self) -> DataFrame:
         """The current code table: one row per live item."""
@@ -354,10 +361,10 @@ class Replay:
         day and status are summed and accumulated over the days, so the work
         grows with the events, not with items times days.
         """
-        ev = self.status_events.select("code_id", "status", "timestamp", POS)
-        nxt = ordered.following(F.col("timestamp"), ["code_id"], [POS])
+        ev = self.status_events.select("code_id", "status", "timestamp", F.col(POS + ".id").alias("event_id"))
+        ev = ordered.scan(ev, ["code_id"], ORDER, [Scan("_next", "prev", "timestamp")], reverse=True)
         seg = self.segments.select("code_id", F.col("end_pos.ts").alias("_deleted_at"))
-        spans = _join_on_id(ev.withColumn("_next", nxt), seg).select(
+        spans = _join_on_id(ev, seg).select(
             "status", F.col("timestamp").alias("_from"),
             F.least(F.col("_next"), F.col("_deleted_at")).alias("_to"),
         )
@@ -413,12 +420,14 @@ class Replay:
         stream = code.withColumn("_job", F.lit(None).cast("long")).unionByName(
             dec.withColumn("_job", F.lit(None).cast("long"))
         ).unionByName(job_rows)
-        state = stream.select(
-            "_job",
-            ordered.last_before(F.col("_item"), ["_name"], [POS]).alias("_item"),
-            ordered.last_before(F.col("_hash"), ["_name"], [POS]).alias("_hash"),
-            ordered.last_before(F.col("_status"), ["_name"], [POS]).alias("_status"),
-        ).where(F.col("_job").isNotNull())
+        stream = stream.withColumn("timestamp", F.col(POS + ".ts")).withColumn("event_id", F.col(POS + ".id"))
+        state = ordered.scan(stream, ["_name"], ORDER, [
+            Scan("_item_then", "last", "_item"), Scan("_hash_then", "last", "_hash"),
+            Scan("_status_then", "last", "_status"),
+        ]).where(F.col("_job").isNotNull()).select(
+            "_job", F.col("_item_then").alias("_item"), F.col("_hash_then").alias("_hash"),
+            F.col("_status_then").alias("_status"),
+        )
         j = jobs.join(state, jobs["event_id"] == state["_job"], "left")
         item = F.col("_item")
         submitter = F.col("participant_name")
@@ -493,9 +502,10 @@ class Replay:
             F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("owner"),
             F.when(F.col("event_type") == schemas.APPROVED, "APPROVED").otherwise("REJECTED").alias("_decision"),
         )
-        stream = versions.unionByName(decisions)
-        nxt = ordered.following(F.struct("timestamp", "_decision"), ["code_id"], [POS])
-        v = stream.withColumn("_next", nxt).where(
+        stream = versions.unionByName(decisions).withColumn("_eid", F.col(POS + ".id"))
+        stream = stream.withColumn("_here", F.struct("timestamp", "_decision"))
+        stream = ordered.scan(stream, ["code_id"], ["timestamp", "_eid"], [Scan("_next", "prev", "_here")], reverse=True)
+        v = stream.where(
             F.col("action").isin("INSERT", "UPDATE") & (F.col("owner") != keeper)
         )
         decided = F.col("_next._decision").isNotNull()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from datacollab import schemas
 from datacollab.functions import time as T
 from datacollab.plans import ordered
+from datacollab.plans.split_scan import Scan
 
 OBS_ORDER = ("observed_at", "observation_id")
 RUN_COLUMNS = ("run_id", "job_id", "state", "observed_at", "run_page_url", "error", "error_trace")
@@ -81,8 +82,7 @@ def run_state_transitions(obs: DataFrame) -> DataFrame:
     """Counts of each change of state between consecutive observations of a
     run (consecutive equal states merged)."""
     o = distinct_observations(obs).select("run_id", "state", *OBS_ORDER)
-    prev = ordered.previous(F.col("state"), ["run_id"], list(OBS_ORDER))
-    steps = o.withColumn("from_state", prev).where(
+    steps = ordered.scan(o, ["run_id"], list(OBS_ORDER), [Scan("from_state", "prev", "state")]).where(
         F.col("from_state").isNotNull() & ~F.col("from_state").eqNullSafe(F.col("state"))
     )
     return steps.groupBy("from_state", F.col("state").alias("to_state")).agg(

@@ -37,8 +37,11 @@ def compare(replay: Replay, events, participants, until=None):
     assert rows(states) == sorted((tuple(norm(d[c]) for c in states.columns) for d in model["approvals"]), key=repr)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_replay_matches_model_on_tables(spark, folder):
+@pytest.mark.parametrize("folder,split", [("sf0.001", False), ("odd", False), ("odd", True)])
+def test_replay_matches_model_on_tables(spark, folder, split, monkeypatch):
+    # split=True sends every per-key scan through range blocks, as a key
+    # holding a large share of the log would.
+    spark.conf.set("spark.datacollab.scan.hotKeyRows", "0" if split else "2000000")
     root = data_dir(folder)
     log, parts = load(root, "log_events"), load(root, "participants")
     replay = Replay(spark.read.parquet(f"{root}/log_events.parquet"), spark.read.parquet(f"{root}/participants.parquet"))
@@ -46,6 +49,7 @@ def test_replay_matches_model_on_tables(spark, folder):
     compare(replay, events, participants)
     at = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
     compare(replay, events, participants, until=at)
+    spark.conf.unset("spark.datacollab.scan.hotKeyRows")
 
 
 def test_backlog_counts_equal_daily_replays(spark):
