@@ -29,7 +29,14 @@ def output_folder(spark: SparkSession, name: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by=()) -> DataFrame:
-    """Write a control table (replacing an earlier copy) and read it back."""
-    from datacollab.sources.results import overwrite_result
-
-    return overwrite_result(df, path, partition_by=partition_by).select(*df.columns)
+    """Write a control table to a new folder and read it back.
+
+    The folder is new for every run, so nothing earlier can be lost by a
+    failed write; replacing a table in place goes through
+    :func:`datacollab.sources.results.overwrite_result` instead.
+    """
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -39,7 +39,7 @@ def _known_participants(participants: DataFrame) -> DataFrame:
     return bounded_broadcast(participants.select(F.col("participant_name").alias("_member")).distinct())
 
 
-def first_defect(log: DataFrame, participants: DataFrame) -> DataFrame:
+def first_defect(log: DataFrame, participants: DataFrame, keep_json_columns: bool = False) -> DataFrame:
     """Adds ``defect``: the first check an event fails, NULL if well-formed.
 
     Checks in order: the writer is a participant (UNKNOWN_PARTICIPANT); the
@@ -47,14 +47,21 @@ def first_defect(log: DataFrame, participants: DataFrame) -> DataFrame:
     (BAD_VERSION); the payload is a JSON object for DATA, CODE and JOB and a
     JSON string for decisions (BAD_PAYLOAD); DATA and CODE actions are INSERT,
     UPDATE or DELETE (BAD_ACTION).  Case matters everywhere.
+
+    The payload's validity and kind are computed once, as ``_json_valid`` and
+    ``_json_kind`` ('{' object, '"' string), kept when ``keep_json_columns``.
     """
     members = _known_participants(participants)
     with_member = log.join(members, log["participant_name"] == members["_member"], "left")
+    checked = with_member.withColumn("_json_valid", J.is_valid_json("payload")).withColumn(
+        "_json_kind", F.when(F.col("_json_valid"), F.regexp_extract("payload", "^[ \\t\\r\\n]*(.)", 1))
+    )
     et = F.col("event_type")
     is_request = et.isin("DATA", "CODE", "JOB")
-    is_decision = et.isin(*schemas.DECISION_TYPES)
-    action = J.object_string_field("payload", "action")
-    payload_ok = F.when(is_request, J.is_json_object("payload")).otherwise(J.is_json_string("payload"))
+    is_object = F.coalesce(F.col("_json_kind") == "{", F.lit(False))
+    is_string = F.coalesce(F.col("_json_kind") == '"', F.lit(False))
+    action = F.from_json("payload", "action string").getField("action")
+    payload_ok = F.when(is_request, is_object).otherwise(is_string)
     defect = (
         F.when(F.col("_member").isNull(), "UNKNOWN_PARTICIPANT")
         .when(~F.coalesce(et.isin(*schemas.EVENT_TYPES), F.lit(False)), "UNKNOWN_TYPE")
@@ -65,7 +72,8 @@ def first_defect(log: DataFrame, participants: DataFrame) -> DataFrame:
             "BAD_ACTION",
         )
     )
-    return with_member.withColumn("defect", defect).drop("_member")
+    out = checked.withColumn("defect", defect).drop("_member")
+    return out if keep_json_columns else out.drop("_json_valid", "_json_kind")
 
 
 def well_formed_events(log: DataFrame, participants: DataFrame) -> DataFrame:

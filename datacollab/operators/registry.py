@@ -103,10 +103,14 @@ class Replay:
         and the payload fields the replay needs, parsed once.  Notebook texts
         are left out, so this table stays narrow; it is checkpointed because
         every control table starts from it."""
-        checked = L.first_defect(L.distinct_events(self.log), self.participants)
+        # Payloads (whole notebooks for CODE) are parsed where they are read,
+        # and only the narrow parsed columns are shuffled to drop copies.
+        checked = L.first_defect(self.log, self.participants, keep_json_columns=True)
         et = F.col("event_type")
-        fields = F.when(et.isin("DATA", "CODE", "JOB"), J.object_fields("payload", TYPED_PAYLOAD))
-        reason = F.when(et.isin(*schemas.DECISION_TYPES), J.decode_json_string("payload"))
+        kind = F.col("_json_kind")
+        fields = F.when(et.isin("DATA", "CODE", "JOB") & (kind == "{"), F.from_json("payload", TYPED_PAYLOAD))
+        wrapped = F.from_json(F.concat(F.lit('{"v":'), F.col("payload"), F.lit("}")), "v string").getField("v")
+        reason = F.when(et.isin(*schemas.DECISION_TYPES) & (kind == '"'), wrapped)
         typed = checked.select(
             "event_id", "event_type", "uuid", "timestamp", "participant_name", "defect",
             fields.alias("p"), reason.alias("reason"),
@@ -114,7 +118,7 @@ class Replay:
             "event_id", "event_type", "uuid", "timestamp", "participant_name", "defect",
             *[F.col("p." + f).alias(f) for f in TYPED_PAYLOAD.fieldNames()], "reason",
         )
-        return self._persist(typed)
+        return self._persist(L.distinct_events(typed))
 
     @cached_property
     def checked(self) -> DataFrame:
