@@ -206,3 +206,25 @@ def request_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
     ).drop("_session")
+
+
+# Per code id, the time of the latest decision event, as SQL.
+LATEST_DECISIONS_SQL = """
+SELECT uuid AS id, max(timestamp) AS max_ts
+  FROM log_events WHERE event_type IN ('CODE_REQUEST_APPROVED', 'CODE_REQUEST_REJECTED')
+ GROUP BY uuid
+"""
+
+# Per log owner, requests by kind, logins and active period, as SQL.
+PARTICIPANT_ACTIVITY_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM log_events)
+SELECT participant_name, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'DATA') AS data_events,
+       count(*) FILTER (WHERE event_type = 'CODE') AS code_events,
+       count(*) FILTER (WHERE event_type = 'JOB') AS job_events,
+       count(*) FILTER (WHERE event_type IN ('CODE_REQUEST_APPROVED', 'CODE_REQUEST_REJECTED')) AS decision_events,
+       count(*) FILTER (WHERE event_type IS NULL OR event_type NOT IN
+             ('DATA', 'CODE', 'JOB', 'CODE_REQUEST_APPROVED', 'CODE_REQUEST_REJECTED')) AS other_events,
+       count(DISTINCT user) AS logins, min(timestamp) AS first_at, max(timestamp) AS last_at
+  FROM e GROUP BY participant_name
+"""

@@ -143,3 +143,29 @@ def match_ranking_summary(a: DataFrame, b: DataFrame) -> DataFrame:
         "ranking", "users", "rows",
         F.when(F.col("_n") > 0, F.col("_s").cast("double") / F.col("_n")).alias("avg_second_ranking"),
     )
+
+
+# Overlap of the two parties' audiences and the size of their match, as SQL.
+MATCH_OVERLAP_COUNTS_SQL = """
+WITH a AS (SELECT user, count(*) AS n FROM party_a WHERE user IS NOT NULL GROUP BY user),
+     b AS (SELECT user, count(*) AS n FROM party_b WHERE user IS NOT NULL GROUP BY user)
+SELECT (SELECT count(*) FROM a) AS a_users, (SELECT count(*) FROM b) AS b_users,
+       (SELECT count(*) FROM a JOIN b USING (user)) AS matched_users,
+       (SELECT coalesce(sum(a.n * b.n), 0) FROM a JOIN b USING (user)) AS match_rows
+"""
+
+# The ten users producing the most match rows, as SQL.
+HOT_MATCH_KEYS_SQL = """
+WITH a AS (SELECT user, count(*) AS n FROM party_a WHERE user IS NOT NULL GROUP BY user),
+     b AS (SELECT user, count(*) AS n FROM party_b WHERE user IS NOT NULL GROUP BY user),
+     m AS (SELECT user, a.n * b.n AS match_rows FROM a JOIN b USING (user))
+SELECT CAST(row_number() OVER (ORDER BY match_rows DESC, user) AS INTEGER) AS rank, user, match_rows
+  FROM m ORDER BY match_rows DESC, user LIMIT 10
+"""
+
+# The match summarised per first-party ranking, as SQL over the row-level match.
+MATCH_RANKING_SUMMARY_SQL = """
+WITH m AS (SELECT a.user, a.ranking, b.second_ranking FROM party_a a JOIN party_b b ON a.user = b.user)
+SELECT ranking, count(DISTINCT user) AS users, count(*) AS rows, avg(second_ranking) AS avg_second_ranking
+  FROM m GROUP BY ranking
+"""

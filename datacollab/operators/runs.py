@@ -160,3 +160,47 @@ def job_outcomes(jobs: DataFrame, obs: DataFrame) -> DataFrame:
     j = jobs.select("job_id", "code_id", "participant_name").join(per_job, "job_id", "left")
     return j.select("job_id", "code_id", "participant_name",
                     F.coalesce("runs", F.lit(0)).cast("long").alias("runs"), "last_state")
+
+
+# Per run: final state, start, end and duration, as SQL over the observations.
+JOB_RUN_DURATIONS_SQL = """
+WITH obs AS (SELECT DISTINCT * FROM run_observations),
+last AS (
+  SELECT run_id, arg_max(job_id, (observed_at, observation_id)) AS job_id,
+         arg_max(state, (observed_at, observation_id)) AS final_state,
+         max(observed_at) AS last_seen,
+         min(CASE WHEN state = 'RUNNING' THEN observed_at END) AS started_at
+    FROM obs GROUP BY run_id
+)
+SELECT run_id, job_id, final_state, started_at,
+       CASE WHEN final_state IN ('SUCCESS','FAILED','CANCELED','TIMEDOUT','INTERNAL_ERROR') THEN last_seen END AS ended_at,
+       date_diff('microsecond', started_at,
+                 CASE WHEN final_state IN ('SUCCESS','FAILED','CANCELED','TIMEDOUT','INTERNAL_ERROR') THEN last_seen END
+       ) / 1e6 AS duration_seconds
+  FROM last
+"""
+
+# Counts of state changes between consecutive observations of a run, as SQL.
+RUN_STATE_TRANSITIONS_SQL = """
+WITH obs AS (SELECT DISTINCT run_id, observation_id, state, observed_at FROM run_observations),
+steps AS (
+  SELECT run_id, lag(state) OVER (PARTITION BY run_id ORDER BY observed_at, observation_id) AS from_state,
+         state AS to_state
+    FROM obs
+)
+SELECT from_state, to_state, count(*) AS transitions, count(DISTINCT run_id) AS runs
+  FROM steps WHERE from_state IS NOT NULL AND from_state <> to_state
+ GROUP BY from_state, to_state
+"""
+
+# Runs whose latest observation up to 2024-07-01 is still pending or running.
+ACTIVE_RUNS_SQL = """
+WITH obs AS (SELECT DISTINCT * FROM run_observations WHERE observed_at <= TIMESTAMPTZ '2024-07-01 00:00:00+00'),
+last AS (
+  SELECT run_id, arg_max(job_id, (observed_at, observation_id)) AS job_id,
+         arg_max(state, (observed_at, observation_id)) AS state,
+         min(observed_at) AS first_seen, max(observed_at) AS last_seen
+    FROM obs GROUP BY run_id
+)
+SELECT * FROM last WHERE state NOT IN ('SUCCESS','FAILED','CANCELED','TIMEDOUT','INTERNAL_ERROR')
+"""

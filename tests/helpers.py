@@ -11,6 +11,8 @@ import pandas as pd
 def norm(v):
     if v is None:
         return None
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)) and not hasattr(v, "to_pydatetime"):
+        v = v.tolist()
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, pd.Timestamp):
