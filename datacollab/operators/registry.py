@@ -129,6 +129,24 @@ class Replay:
     def well_formed(self) -> DataFrame:
         return self.typed.where(F.col("defect").isNull()).drop("defect")
 
+    @cached_property
+    def split(self) -> bool:
+        """Whether the per-key scans must be split into range blocks.
+
+        Every scan of the replay is keyed by a dataset or code name, a code
+        id or a (name, participant) pair; each of those keys has at most as
+        many events as its name (decisions count under the id they name).
+        One probe of the events per name therefore decides for all scans
+        (within a factor of two, since a name's scan also sees the decisions
+        on its ids).
+        """
+        key = F.coalesce(F.col("code_name"), F.col("data_metastore_name"), F.col("uuid"))
+        probe = self.well_formed.select(key.alias("_key"))
+        return ordered.has_hot_key(probe, ["_key"], ordered.hot_key_rows(self.spark))
+
+    def _scan(self, df, keys, order, scans, reverse: bool = False) -> DataFrame:
+        return ordered.scan(df, keys, order, scans, reverse=reverse, split=self.split)
+
     # ---------------------------------------------------------------- datasets
 
     @cached_property
@@ -144,7 +162,7 @@ class Replay:
         d = d.withColumn("_owner_ok", owner_ok).withColumn(
             "_owner_change", F.when(F.col("_owner_ok") & action.isin("INSERT", "DELETE"), action)
         )
-        d = ordered.scan(d, ["name"], ORDER, [Scan("_prev", "last", "_owner_change")])
+        d = self._scan(d, ["name"], ORDER, [Scan("_prev", "last", "_owner_change")])
         live_before = F.coalesce(F.col("_prev") == "INSERT", F.lit(False))
         error = (
             F.when(
@@ -197,8 +215,8 @@ class Replay:
         c = c.withColumn("_del", F.when(action == "DELETE", F.col(POS))).withColumn(
             "_ins", F.when(action == "INSERT", F.col("event_id"))
         )
-        c = ordered.scan(c, ["name", "participant_name"], ORDER, [Scan("_end", "last", "_del")], reverse=True)
-        c = ordered.scan(c, ["name"], ORDER, [Scan("_next_insert", "last", "_ins")], reverse=True)
+        c = self._scan(c, ["name", "participant_name"], ORDER, [Scan("_end", "last", "_del")], reverse=True)
+        c = self._scan(c, ["name"], ORDER, [Scan("_next_insert", "last", "_ins")], reverse=True)
         return self._persist(c.drop("_del", "_ins"))
 
     @cached_property
@@ -242,7 +260,7 @@ class Replay:
                 F.col("uuid").alias("code_id"), F.col("participant_name").alias("owner"),
             ),
         )
-        c = ordered.scan(c.withColumn("_seg_start", seg_value), ["name"], ORDER,
+        c = self._scan(c.withColumn("_seg_start", seg_value), ["name"], ORDER,
                          [Scan("_seg", "last", "_seg_start", inclusive=True)])
         seg = F.col("_seg")
         in_seg = seg.isNotNull() & (seg.getField("end").isNull() | (F.col(POS) <= seg.getField("end")))
@@ -277,7 +295,7 @@ class Replay:
     def code_versions(self) -> DataFrame:
         """Accepted INSERTs and UPDATEs, numbered per code id in log order."""
         v = self.code_outcomes.where(F.col("error").isNull() & F.col("action").isin("INSERT", "UPDATE"))
-        v = ordered.scan(v.withColumn("_one", F.lit(1)), ["code_id"], ORDER, [Scan("version", "sum", "_one", True)])
+        v = self._scan(v.withColumn("_one", F.lit(1)), ["code_id"], ORDER, [Scan("version", "sum", "_one", True)])
         return v.withColumn("version", F.col("version").cast("int")).drop("_one")
 
     def code_registry(self) -> DataFrame:
@@ -366,7 +384,7 @@ class Replay:
         grows with the events, not with items times days.
         """
         ev = self.status_events.select("code_id", "status", "timestamp", F.col(POS + ".id").alias("event_id"))
-        ev = ordered.scan(ev, ["code_id"], ORDER, [Scan("_next", "prev", "timestamp")], reverse=True)
+        ev = self._scan(ev, ["code_id"], ORDER, [Scan("_next", "prev", "timestamp")], reverse=True)
         seg = self.segments.select("code_id", F.col("end_pos.ts").alias("_deleted_at"))
         spans = _join_on_id(ev, seg).select(
             "status", F.col("timestamp").alias("_from"),
@@ -425,7 +443,7 @@ class Replay:
             dec.withColumn("_job", F.lit(None).cast("long"))
         ).unionByName(job_rows)
         stream = stream.withColumn("timestamp", F.col(POS + ".ts")).withColumn("event_id", F.col(POS + ".id"))
-        state = ordered.scan(stream, ["_name"], ORDER, [
+        state = self._scan(stream, ["_name"], ORDER, [
             Scan("_item_then", "last", "_item"), Scan("_hash_then", "last", "_hash"),
             Scan("_status_then", "last", "_status"),
         ]).where(F.col("_job").isNotNull()).select(
@@ -508,7 +526,7 @@ class Replay:
         )
         stream = versions.unionByName(decisions).withColumn("_eid", F.col(POS + ".id"))
         stream = stream.withColumn("_here", F.struct("timestamp", "_decision"))
-        stream = ordered.scan(stream, ["code_id"], ["timestamp", "_eid"], [Scan("_next", "prev", "_here")], reverse=True)
+        stream = self._scan(stream, ["code_id"], ["timestamp", "_eid"], [Scan("_next", "prev", "_here")], reverse=True)
         v = stream.where(
             F.col("action").isin("INSERT", "UPDATE") & (F.col("owner") != keeper)
         )
