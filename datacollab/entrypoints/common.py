@@ -17,10 +17,18 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def replay(spark: SparkSession, root: str) -> Replay:
+DATASETS = ("DATA",)
+CODE = ("CODE",)
+APPROVALS = ("CODE", "CODE_REQUEST_APPROVED", "CODE_REQUEST_REJECTED")
+JOBS = (*APPROVALS, "JOB")
+
+
+def replay(spark: SparkSession, root: str, event_types: tuple[str, ...] | None = None) -> Replay:
+    """The log replay; ``event_types`` limits it to the requests a table needs
+    (``None`` replays every event, as the event outcomes need)."""
     session.configure(spark)
     session.work_dir(spark)
-    return Replay(table(spark, root, "log_events"), table(spark, root, "participants"))
+    return Replay(table(spark, root, "log_events"), table(spark, root, "participants"), event_types=event_types)
 
 
 def output_folder(spark: SparkSession, name: str) -> str:

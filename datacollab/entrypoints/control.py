@@ -6,28 +6,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from datacollab.entrypoints.common import DEFAULT_AT, output_folder, replay, table, write_table
+from datacollab.entrypoints.common import (
+    APPROVALS, CODE, DATASETS, DEFAULT_AT, JOBS, output_folder, replay, table, write_table,
+)
 from datacollab.operators import reviews, runs, sharing
 
 
 def dataset_registry(spark: SparkSession, root: str) -> DataFrame:
     """The dataset control table, written and read back."""
-    return write_table(replay(spark, root).dataset_registry(), output_folder(spark, "control-data"))
+    return write_table(replay(spark, root, DATASETS).dataset_registry(), output_folder(spark, "control-data"))
 
 
 def code_registry(spark: SparkSession, root: str) -> DataFrame:
     """The code control table, written and read back."""
-    return write_table(replay(spark, root).code_registry(), output_folder(spark, "control-code"))
+    return write_table(replay(spark, root, CODE).code_registry(), output_folder(spark, "control-code"))
 
 
 def approval_states(spark: SparkSession, root: str) -> DataFrame:
     """The approval status control table, written and read back."""
-    return write_table(replay(spark, root).approval_states(), output_folder(spark, "control-approval-status"))
+    return write_table(replay(spark, root, APPROVALS).approval_states(), output_folder(spark, "control-approval-status"))
 
 
 def admit_jobs(spark: SparkSession, root: str) -> DataFrame:
     """The jobs control table, written and read back."""
-    return write_table(replay(spark, root).admit_jobs(), output_folder(spark, "control-jobs"))
+    return write_table(replay(spark, root, JOBS).admit_jobs(), output_folder(spark, "control-jobs"))
 
 
 def event_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -36,15 +38,15 @@ def event_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approval_status_asof(spark: SparkSession, root: str, at: str = DEFAULT_AT) -> DataFrame:
-    return replay(spark, root).approval_states(at=at)
+    return replay(spark, root, APPROVALS).approval_states(at=at)
 
 
 def pending_backlog_daily(spark: SparkSession, root: str) -> DataFrame:
-    return replay(spark, root).status_backlog()
+    return replay(spark, root, APPROVALS).status_backlog()
 
 
 def code_version_history(spark: SparkSession, root: str) -> DataFrame:
-    v = replay(spark, root).code_versions()
+    v = replay(spark, root, CODE).code_versions()
     return v.select(
         "event_id", "code_id", F.col("name").alias("code_name"), "action", "version", "notebook_hash",
         F.col("owner").alias("participant_name"), F.col("timestamp").alias("submitted_at"),
@@ -52,23 +54,23 @@ def code_version_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_turnaround(spark: SparkSession, root: str) -> DataFrame:
-    return replay(spark, root).review_turnaround()
+    return replay(spark, root, APPROVALS).review_turnaround()
 
 
 def review_turnaround_quantiles(spark: SparkSession, root: str, accuracy: int = 1_000_000) -> DataFrame:
     """Median and 90th percentile of review hours per collaborator."""
-    t = replay(spark, root).review_turnaround(with_owner=True).where(F.col("hours").isNotNull())
+    t = replay(spark, root, APPROVALS).review_turnaround(with_owner=True).where(F.col("hours").isNotNull())
     q = F.percentile_approx("hours", [0.5, 0.9], accuracy)
     g = t.groupBy("participant_name").agg(F.count(F.lit(1)).alias("decided"), q.alias("_q"))
     return g.select("participant_name", "decided", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"))
 
 
 def approval_rate_by_participant(spark: SparkSession, root: str) -> DataFrame:
-    return reviews.approval_rate_by_participant(replay(spark, root).approval_states())
+    return reviews.approval_rate_by_participant(replay(spark, root, APPROVALS).approval_states())
 
 
 def control_table_drift(spark: SparkSession, root: str) -> DataFrame:
-    r = replay(spark, root)
+    r = replay(spark, root, APPROVALS)
     return reviews.control_table_drift(
         table(spark, root, "code_items"), table(spark, root, "approval_status"),
         r.code_registry(), r.approval_states(),
@@ -77,19 +79,19 @@ def control_table_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def dangling_datasets(spark: SparkSession, root: str) -> DataFrame:
     """Registered datasets whose table is gone from the catalog."""
-    reg = replay(spark, root).dataset_registry()
+    reg = replay(spark, root, DATASETS).dataset_registry()
     cat = table(spark, root, "catalog_tables").select(F.col("table_name").alias("name"))
     return reg.join(cat, "name", "left_anti").select("name", "participant_name", "location", "format")
 
 
 def cross_party_usage(spark: SparkSession, root: str) -> DataFrame:
-    r = replay(spark, root)
+    r = replay(spark, root, JOBS)
     owners = r.segments.select("code_id", "owner").distinct()
     return sharing.cross_party_usage(r.admit_jobs(), owners)
 
 
 def job_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    jobs = replay(spark, root).admit_jobs()
+    jobs = replay(spark, root, JOBS).admit_jobs()
     return runs.job_outcomes(jobs, table(spark, root, "run_observations"))
 
 
@@ -100,13 +102,13 @@ def _write_views(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 
 
 def visible_datasets(spark: SparkSession, root: str) -> DataFrame:
-    reg = replay(spark, root).dataset_registry()
+    reg = replay(spark, root, DATASETS).dataset_registry()
     views = sharing.visible_rows(reg, table(spark, root, "participants"))
     return _write_views(views, spark, "views-data")
 
 
 def visible_jobs(spark: SparkSession, root: str) -> DataFrame:
-    jobs = replay(spark, root).admit_jobs()
+    jobs = replay(spark, root, JOBS).admit_jobs()
     views = sharing.visible_rows(jobs, table(spark, root, "participants"), jobs=True)
     return _write_views(views, spark, "views-jobs")
 

@@ -83,9 +83,14 @@ class Replay:
     work be re-read instead of recomputed.
     """
 
-    def __init__(self, log: DataFrame, participants: DataFrame, checkpoint: bool = True):
+    def __init__(self, log: DataFrame, participants: DataFrame, checkpoint: bool = True,
+                 event_types: tuple[str, ...] | None = None):
         self.spark = log.sparkSession
         self.log = log
+        # The tables a caller wants may need only some request types (the
+        # dataset registry only DATA events); the filter reaches the scan, so
+        # other payloads are never read or parsed.  Outcomes need them all.
+        self.event_types = event_types
         self.participants = participants
         self.checkpoint = checkpoint
         self.keeper = single_value(L.keeper_name(participants), "keeper", "keeper")
@@ -105,7 +110,8 @@ class Replay:
         every control table starts from it."""
         # Payloads (whole notebooks for CODE) are parsed where they are read,
         # and only the narrow parsed columns are shuffled to drop copies.
-        checked = L.first_defect(self.log, self.participants, keep_json_columns=True)
+        log = self.log if self.event_types is None else self.log.where(F.col("event_type").isin(*self.event_types))
+        checked = L.first_defect(log, self.participants, keep_json_columns=True)
         et = F.col("event_type")
         kind = F.col("_json_kind")
         fields = F.when(et.isin("DATA", "CODE", "JOB") & (kind == "{"), F.from_json("payload", TYPED_PAYLOAD))
@@ -479,6 +485,8 @@ class Replay:
 
     def event_outcomes(self) -> DataFrame:
         """One outcome per distinct event: OK, IGNORED or ERROR with the error."""
+        if self.event_types is not None:
+            raise ValueError("event outcomes need a replay of every event type")
         def shape(df: DataFrame, status: Column | None = None) -> DataFrame:
             st = status if status is not None else F.when(F.col("error").isNull(), "OK").otherwise("ERROR")
             return df.select("event_id", F.col("error"), st.alias("status"))

@@ -176,3 +176,20 @@ def test_replay_matches_model_on_random_logs(spark, events):
     pdf, participants = _participants(spark)
     log = spark.createDataFrame([tuple(e[c] for c in LOG_COLUMNS) for e in events], LOG_DDL)
     compare(Replay(log, pdf, checkpoint=False), events, participants)
+
+
+def test_replay_limited_to_needed_types_gives_same_tables(spark):
+    root = data_dir("odd")
+    log = spark.read.parquet(f"{root}/log_events.parquet")
+    parts = spark.read.parquet(f"{root}/participants.parquet")
+    full = Replay(log, parts)
+    approvals = ("CODE", "CODE_REQUEST_APPROVED", "CODE_REQUEST_REJECTED")
+    assert rows(Replay(log, parts, event_types=("DATA",)).dataset_registry()) == rows(full.dataset_registry())
+    assert rows(Replay(log, parts, event_types=("CODE",)).code_registry()) == rows(full.code_registry())
+    limited = Replay(log, parts, event_types=approvals)
+    assert rows(limited.approval_states()) == rows(full.approval_states())
+    assert rows(limited.status_backlog()) == rows(full.status_backlog())
+    jobs = Replay(log, parts, event_types=(*approvals, "JOB"))
+    assert rows(jobs.admit_jobs()) == rows(full.admit_jobs())
+    with pytest.raises(ValueError):
+        limited.event_outcomes()
