@@ -200,3 +200,24 @@ def request_error_summary(requests: DataFrame, catalog: DataFrame, sources: Data
     for p in parts[1:]:
         rows = rows.unionByName(p)
     return rows.groupBy("kind", "error").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def build_events(requests: DataFrame, event_type: str, fields, uuid: Column | None = None,
+                 timestamp: Column | None = None) -> DataFrame:
+    """Log rows for requests: ``fields`` (names, in order) become the JSON
+    payload, inside the log's envelope.
+
+    ``uuid`` and ``timestamp`` default to a new random id and the current time
+    (both fixed once per query).  When a batch holds requests that depend on
+    each other, pass their own time and id columns, since the replay orders
+    events by time; write the events once and read them back before deriving
+    anything from them, so random ids are not drawn twice.
+    """
+    payload = payload_json(*[(f, F.col(f)) for f in fields])
+    return requests.select(
+        F.lit(event_type).alias("event_type"),
+        (uuid if uuid is not None else F.expr("uuid()")).alias("uuid"),
+        payload.alias("payload"),
+        (timestamp if timestamp is not None else F.current_timestamp()).alias("timestamp"),
+        "user", "participant_name", F.lit(schemas.API_VERSION).alias("api_version"),
+    )

@@ -4,6 +4,8 @@ import datetime as dt
 import hashlib
 import json
 
+from pyspark.sql import functions as F
+
 from datacollab.operators import intake
 
 REQ_DDL = ("request_id bigint, kind string, participant_name string, user string, submitted_at timestamp, "
@@ -101,3 +103,19 @@ def test_decisions(spark):
         (5, 1, "a", "id0", None, "CODE_REQUEST_APPROVED", '"  "'),
         (5, 2, " b", None, "NOT_FOUND", None, None),
     ]
+
+
+def test_build_events_round_trip(spark):
+    from datacollab.operators import log as L
+    from datacollab.sources.results import conform_events
+
+    requests = spark.createDataFrame([req(1, "JOB", name="j", code_name="c", parameters='{"output":"/o"}'),
+                                      req(2, "JOB", name="k", code_name=None, parameters="{}")], REQ_DDL)
+    req_fields = requests.withColumnRenamed("name", "job_name").withColumn("schedule", F.lit("ad-hoc"))
+    events = intake.build_events(req_fields, "JOB", ("job_name", "code_name", "parameters", "compute", "schedule"),
+                                 uuid=F.concat(F.lit("r"), F.col("request_id").cast("string")),
+                                 timestamp=F.col("submitted_at"))
+    log = conform_events(events).withColumn("event_id", F.monotonically_increasing_id())
+    parsed = sorted(tuple(r[c] for c in ("uuid", "job_name", "code_name", "parameters", "schedule"))
+                    for r in L.parse_job_events(log).collect())
+    assert parsed == [("r1", "j", "c", '{"output":"/o"}', "ad-hoc"), ("r2", "k", None, "{}", "ad-hoc")]
