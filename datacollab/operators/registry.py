@@ -84,9 +84,12 @@ class Replay:
     """
 
     def __init__(self, log: DataFrame, participants: DataFrame, checkpoint: bool = True,
-                 event_types: tuple[str, ...] | None = None):
+                 event_types: tuple[str, ...] | None = None, typed: DataFrame | None = None):
         self.spark = log.sparkSession
         self.log = log
+        # An already parsed log (the ``typed`` table of an earlier replay, or
+        # part of it) skips parsing; the incremental refresh passes one.
+        self._given_typed = typed
         # The tables a caller wants may need only some request types (the
         # dataset registry only DATA events); the filter reaches the scan, so
         # other payloads are never read or parsed.  Outcomes need them all.
@@ -110,6 +113,8 @@ class Replay:
         every control table starts from it."""
         # Payloads (whole notebooks for CODE) are parsed where they are read,
         # and only the narrow parsed columns are shuffled to drop copies.
+        if self._given_typed is not None:
+            return self._given_typed
         log = self.log if self.event_types is None else self.log.where(F.col("event_type").isin(*self.event_types))
         checked = L.first_defect(log, self.participants, keep_json_columns=True)
         et = F.col("event_type")

@@ -1,16 +1,21 @@
 """The control tables kept current as requests stream in.
 
-Each micro-batch of new (not yet seen) log rows is appended to the
-consolidated log, and the control tables are then derived again from that
-log with the batch replay, so they always equal the batch result, whatever
-order or lateness the rows came in.  Each batch writes its tables to
-``<output>/<table>/batch_id=<n>``; a retried batch rewrites its own folders
+Each micro-batch of new (not yet seen) log rows is parsed once and added to
+a stored, narrow copy of the log.  The batch then names the keys it can
+change: its dataset names, its code and job code names, and the code names
+whose ids its decisions name.  Only those keys' history is replayed (with
+the batch replay, so results equal it whatever order or lateness the rows
+came in), and their rows replace the earlier rows of each control table.
+
+Every batch writes new versions of the tables under
+``<output>/<table>/batch_id=<n>``; a retried batch rewrites its own folders,
 and readers take the newest complete one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from datacollab import schemas
@@ -19,32 +24,122 @@ from datacollab.streaming.common import latest_version, run_available
 from datacollab.streaming.log_streams import distinct_event_stream, log_stream
 
 CONTROL_TABLE_NAMES = ("data", "code", "approval_status", "jobs", "event_status")
+DECISIONS = list(schemas.DECISION_TYPES)
 
 
-def refresh_batch(participants: DataFrame, log_path: str, output: str, batch: DataFrame, batch_id: int) -> None:
-    spark = batch.sparkSession
-    # Rows of a retried batch are already in the log under the same batch id.
-    batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
-    log = spark.read.schema(schemas.LOG_SCHEMA).parquet(log_path)
-    replay = Replay(log, participants)
-    tables = {
+def _tables(replay: Replay) -> dict[str, DataFrame]:
+    jobs = replay.job_outcomes.where(F.col("admitted")).select(
+        "event_id", F.col("uuid").alias("job_id"), "job_name", "participant_name", "code_id", "notebook_hash",
+        "parameters", "compute", "schedule", F.col("timestamp").alias("submitted_timestamp"),
+    )
+    return {
         "data": replay.dataset_registry(),
         "code": replay.code_registry(),
         "approval_status": replay.approval_states(),
-        "jobs": replay.admit_jobs(),
+        "jobs": jobs,
         "event_status": replay.event_outcomes(),
     }
+
+
+def _write(tables: dict[str, DataFrame], output: str, batch_id: int) -> None:
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{output}/{name}/batch_id={batch_id}")
 
 
+def _previous(spark: SparkSession, output: str, name: str, batch_id: int) -> DataFrame | None:
+    path = latest_version(spark, f"{output}/{name}")
+    if path is None or path.rstrip("/").endswith(f"batch_id={batch_id}"):
+        # A retried batch must start from the version before its own.
+        path = _version_before(spark, f"{output}/{name}", batch_id)
+    return spark.read.parquet(path) if path else None
+
+
+def _version_before(spark: SparkSession, folder: str, batch_id: int) -> str | None:
+    from datacollab.sources.results import _fs, path_exists
+
+    if not path_exists(spark, folder):
+        return None
+    fs, p = _fs(spark, folder)
+    best = None
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            n = int(name.split("=", 1)[1])
+            if n < batch_id and (best is None or n > best[0]):
+                best = (n, st.getPath().toString())
+    return best[1] if best else None
+
+
+def _replace(prev: DataFrame, new: DataFrame, stale_keys: DataFrame, key: str) -> DataFrame:
+    """``prev`` without the rows whose ``key`` is in ``stale_keys``, plus ``new``."""
+    stale = stale_keys.select(F.col(key).alias("_stale")).distinct()
+    kept = prev.join(stale, prev[key].eqNullSafe(stale["_stale"]), "left_anti")
+    return kept.unionByName(new.select(*prev.columns))
+
+
+def refresh_batch(participants: DataFrame, output: str, batch: DataFrame, batch_id: int,
+                  incremental: bool = True) -> None:
+    spark = batch.sparkSession
+    typed_path = f"{output}/typed"
+    # Parse this batch once; copies across batches were dropped by the stream.
+    parsed = Replay(batch, participants, checkpoint=False).typed
+    parsed.write.mode("overwrite").parquet(f"{typed_path}/batch_id={batch_id}")
+    typed = spark.read.parquet(typed_path).drop("batch_id")
+    all_events = Replay(typed, participants, typed=typed)
+
+    previous = {n: _previous(spark, output, n, batch_id) for n in CONTROL_TABLE_NAMES}
+    if not incremental or any(v is None for v in previous.values()):
+        _write(_tables(all_events), output, batch_id)
+        return
+
+    new = spark.read.parquet(f"{typed_path}/batch_id={batch_id}")
+    et = F.col("event_type")
+    data_names = new.where(et == "DATA").select(F.col("data_metastore_name").alias("name"))
+    decided = new.where(et.isin(*DECISIONS)).select(F.col("uuid").alias("_id"))
+    code_events = typed.where(et == "CODE")
+    names_of_decided = code_events.join(decided, code_events["uuid"] == decided["_id"]).select(
+        F.col("code_name").alias("name"))
+    prev_code = previous["code"]
+    names_of_live = prev_code.join(decided, prev_code["id"] == decided["_id"]).select("name")
+    code_names = (
+        new.where(et.isin("CODE", "JOB")).select(F.col("code_name").alias("name"))
+        .unionByName(names_of_decided).unionByName(names_of_live).distinct()
+    )
+    ids_of_names = code_events.join(code_names, code_events["code_name"].eqNullSafe(code_names["name"]),
+                                    "left_semi").select(F.col("uuid").alias("_id"))
+    data_sel = typed.where(et == "DATA").join(
+        data_names, typed["data_metastore_name"].eqNullSafe(data_names["name"]), "left_semi")
+    code_sel = typed.where(et.isin("CODE", "JOB")).join(
+        code_names, typed["code_name"].eqNullSafe(code_names["name"]), "left_semi")
+    dec_sel = typed.where(et.isin(*DECISIONS)).join(ids_of_names, typed["uuid"] == ids_of_names["_id"], "left_semi")
+    other = typed.where(~F.coalesce(et.isin("DATA", "CODE", "JOB", *DECISIONS), F.lit(False)))
+    batch_ids = new.select("event_id")
+    selected = data_sel.unionByName(code_sel).unionByName(dec_sel).unionByName(
+        typed.join(batch_ids, "event_id", "left_semi").where(~F.coalesce(et.isin("DATA", "CODE", "JOB"), F.lit(False)))
+    ).unionByName(other.join(batch_ids, "event_id", "left_semi")).dropDuplicates(["event_id"])
+    part = Replay(selected, participants, typed=selected)
+    fresh = _tables(part)
+
+    prev_ids = prev_code.join(code_names, prev_code["name"].eqNullSafe(code_names["name"]), "left_semi").select(
+        F.col("id").alias("code_id"))
+    replaced = {
+        "data": _replace(previous["data"], fresh["data"], data_names, "name"),
+        "code": _replace(prev_code, fresh["code"], code_names, "name"),
+        "approval_status": _replace(previous["approval_status"], fresh["approval_status"], prev_ids, "code_id"),
+        "jobs": _replace(previous["jobs"], fresh["jobs"], selected.select("event_id"), "event_id"),
+        "event_status": _replace(previous["event_status"], fresh["event_status"], selected.select("event_id"),
+                                 "event_id"),
+    }
+    _write(replaced, output, batch_id)
+
+
 def start_refresh(spark: SparkSession, source: str, participants: DataFrame, output: str, checkpoint: str,
-                  available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                  available_now: bool = True, max_files_per_trigger: int | None = None,
+                  incremental: bool = True) -> StreamingQuery:
     """Refresh the control tables under ``output`` as new log files arrive."""
     new_events = distinct_event_stream(log_stream(spark, source, max_files_per_trigger))
-    log_path = f"{output}/log"
     writer = new_events.writeStream.foreachBatch(
-        lambda batch, batch_id: refresh_batch(participants, log_path, output, batch, batch_id)
+        lambda batch, batch_id: refresh_batch(participants, output, batch, batch_id, incremental)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -54,7 +149,8 @@ def read_control_table(spark: SparkSession, output: str, name: str) -> DataFrame
     path = latest_version(spark, f"{output}/{name}")
     if path is None:
         raise FileNotFoundError(f"no {name} table under {output}")
-    return spark.read.parquet(path)
+    df = spark.read.parquet(path)
+    return df.drop("event_id") if name == "jobs" else df
 
 
 def refresh_available(spark: SparkSession, source: str, participants: DataFrame, output: str,
