@@ -1,9 +1,9 @@
-"""Ordered computations per key, as window expressions.
+"""Ordered computations per key.
 
 The log is replayed in ``(timestamp, event_id)`` order per name, per code id
-or per login.  Each helper returns a column computed over a window that
-partitions by the key and orders by the given columns, so Spark sorts once per
-key set and evaluates every expression over that window in the same pass.
+or per login.  :func:`scan` adds running values per key (latest non-NULL
+value, maximum, sum, previous row): with one window per key when keys are of
+ordinary size, and split into range blocks when one key is heavy.
 """
 
 from __future__ import annotations
@@ -24,39 +24,13 @@ def spec(keys: Sequence, order: Sequence = EVENT_ORDER):
     return Window.partitionBy(*_cols(keys)).orderBy(*_cols(order))
 
 
-def last_before(value: Column, keys: Sequence, order: Sequence = EVENT_ORDER, inclusive: bool = False) -> Column:
-    """The latest non-NULL ``value`` of earlier rows of the key (and of this
-    row too when ``inclusive``)."""
-    end = Window.currentRow if inclusive else -1
-    return F.last(value, ignorenulls=True).over(spec(keys, order).rowsBetween(Window.unboundedPreceding, end))
-
-
-def first_after(value: Column, keys: Sequence, order: Sequence = EVENT_ORDER, inclusive: bool = False) -> Column:
-    """The earliest non-NULL ``value`` of later rows of the key (and of this
-    row too when ``inclusive``)."""
-    start = Window.currentRow if inclusive else 1
-    return F.first(value, ignorenulls=True).over(spec(keys, order).rowsBetween(start, Window.unboundedFollowing))
-
-
 def running(agg: Column, keys: Sequence, order: Sequence = EVENT_ORDER, inclusive: bool = True) -> Column:
-    """A running aggregate (``F.max``, ``F.sum`` ...) over earlier rows of the key."""
+    """A running aggregate (``F.max``, ``F.sum`` ...) over earlier rows of the
+    key, as one window; for small tables such as one row per day."""
     end = Window.currentRow if inclusive else -1
     return agg.over(spec(keys, order).rowsBetween(Window.unboundedPreceding, end))
 
 
-def previous(value: Column, keys: Sequence, order: Sequence = EVENT_ORDER) -> Column:
-    return F.lag(value).over(spec(keys, order))
-
-
-def following(value: Column, keys: Sequence, order: Sequence = EVENT_ORDER) -> Column:
-    return F.lead(value).over(spec(keys, order))
-
-
-def position(keys: Sequence, order: Sequence = EVENT_ORDER) -> Column:
-    """1-based place of the row in its key's order."""
-    return F.row_number().over(spec(keys, order))
-
-
 def order_struct(ts: str = "timestamp", event_id: str = "event_id") -> Column:
     """A comparable ``(timestamp, event_id)`` pair for max_by/min_by and
     comparisons between events."""
