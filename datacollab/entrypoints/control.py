@@ -57,7 +57,7 @@ def review_turnaround(spark: SparkSession, root: str) -> DataFrame:
     return replay(spark, root, APPROVALS).review_turnaround()
 
 
-def review_turnaround_quantiles(spark: SparkSession, root: str, accuracy: int = 1_000_000) -> DataFrame:
+def review_turnaround_quantiles(spark: SparkSession, root: str, accuracy: int = 100_000) -> DataFrame:
     """Median and 90th percentile of review hours per collaborator."""
     t = replay(spark, root, APPROVALS).review_turnaround(with_owner=True).where(F.col("hours").isNotNull())
     q = F.percentile_approx("hours", [0.5, 0.9], accuracy)

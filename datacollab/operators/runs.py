@@ -120,7 +120,7 @@ def first_job_request(jobs: DataFrame, columns) -> DataFrame:
     return g.select("job_id", *[F.col("_j." + c).alias(c) for c in columns])
 
 
-def run_duration_quantiles(durations: DataFrame, jobs: DataFrame, accuracy: int = 1_000_000) -> DataFrame:
+def run_duration_quantiles(durations: DataFrame, jobs: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """Approximate median and 95th percentile of successful run durations per
     compute size, with exact run counts."""
     ok = durations.where((F.col("final_state") == "SUCCESS") & F.col("duration_seconds").isNotNull())

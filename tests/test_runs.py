@@ -68,3 +68,28 @@ def test_run_reports(spark, folder):
     top = sorted(((c, len(r)) for c, r in classes.items()), key=lambda x: (-x[1], x[0]))[:10]
     got_top = runs.top_run_errors(obs).orderBy("rank").collect()
     assert [(r["error_class"], r["runs"]) for r in got_top] == top
+
+
+def test_duration_quantiles_within_five_percent(spark):
+    import math
+
+    from datacollab.operators import log as L
+
+    root = data_dir("sf0.01")
+    obs = spark.read.parquet(f"{root}/run_observations.parquet")
+    jobs = L.parse_job_events(spark.read.parquet(f"{root}/log_events.parquet"))
+    durations = runs.job_run_durations(obs)
+    got = {r["compute"]: r for r in runs.run_duration_quantiles(durations, jobs).collect()}
+    first = {r["job_id"]: r["compute"] for r in runs.first_job_request(jobs, ["compute"]).collect()}
+    groups = {}
+    for r in durations.collect():
+        if r["final_state"] == "SUCCESS" and r["duration_seconds"] is not None and r["job_id"] in first:
+            groups.setdefault(first[r["job_id"]], []).append(r["duration_seconds"])
+    assert set(got) == set(groups)
+    for compute, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[compute]["runs"] == n
+        for q, col in ((0.5, "p50_seconds"), (0.95, "p95_seconds")):
+            exact = values[max(math.ceil(q * n) - 1, 0)]
+            assert abs(got[compute][col] - exact) <= 0.05 * abs(exact), (compute, q)
