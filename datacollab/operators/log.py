@@ -17,7 +17,6 @@ from datacollab import schemas
 from datacollab.functions import json as J
 from datacollab.functions import time as T
 from datacollab.plans import ordered
-from datacollab.plans.broadcast import bounded_broadcast
 from datacollab.plans.split_scan import Scan
 
 ENVELOPE = ("event_id", "uuid", "timestamp", "participant_name", "user")
@@ -33,13 +32,21 @@ def keeper_name(participants: DataFrame) -> DataFrame:
     return participants.where(F.col("role") == "keeper").select(F.col("participant_name").alias("keeper"))
 
 
-def _known_participants(participants: DataFrame) -> DataFrame:
-    # The member list is a handful of rows; it is broadcast after a size check
-    # rather than shuffled against the log.
-    return bounded_broadcast(participants.select(F.col("participant_name").alias("_member")).distinct())
+# A member list longer than this is joined rather than inlined.
+MAX_INLINE_MEMBERS = 10_000
 
 
-def first_defect(log: DataFrame, participants: DataFrame, keep_json_columns: bool = False) -> DataFrame:
+def member_names(participants: DataFrame) -> list[str] | None:
+    """The member names, when the list is short enough to inline in a
+    filter (a clean room has a handful of members); ``None`` otherwise."""
+    rows = participants.select("participant_name").distinct().limit(MAX_INLINE_MEMBERS + 1).collect()
+    if len(rows) > MAX_INLINE_MEMBERS:
+        return None
+    return [r[0] for r in rows if r[0] is not None]
+
+
+def first_defect(log: DataFrame, participants: DataFrame, keep_json_columns: bool = False,
+                 members: list[str] | None = None) -> DataFrame:
     """Adds ``defect``: the first check an event fails, NULL if well-formed.
 
     Checks in order: the writer is a participant (UNKNOWN_PARTICIPANT); the
@@ -51,8 +58,12 @@ def first_defect(log: DataFrame, participants: DataFrame, keep_json_columns: boo
     The payload's validity and kind are computed once, as ``_json_valid`` and
     ``_json_kind`` ('{' object, '"' string), kept when ``keep_json_columns``.
     """
-    members = _known_participants(participants)
-    with_member = log.join(members, log["participant_name"] == members["_member"], "left")
+    names = members if members is not None else member_names(participants)
+    if names is not None:
+        with_member = log.withColumn("_member", F.col("participant_name").isin(names))
+    else:
+        known = participants.select(F.col("participant_name").alias("_name"), F.lit(True).alias("_member"))
+        with_member = log.join(known.distinct(), log["participant_name"] == F.col("_name"), "left").drop("_name")
     checked = with_member.withColumn("_json_valid", J.is_valid_json("payload")).withColumn(
         "_json_kind", F.when(F.col("_json_valid"), F.regexp_extract("payload", "^[ \\t\\r\\n]*(.)", 1))
     )
@@ -63,7 +74,7 @@ def first_defect(log: DataFrame, participants: DataFrame, keep_json_columns: boo
     action = F.from_json("payload", "action string").getField("action")
     payload_ok = F.when(is_request, is_object).otherwise(is_string)
     defect = (
-        F.when(F.col("_member").isNull(), "UNKNOWN_PARTICIPANT")
+        F.when(~F.coalesce(F.col("_member"), F.lit(False)), "UNKNOWN_PARTICIPANT")
         .when(~F.coalesce(et.isin(*schemas.EVENT_TYPES), F.lit(False)), "UNKNOWN_TYPE")
         .when(~F.coalesce(F.col("api_version") == schemas.API_VERSION, F.lit(False)), "BAD_VERSION")
         .when(~payload_ok, "BAD_PAYLOAD")

@@ -42,7 +42,6 @@ from datacollab.functions import json as J
 from datacollab.functions import time as T
 from datacollab.operators import log as L
 from datacollab.plans import ordered
-from datacollab.plans.broadcast import single_value
 from datacollab.plans.split_scan import Scan
 from datacollab.session import materialize
 
@@ -96,7 +95,14 @@ class Replay:
         self.event_types = event_types
         self.participants = participants
         self.checkpoint = checkpoint
-        self.keeper = single_value(L.keeper_name(participants), "keeper", "keeper")
+        roles = {r[0]: r[1] for r in participants.select("participant_name", "role").limit(
+            L.MAX_INLINE_MEMBERS + 1).collect()}
+        keepers = [n for n, r in roles.items() if r == "keeper"]
+        if len(keepers) != 1:
+            raise ValueError(f"expected exactly one keeper, found {len(keepers)}")
+        self.keeper = keepers[0]
+        names = [n for n in roles if n is not None]
+        self.members = names if len(roles) <= L.MAX_INLINE_MEMBERS else None
 
     # ------------------------------------------------------------------ inputs
 
@@ -116,7 +122,7 @@ class Replay:
         if self._given_typed is not None:
             return self._given_typed
         log = self.log if self.event_types is None else self.log.where(F.col("event_type").isin(*self.event_types))
-        checked = L.first_defect(log, self.participants, keep_json_columns=True)
+        checked = L.first_defect(log, self.participants, keep_json_columns=True, members=self.members)
         et = F.col("event_type")
         kind = F.col("_json_kind")
         fields = F.when(et.isin("DATA", "CODE", "JOB") & (kind == "{"), F.from_json("payload", TYPED_PAYLOAD))
