@@ -123,3 +123,22 @@ def visible_approvals(spark: SparkSession, root: str) -> DataFrame:
     return _write_views(views, spark, "views-approval-status")
 
 
+
+
+def event_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per participant, event type, status and error: how many of
+    each party's requests the service accepted, ignored or refused, and why."""
+    outcomes = replay(spark, root).event_outcomes()
+    return outcomes.groupBy("participant_name", "event_type", "status", "error").agg(
+        F.count(F.lit(1)).alias("events")
+    )
+
+
+def admitted_jobs_without_output(spark: SparkSession, root: str) -> DataFrame:
+    """Admitted jobs whose parameters name no output path: the code must
+    write to ``output``, so these runs will fail or write nowhere."""
+    jobs = replay(spark, root, JOBS).admit_jobs()
+    out = sharing.output_path(F.col("parameters"))
+    return jobs.where(~F.coalesce(out.isNotNull() & (out != ""), F.lit(False))).select(
+        "job_id", "job_name", "participant_name", "code_id", "parameters", "submitted_timestamp"
+    )

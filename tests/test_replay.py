@@ -193,3 +193,27 @@ def test_replay_limited_to_needed_types_gives_same_tables(spark):
     assert rows(jobs.admit_jobs()) == rows(full.admit_jobs())
     with pytest.raises(ValueError):
         limited.event_outcomes()
+
+
+def test_outcome_summary_and_jobs_without_output(spark):
+    import collections
+
+    from datacollab.entrypoints import control
+
+    root = data_dir("odd")
+    log, parts = load(root, "log_events"), load(root, "participants")
+    model = M.replay(log.to_dict("records"), parts.to_dict("records"))
+    by_id = {e["event_id"]: e for e in model["events"]}
+    counts = collections.Counter(
+        (by_id[i]["participant_name"], by_id[i]["event_type"], st, err) for i, (st, err) in model["outcomes"].items())
+    got = {(r["participant_name"], r["event_type"], r["status"], r["error"]): r["events"]
+           for r in control.event_outcome_summary(spark, root).collect()}
+    assert got == dict(counts)
+
+    def has_output(text):
+        ok, v = M.parse_json(text)
+        return ok and isinstance(v, dict) and isinstance(v.get("output"), str) and v["output"] != ""
+
+    exp = sorted(j["job_id"] or "" for j in model["jobs"] if not has_output(j["parameters"]))
+    got_jobs = sorted(r["job_id"] or "" for r in control.admitted_jobs_without_output(spark, root).collect())
+    assert got_jobs == exp
