@@ -123,8 +123,6 @@ def visible_approvals(spark: SparkSession, root: str) -> DataFrame:
     return _write_views(views, spark, "views-approval-status")
 
 
-
-
 def event_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
     """Requests per participant, event type, status and error: how many of
     each party's requests the service accepted, ignored or refused, and why."""
