@@ -256,7 +256,9 @@ class Replay:
         # squares the links; once no link is left every chain is complete.
         while not links.isEmpty():
             step = reach.join(links, "node").select(F.col("jump").alias("node"))
-            reach = self._persist(reach.unionByName(step).distinct())
+            # The reachable set grows by one join per round (log2 rounds in
+            # all), so only the squared links, whose plan doubles, are written.
+            reach = reach.unionByName(step).distinct()
             a, b = links.alias("a"), links.alias("b")
             links = self._persist(
                 a.join(b, F.col("a.jump") == F.col("b.node")).select(F.col("a.node"), F.col("b.jump"))
@@ -477,13 +479,13 @@ class Replay:
             & (F.col("_status") == schemas.APPROVED) & may_use,
             F.lit(False),
         )
-        return self._persist(j.select(
+        return j.select(
             "event_id", "uuid", "timestamp", "participant_name", *schemas.JOB_FIELDS,
             admitted.alias("admitted"),
             F.when(admitted, item.getField("code_id")).alias("code_id"),
             F.when(admitted, F.col("_hash")).alias("notebook_hash"),
             F.when(~admitted, "CODE_NOT_APPROVED").alias("error"),
-        ))
+        )
 
     def admit_jobs(self) -> DataFrame:
         """The jobs table: one row per admitted job."""
