@@ -1,11 +1,14 @@
 """The control tables kept current as requests stream in.
 
 Each micro-batch of new (not yet seen) log rows is parsed once and added to
-a stored, narrow copy of the log.  The batch then names the keys it can
+a stored, narrow copy of the log, filed in folders by the key its replay is
+grouped by.  The batch then names the keys it can
 change: its dataset names, its code and job code names, and the code names
 whose ids its decisions name.  Only those keys' history is replayed (with
 the batch replay, so results equal it whatever order or lateness the rows
-came in), and their rows replace the earlier rows of each control table.
+came in), reading only those keys' folders, and their rows replace the
+earlier rows of each control table.  A table of every code id ever accepted
+maps the ids that decisions name to their code names.
 
 Every batch writes new versions of the tables under
 ``<output>/<table>/batch_id=<n>``; a retried batch rewrites its own folders,
@@ -14,7 +17,7 @@ and readers take the newest complete one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +30,30 @@ CONTROL_TABLE_NAMES = ("data", "code", "approval_status", "jobs", "event_status"
 DECISIONS = list(schemas.DECISION_TYPES)
 
 
+# The stored log is split into this many folders by the key its replay is
+# grouped by, so a micro-batch reads only the folders of the keys it touches.
+KEY_BUCKETS = 16
+
+
+def _replay_key(df: DataFrame) -> Column:
+    et = F.col("event_type")
+    return (
+        F.when(et == "DATA", F.concat(F.lit("D:"), F.col("data_metastore_name")))
+        .when(et.isin("CODE", "JOB"), F.concat(F.lit("C:"), F.col("code_name")))
+        .when(et.isin(*DECISIONS), F.concat(F.lit("I:"), F.col("uuid")))
+        .otherwise(F.concat(F.lit("E:"), F.col("event_id").cast("string")))
+    )
+
+
+def _bucket(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int")
+
+
+def _buckets_of(keys: DataFrame) -> list[int]:
+    """The folders holding ``keys`` (one column ``_key``); at most KEY_BUCKETS values."""
+    return [r[0] for r in keys.select(_bucket(F.col("_key")).alias("b")).distinct().collect()]
+
+
 def _tables(replay: Replay) -> dict[str, DataFrame]:
     jobs = replay.job_outcomes.where(F.col("admitted")).select(
         "event_id", F.col("uuid").alias("job_id"), "job_name", "participant_name", "code_id", "notebook_hash",
@@ -38,6 +65,7 @@ def _tables(replay: Replay) -> dict[str, DataFrame]:
         "approval_status": replay.approval_states(),
         "jobs": jobs,
         "event_status": replay.event_outcomes(),
+        "code_ids": replay.segments.select("code_id", "name"),
     }
 
 
@@ -47,10 +75,8 @@ def _write(tables: dict[str, DataFrame], output: str, batch_id: int) -> None:
 
 
 def _previous(spark: SparkSession, output: str, name: str, batch_id: int) -> DataFrame | None:
-    path = latest_version(spark, f"{output}/{name}")
-    if path is None or path.rstrip("/").endswith(f"batch_id={batch_id}"):
-        # A retried batch must start from the version before its own.
-        path = _version_before(spark, f"{output}/{name}", batch_id)
+    # A retried batch starts from the version before its own.
+    path = _version_before(spark, f"{output}/{name}", batch_id)
     return spark.read.parquet(path) if path else None
 
 
@@ -81,45 +107,47 @@ def refresh_batch(participants: DataFrame, output: str, batch: DataFrame, batch_
                   incremental: bool = True) -> None:
     spark = batch.sparkSession
     typed_path = f"{output}/typed"
-    # Parse this batch once; copies across batches were dropped by the stream.
+    # Parse this batch once and file it by replay key; copies across
+    # batches were already dropped by the stream.
     parsed = Replay(batch, participants, checkpoint=False).typed
-    parsed.write.mode("overwrite").parquet(f"{typed_path}/batch_id={batch_id}")
-    typed = spark.read.parquet(typed_path).drop("batch_id")
-    all_events = Replay(typed, participants, typed=typed)
+    parsed.withColumn("_bucket", _bucket(_replay_key(parsed))).write.mode("overwrite").partitionBy(
+        "_bucket").parquet(f"{typed_path}/batch_id={batch_id}")
+    stored = spark.read.parquet(typed_path)
 
-    previous = {n: _previous(spark, output, n, batch_id) for n in CONTROL_TABLE_NAMES}
+    previous = {n: _previous(spark, output, n, batch_id) for n in (*CONTROL_TABLE_NAMES, "code_ids")}
     if not incremental or any(v is None for v in previous.values()):
-        _write(_tables(all_events), output, batch_id)
+        typed = stored.drop("batch_id", "_bucket")
+        _write(_tables(Replay(typed, participants, typed=typed)), output, batch_id)
         return
 
-    new = spark.read.parquet(f"{typed_path}/batch_id={batch_id}")
+    new = stored.where(F.col("batch_id") == batch_id).drop("batch_id", "_bucket")
     et = F.col("event_type")
     data_names = new.where(et == "DATA").select(F.col("data_metastore_name").alias("name"))
     decided = new.where(et.isin(*DECISIONS)).select(F.col("uuid").alias("_id"))
-    code_events = typed.where(et == "CODE")
-    names_of_decided = code_events.join(decided, code_events["uuid"] == decided["_id"]).select(
-        F.col("code_name").alias("name"))
-    prev_code = previous["code"]
-    names_of_live = prev_code.join(decided, prev_code["id"] == decided["_id"]).select("name")
+    ids = previous["code_ids"]
     code_names = (
         new.where(et.isin("CODE", "JOB")).select(F.col("code_name").alias("name"))
-        .unionByName(names_of_decided).unionByName(names_of_live).distinct()
+        .unionByName(ids.join(decided, ids["code_id"] == decided["_id"]).select("name"))
+        .distinct()
     )
-    ids_of_names = code_events.join(code_names, code_events["code_name"].eqNullSafe(code_names["name"]),
-                                    "left_semi").select(F.col("uuid").alias("_id"))
-    data_sel = typed.where(et == "DATA").join(
-        data_names, typed["data_metastore_name"].eqNullSafe(data_names["name"]), "left_semi")
-    code_sel = typed.where(et.isin("CODE", "JOB")).join(
-        code_names, typed["code_name"].eqNullSafe(code_names["name"]), "left_semi")
-    dec_sel = typed.where(et.isin(*DECISIONS)).join(ids_of_names, typed["uuid"] == ids_of_names["_id"], "left_semi")
-    other = typed.where(~F.coalesce(et.isin("DATA", "CODE", "JOB", *DECISIONS), F.lit(False)))
-    batch_ids = new.select("event_id")
-    selected = data_sel.unionByName(code_sel).unionByName(dec_sel).unionByName(
-        typed.join(batch_ids, "event_id", "left_semi").where(~F.coalesce(et.isin("DATA", "CODE", "JOB"), F.lit(False)))
-    ).unionByName(other.join(batch_ids, "event_id", "left_semi")).dropDuplicates(["event_id"])
-    part = Replay(selected, participants, typed=selected)
-    fresh = _tables(part)
+    # 1. the touched names' own events, from their folders only
+    name_keys = data_names.select(F.concat(F.lit("D:"), "name").alias("_key")).unionByName(
+        code_names.select(F.concat(F.lit("C:"), "name").alias("_key")))
+    by_name = stored.where(F.col("_bucket").isin(_buckets_of(name_keys))).drop("batch_id", "_bucket")
+    data_sel = by_name.where(et == "DATA").join(
+        data_names, by_name["data_metastore_name"].eqNullSafe(data_names["name"]), "left_semi")
+    code_sel = by_name.where(et.isin("CODE", "JOB")).join(
+        code_names, by_name["code_name"].eqNullSafe(code_names["name"]), "left_semi")
+    # 2. decisions on any id those names' INSERTs carry, from their folders
+    id_keys = code_sel.where(et == "CODE").select(F.concat(F.lit("I:"), "uuid").alias("_key"))
+    by_id = stored.where(F.col("_bucket").isin(_buckets_of(id_keys))).drop("batch_id", "_bucket")
+    dec_sel = by_id.where(et.isin(*DECISIONS)).join(
+        code_sel.where(et == "CODE").select(F.col("uuid").alias("_id")), by_id["uuid"] == F.col("_id"), "left_semi")
+    # 3. the batch's other events (decisions on unknown ids, malformed rows)
+    selected = data_sel.unionByName(code_sel).unionByName(dec_sel).unionByName(new).dropDuplicates(["event_id"])
+    fresh = _tables(Replay(selected, participants, typed=selected))
 
+    prev_code = previous["code"]
     prev_ids = prev_code.join(code_names, prev_code["name"].eqNullSafe(code_names["name"]), "left_semi").select(
         F.col("id").alias("code_id"))
     replaced = {
@@ -129,6 +157,7 @@ def refresh_batch(participants: DataFrame, output: str, batch: DataFrame, batch_
         "jobs": _replace(previous["jobs"], fresh["jobs"], selected.select("event_id"), "event_id"),
         "event_status": _replace(previous["event_status"], fresh["event_status"], selected.select("event_id"),
                                  "event_id"),
+        "code_ids": _replace(ids, fresh["code_ids"], code_names, "name"),
     }
     _write(replaced, output, batch_id)
 
