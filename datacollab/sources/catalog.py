@@ -122,3 +122,24 @@ def scan_code_sources(spark: SparkSession, path: str) -> DataFrame:
     return files.select("path", F.lit("NOTEBOOK").alias("object_type"), language.alias("language"), "content")
 
 
+
+
+def catalog_snapshot(spark: SparkSession, databases: list[str] | None = None) -> DataFrame:
+    """The metastore's tables as ``(table_name, location, format, columns)``,
+    the input dataset registration checks join against.
+
+    Built from catalog metadata only (one listing per database and one
+    description per table, no data is read); temporary views are skipped.
+    """
+    rows = []
+    names = databases if databases is not None else [d.name for d in spark.catalog.listDatabases()]
+    for db in names:
+        for t in spark.catalog.listTables(db):
+            if t.isTemporary or t.tableType == "VIEW":
+                continue
+            full = f"{db}.{t.name}"
+            cols = [(c.name, c.dataType) for c in spark.catalog.listColumns(full)]
+            info = {r["col_name"]: r["data_type"] for r in spark.sql(
+                "DESCRIBE TABLE EXTENDED IDENTIFIER(:t)", args={"t": full}).collect()}
+            rows.append((full, info.get("Location"), (info.get("Provider") or "").lower() or None, cols))
+    return spark.createDataFrame(rows, schemas.CATALOG_SCHEMA)

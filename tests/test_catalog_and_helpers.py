@@ -51,3 +51,31 @@ def test_onboarding_plan(spark):
     assert plan[("database", "control")] == "gs://b1/control"
     assert plan[("table", "control.events")] == "gs://b1/control/events"
     assert len(plan) == 9
+
+
+def test_catalog_snapshot_feeds_dataset_checks(spark, tmp_folder):
+    from pyspark.sql import functions as F
+
+    from datacollab.operators import intake
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS snap_partner LOCATION :loc", args={"loc": f"{tmp_folder}/db"})
+    df = spark.createDataFrame([("u", 1)], "user string, ranking int").select(
+        "user", F.lit(1.5).cast("decimal(10,2)").alias("amount"),
+        F.struct(F.lit(1).alias("a"), F.lit("x").alias("b")).alias("s"))
+    df.write.mode("overwrite").parquet(f"{tmp_folder}/scores")
+    catalog.attach_table(spark, "snap_partner.scores", f"{tmp_folder}/scores")
+    snap = catalog.catalog_snapshot(spark, ["snap_partner"])
+    row = snap.first()
+    assert (row["table_name"], row["format"]) == ("snap_partner.scores", "parquet")
+    assert row["location"].endswith("/scores")
+    requests = spark.createDataFrame(
+        [(1, "DATA", "snap_partner", "a@example.test", dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc),
+          "snap_partner.scores", "d", None, "INSERT", None, None, None, None, None)],
+        "request_id bigint, kind string, participant_name string, user string, submitted_at timestamp, "
+        "name string, description string, path_to_notebook string, action string, default_parameters string, "
+        "code_name string, parameters string, compute string, reason string")
+    import json
+
+    out = intake.check_data_requests(requests, snap).first()
+    assert out["error"] is None
+    assert json.loads(out["payload"])["schema"] == "user:string, amount:decimal(10, 2), s:struct<a:int, b:string>"
