@@ -105,7 +105,8 @@ def compact_event_log(spark: SparkSession, root: str) -> DataFrame:
         "type_key", F.concat(F.lit("t_"), F.col("event_type"))
     )
     path = output_folder(spark, "compacted-log")
-    overwrite_result(compacted, path, partition_by=("type_key", "event_date"))
+    overwrite_result(compacted, path, partition_by=("type_key", "event_date"),
+                     cluster_by=("type_key", "event_date", "event_id"))
     cols = [*schemas.LOG_SCHEMA.fieldNames(), "event_date"]
     read = spark.read.schema(compacted.schema).parquet(path)
     return read.select(*cols)

@@ -56,14 +56,23 @@ def append_result(df: DataFrame, output: str, format: str = "parquet") -> DataFr
     return df
 
 
-def overwrite_result(df: DataFrame, output: str, format: str = "parquet", partition_by=()) -> DataFrame:
+def overwrite_result(df: DataFrame, output: str, format: str = "parquet", partition_by=(),
+                     cluster_by=()) -> DataFrame:
     """Replace what ``output`` held with ``df``.
 
     ``df`` is first written completely to a new staging folder under the work
     folder, so a failed computation leaves the previous result readable and
-    the replacing write only copies finished files.
+    the replacing write only copies finished files.  With ``partition_by``,
+    rows are range-partitioned on ``cluster_by`` (default: the partition
+    columns) before the write.
     """
     done = materialize(df, "staged-result")
+    if partition_by:
+        # Contiguous ranges of the folder columns per task: few files per
+        # folder, and a heavy folder (with a tie-breaking column in
+        # ``cluster_by``) still spreads over several tasks.
+        n = int(done.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        done = done.repartitionByRange(n, *(cluster_by or partition_by))
     writer = done.write.format(format).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -90,3 +90,14 @@ def test_typed_history_and_audits(spark):
     assert set(got) == exp_ids
     audit = log_reports.notebook_hash_audit(spark, root)
     assert {r["event_id"] for r in audit.collect()} == bad_hash
+
+
+def test_compacted_log_keeps_every_distinct_row(spark):
+    from datacollab.functions import time as T
+
+    root = data_dir("odd")
+    log = spark.read.parquet(f"{root}/log_events.parquet")
+    got = log_reports.compact_event_log(spark, root)
+    exp = L.distinct_events(log).withColumn("event_date", T.utc_date("timestamp"))
+    assert rows(got) == rows(exp.select(*got.columns))
+    assert {r["event_type"] for r in got.collect()} >= {"", None} & {r["event_type"] for r in log.collect()}
