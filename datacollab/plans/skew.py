@@ -11,7 +11,8 @@ map side, so the count itself is balanced), then:
   copied once per salt, so the key's output spreads over ``S`` tasks.
 
 The list of heavy keys is bounded: at most ``rows / hot_key_rows`` keys can
-exceed the threshold, and its size is checked before it is broadcast.
+exceed the threshold, and its size is checked before it is broadcast.  The
+threshold is ``spark.datacollab.join.hotKeyRows`` (default 100,000 rows).
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ def salted_equi_join(left: DataFrame, right: DataFrame, key: str,
                      hot_key_rows: int | None = None, salts: int = DEFAULT_SALTS) -> DataFrame:
     """Inner join of ``left`` and ``right`` on ``key`` (NULL never matches),
     salting keys with more than ``hot_key_rows`` rows on either side."""
-    threshold = hot_key_rows or DEFAULT_HOT_KEY_ROWS
+    threshold = hot_key_rows or int(
+        left.sparkSession.conf.get("spark.datacollab.join.hotKeyRows", str(DEFAULT_HOT_KEY_ROWS)))
     counts = key_counts(left.select(key), key, "_nl").join(
         key_counts(right.select(key), key, "_nr"), key, "full"
     )
