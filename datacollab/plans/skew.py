@@ -36,11 +36,14 @@ def salted_equi_join(left: DataFrame, right: DataFrame, key: str,
     salting keys with more than ``hot_key_rows`` rows on either side."""
     threshold = hot_key_rows or int(
         left.sparkSession.conf.get("spark.datacollab.join.hotKeyRows", str(DEFAULT_HOT_KEY_ROWS)))
-    counts = key_counts(left.select(key), key, "_nl").join(
-        key_counts(right.select(key), key, "_nr"), key, "full"
+    # Only keys above the threshold on some side are joined: at most
+    # rows / threshold of them per side.  A key heavy on one side only has at
+    # most ``threshold`` rows on the other, so that side is the lighter one.
+    heavy_l = key_counts(left.select(key), key, "_nl").where(F.col("_nl") > threshold)
+    heavy_r = key_counts(right.select(key), key, "_nr").where(F.col("_nr") > threshold)
+    hot = heavy_l.join(heavy_r, key, "full").select(
+        key, (F.coalesce("_nl", F.lit(0)) >= F.coalesce("_nr", F.lit(0))).alias("_salt_left")
     )
-    hot = counts.where((F.coalesce("_nl", F.lit(0)) > threshold) | (F.coalesce("_nr", F.lit(0)) > threshold))
-    hot = hot.select(key, (F.coalesce("_nl", F.lit(0)) >= F.coalesce("_nr", F.lit(0))).alias("_salt_left"))
     if hot.isEmpty():
         return left.join(right, key, "inner")
     hot = bounded_broadcast(hot)
