@@ -33,7 +33,12 @@ def has_data(spark: SparkSession, path: str) -> bool:
     if not path_exists(spark, path):
         return False
     fs, p = _fs(spark, path)
-    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
+
+    def visible(name: str) -> bool:
+        # Spark's rule: hidden unless a "_" name is a partition folder.
+        return not name.startswith(".") and (not name.startswith("_") or "=" in name)
+
+    return any(visible(s.getPath().getName()) for s in fs.listStatus(p))
 
 
 def _same_columns(a: StructType, b: StructType) -> bool:
