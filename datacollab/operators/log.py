@@ -239,3 +239,10 @@ SELECT participant_name, count(*) AS events,
        count(DISTINCT user) AS logins, min(timestamp) AS first_at, max(timestamp) AS last_at
   FROM e GROUP BY participant_name
 """
+
+# Distinct events per UTC day, event type and participant, as SQL.
+DAILY_REQUEST_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day, event_type, participant_name,
+       count(DISTINCT event_id) AS events
+  FROM log_events GROUP BY ALL
+"""

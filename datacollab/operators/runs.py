@@ -204,3 +204,16 @@ last AS (
 )
 SELECT * FROM last WHERE state NOT IN ('SUCCESS','FAILED','CANCELED','TIMEDOUT','INTERNAL_ERROR')
 """
+
+# The runs table at 2024-07-01: runs whose latest observation is active or
+# at most 30 days old, as SQL.
+POLL_RUN_STATUS_SQL = """
+WITH obs AS (SELECT DISTINCT * FROM run_observations WHERE observed_at <= TIMESTAMPTZ '2024-07-01 00:00:00+00'),
+last AS (
+  SELECT run_id, job_id, state, observed_at, run_page_url, error, error_trace FROM obs
+  QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY observed_at DESC, observation_id DESC) = 1
+)
+SELECT * FROM last
+ WHERE state NOT IN ('SUCCESS','FAILED','CANCELED','TIMEDOUT','INTERNAL_ERROR')
+    OR observed_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00' - INTERVAL 30 DAY
+"""

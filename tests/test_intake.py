@@ -15,6 +15,7 @@ T = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
 
 
 def req(i, kind, **kw):
+    # A made-up form request; names, logins and texts are invented for the test.
     base = dict(request_id=i, kind=kind, participant_name="partner_a", user="analyst@example.test", submitted_at=T,
                 name=None, description="d", path_to_notebook=None, action="INSERT", default_parameters=None,
                 code_name=None, parameters=None, compute="Small", reason=None)
