@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from datacollab.entrypoints.common import output_folder, table
-from datacollab.operators.sharing import MAX_MEMBERS
 from datacollab.sources import catalog
 
 
@@ -20,10 +19,7 @@ def onboard_participant(spark: SparkSession, root: str, bucket_root: str | None
     """
     participants = table(spark, root, "participants")
     base = (bucket_root or output_folder(spark, "buckets")).rstrip("/")
-    rows = participants.select("participant_name", "bucket").limit(MAX_MEMBERS + 1).collect()
-    if len(rows) > MAX_MEMBERS:
-        raise ValueError("member list too large")
-    for r in rows:
+    for r in participants.select("participant_name", "bucket").toLocalIterator():
         catalog.onboard(
             spark, r["participant_name"], r["bucket"], root=f"{base}/{r['participant_name']}",
             control_database=f"{r['participant_name']}_control",

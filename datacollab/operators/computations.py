@@ -21,16 +21,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from datacollab.operators.matching import MATCH_SQL
 from datacollab.sources import results
 
 # The match job as SQL steps: one view joining the two parties on user.
-MATCH_STEPS = (
-    (
-        "match_rows",
-        "SELECT a.user, a.ranking, b.second_ranking "
-        "FROM IDENTIFIER(:left_table) a, IDENTIFIER(:right_table) b WHERE b.user = a.user",
-    ),
-)
+MATCH_STEPS = (("match_rows", MATCH_SQL),)
 
 
 def job_output(parameters: str) -> str:

@@ -10,6 +10,8 @@ name) are joins, not one query per request.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +30,10 @@ def _forbidden_class() -> str:
 
 
 def request_uuid(*cols: str) -> Column:
-    """A UUID-formatted id derived from the request's identity: unique per
-    request, and the same when a failed task is recomputed."""
-    h = F.sha2(F.concat_ws("|", F.lit("datacollab-request"), *[F.col(c).cast("string") for c in cols]), 256)
+    """A UUID-formatted id derived from the request's identity and a value made
+    once per call: new for every run, and the same when a failed task is
+    recomputed."""
+    h = F.sha2(F.concat_ws("|", F.lit(uuid.uuid4().hex), *[F.col(c).cast("string") for c in cols]), 256)
     return F.concat_ws(
         "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
         F.substring(h, 17, 4), F.substring(h, 21, 12),

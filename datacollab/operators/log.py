@@ -27,9 +27,12 @@ def distinct_events(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["event_id"])
 
 
-def keeper_name(participants: DataFrame) -> DataFrame:
-    """The keeper's name as a one-row DataFrame ``(keeper)``."""
-    return participants.where(F.col("role") == "keeper").select(F.col("participant_name").alias("keeper"))
+def keeper_of(participants: DataFrame) -> str:
+    """The name of the one keeper; raises unless there is exactly one."""
+    found = participants.where(F.col("role") == "keeper").select("participant_name").distinct().limit(2).collect()
+    if len(found) != 1:
+        raise ValueError(f"expected exactly one keeper, found {len(found) or 'none'}")
+    return found[0][0]
 
 
 # A member list longer than this is joined rather than inlined.

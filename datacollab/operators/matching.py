@@ -40,14 +40,17 @@ def match_datasets(left: DataFrame, right: DataFrame, on: str = "user",
     return joined.select(*columns)
 
 
+# The match as one statement over two named tables.
+MATCH_SQL = """
+SELECT l.user, l.ranking, r.second_ranking
+FROM IDENTIFIER(:left_table) AS l
+INNER JOIN IDENTIFIER(:right_table) AS r ON l.user = r.user
+"""
+
+
 def match_view(spark, view: str, left_table: str, right_table: str) -> DataFrame:
     """The match written as SQL over two tables, published as a temporary view."""
-    spark.sql(
-        "CREATE OR REPLACE TEMP VIEW IDENTIFIER(:view) AS "
-        "SELECT a.user, a.ranking, b.second_ranking "
-        "FROM IDENTIFIER(:left) a, IDENTIFIER(:right) b WHERE b.user = a.user",
-        args={"view": view, "left": left_table, "right": right_table},
-    )
+    spark.sql(MATCH_SQL, args={"left_table": left_table, "right_table": right_table}).createOrReplaceTempView(view)
     return spark.table(view)
 
 

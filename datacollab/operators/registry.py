@@ -95,14 +95,8 @@ class Replay:
         self.event_types = event_types
         self.participants = participants
         self.checkpoint = checkpoint
-        roles = {r[0]: r[1] for r in participants.select("participant_name", "role").limit(
-            L.MAX_INLINE_MEMBERS + 1).collect()}
-        keepers = [n for n, r in roles.items() if r == "keeper"]
-        if len(keepers) != 1:
-            raise ValueError(f"expected exactly one keeper, found {len(keepers)}")
-        self.keeper = keepers[0]
-        names = [n for n in roles if n is not None]
-        self.members = names if len(roles) <= L.MAX_INLINE_MEMBERS else None
+        self.keeper = L.keeper_of(participants)
+        self.members = L.member_names(participants)
 
     # ------------------------------------------------------------------ inputs
 
@@ -157,7 +151,9 @@ class Replay:
         (within a factor of two, since a name's scan also sees the decisions
         on its ids).
         """
-        key = F.coalesce(F.col("code_name"), F.col("data_metastore_name"), F.col("uuid"))
+        et = F.col("event_type")
+        key = F.when(et.isin("CODE", "JOB"), F.col("code_name")).when(
+            et == "DATA", F.col("data_metastore_name")).otherwise(F.col("uuid"))
         probe = self.well_formed.select(key.alias("_key"))
         return ordered.has_hot_key(probe, ["_key"], ordered.hot_key_rows(self.spark))
 
@@ -256,9 +252,9 @@ class Replay:
         # squares the links; once no link is left every chain is complete.
         while not links.isEmpty():
             step = reach.join(links, "node").select(F.col("jump").alias("node"))
-            # The reachable set grows by one join per round (log2 rounds in
-            # all), so only the squared links, whose plan doubles, are written.
-            reach = reach.unionByName(step).distinct()
+            # Both are used twice a round, so they are written: the plan would
+            # double each time otherwise.
+            reach = self._persist(reach.unionByName(step).distinct())
             a, b = links.alias("a"), links.alias("b")
             links = self._persist(
                 a.join(b, F.col("a.jump") == F.col("b.node")).select(F.col("a.node"), F.col("b.jump"))
@@ -297,6 +293,7 @@ class Replay:
             "description", "notebook_language", "default_parameters", POS, "error",
             F.when(accepted, seg.getField("code_id")).alias("code_id"),
             F.when(accepted, seg.getField("owner")).alias("owner"),
+            F.when(accepted, seg.getField("pos").getField("id")).alias("started_by"),
             F.col("_start").alias("is_start"),
             F.when(F.col("_start"), F.col("_end")).alias("end_pos"),
         )
@@ -312,9 +309,10 @@ class Replay:
         )
 
     def code_versions(self) -> DataFrame:
-        """Accepted INSERTs and UPDATEs, numbered per code id in log order."""
+        """Accepted INSERTs and UPDATEs, numbered per item in log order; an
+        item inserted again after a DELETE starts anew."""
         v = self.code_outcomes.where(F.col("error").isNull() & F.col("action").isin("INSERT", "UPDATE"))
-        v = self._scan(v.withColumn("_one", F.lit(1)), ["code_id"], ORDER, [Scan("version", "sum", "_one", True)])
+        v = self._scan(v.withColumn("_one", F.lit(1)), ["started_by"], ORDER, [Scan("version", "sum", "_one", True)])
         return v.withColumn("version", F.col("version").cast("int")).drop("_one")
 
     def code_registry(self) -> DataFrame:
@@ -441,21 +439,20 @@ class Replay:
         code = self.code_outcomes.where(F.col("error").isNull()).select(
             F.col("name").alias("_name"), POS,
             F.struct(
-                (F.col("action") != "DELETE").alias("live"), "code_id", "owner"
+                (F.col("action") != "DELETE").alias("live"), "code_id", "owner", "notebook_hash"
             ).alias("_item"),
-            F.when(F.col("action") != "DELETE", F.col("notebook_hash")).alias("_hash"),
             F.when(F.col("action") != "DELETE", _status_for_owner(F.col("owner"), self.keeper)).alias("_status"),
         )
         dec = self.decision_outcomes.where(F.col("status") == "OK").select(
             F.col("name").alias("_name"), POS,
             F.lit(None).cast(code.schema["_item"].dataType).alias("_item"),
-            F.lit(None).cast("string").alias("_hash"),
             F.when(F.col("event_type") == schemas.APPROVED, schemas.APPROVED).otherwise(schemas.REJECTED).alias("_status"),
         )
-        job_rows = jobs.select(
+        # A job without a code name meets no item.
+        job_rows = jobs.where(F.col("code_name").isNotNull()).select(
             F.col("code_name").alias("_name"), POS,
             F.lit(None).cast(code.schema["_item"].dataType).alias("_item"),
-            F.lit(None).cast("string").alias("_hash"), F.lit(None).cast("string").alias("_status"),
+            F.lit(None).cast("string").alias("_status"),
             F.col("event_id").alias("_job"),
         )
         stream = code.withColumn("_job", F.lit(None).cast("long")).unionByName(
@@ -463,11 +460,9 @@ class Replay:
         ).unionByName(job_rows)
         stream = stream.withColumn("timestamp", F.col(POS + ".ts")).withColumn("event_id", F.col(POS + ".id"))
         state = self._scan(stream, ["_name"], ORDER, [
-            Scan("_item_then", "last", "_item"), Scan("_hash_then", "last", "_hash"),
-            Scan("_status_then", "last", "_status"),
+            Scan("_item_then", "last", "_item"), Scan("_status_then", "last", "_status"),
         ]).where(F.col("_job").isNotNull()).select(
-            "_job", F.col("_item_then").alias("_item"), F.col("_hash_then").alias("_hash"),
-            F.col("_status_then").alias("_status"),
+            "_job", F.col("_item_then").alias("_item"), F.col("_status_then").alias("_status"),
         )
         j = jobs.join(state, jobs["event_id"] == state["_job"], "left")
         item = F.col("_item")
@@ -483,7 +478,7 @@ class Replay:
             "event_id", "uuid", "timestamp", "participant_name", *schemas.JOB_FIELDS,
             admitted.alias("admitted"),
             F.when(admitted, item.getField("code_id")).alias("code_id"),
-            F.when(admitted, F.col("_hash")).alias("notebook_hash"),
+            F.when(admitted, item.getField("notebook_hash")).alias("notebook_hash"),
             F.when(~admitted, "CODE_NOT_APPROVED").alias("error"),
         )
 

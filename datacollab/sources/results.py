@@ -2,13 +2,14 @@
 
 Results and events are Parquet folders.  Appends check the schema already
 there first, because Parquet itself would accept a conflicting one.
-Replacing writes (overwrite, merge) compute the new content completely and
-cut its lineage first, so the final write only copies finished rows and never
-reads the folder it replaces.
+Replacing writes (overwrite, merge) write the new content completely beside
+the old one and then swap the folders.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -61,28 +62,54 @@ def append_result(df: DataFrame, output: str, format: str = "parquet") -> DataFr
     return df
 
 
+def _swap_in(spark: SparkSession, new: str, output: str) -> None:
+    """Puts the folder ``new`` in the place of ``output``.
+
+    What was there is renamed to ``<output>.previous-<id>`` and kept for its
+    owner to remove; it is put back if the new folder can't take its place.
+    """
+    fs, target = _fs(spark, output)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    previous = path(f"{output.rstrip('/')}.previous-{uuid.uuid4().hex[:12]}")
+    replaces = bool(fs.exists(target))
+    if replaces and not fs.rename(target, previous):
+        raise OSError(f"{output} can't be replaced")
+    try:
+        moved = fs.rename(path(new), target)
+    except Exception:
+        moved = False
+        raise
+    finally:
+        if not moved and replaces:
+            fs.rename(previous, target)
+    if not moved:
+        raise OSError(f"the new result can't be moved to {output}")
+
+
 def overwrite_result(df: DataFrame, output: str, format: str = "parquet", partition_by=(),
                      cluster_by=()) -> DataFrame:
     """Replace what ``output`` held with ``df``.
 
-    ``df`` is first written completely to a new staging folder under the work
-    folder, so a failed computation leaves the previous result readable and
-    the replacing write only copies finished files.  With ``partition_by``,
-    rows are range-partitioned on ``cluster_by`` (default: the partition
-    columns) before the write.
+    ``df`` is written once, to a new folder beside ``output``, which takes its
+    place when complete; a failure leaves the previous result where it was.
+    With ``partition_by``, rows are range-partitioned on ``cluster_by``
+    (default: the partition columns) before the write.
     """
-    done = materialize(df, "staged-result")
+    spark = df.sparkSession
     if partition_by:
         # Contiguous ranges of the folder columns per task: few files per
         # folder, and a heavy folder (with a tie-breaking column in
-        # ``cluster_by``) still spreads over several tasks.
-        n = int(done.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        done = done.repartitionByRange(n, *(cluster_by or partition_by))
-    writer = done.write.format(format).mode("overwrite")
+        # ``cluster_by``) still spreads over several tasks.  Ranges are found
+        # from the rows, so these are computed once first.
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        df = materialize(df, "staged-result").repartitionByRange(n, *(cluster_by or partition_by))
+    new = f"{output.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
+    writer = df.write.format(format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(output)
-    return done.sparkSession.read.format(format).load(output)
+    writer.save(new)
+    _swap_in(spark, new, output)
+    return spark.read.format(format).load(output)
 
 
 def merge_result(target: DataFrame, updates: DataFrame, key: str, output: str, format: str = "parquet") -> DataFrame:
@@ -137,8 +164,9 @@ def append_events(events: DataFrame, log_path: str) -> DataFrame:
     spark = events.sparkSession
     rows = conform_events(events)
     if has_data(spark, log_path):
-        existing = spark.read.parquet(log_path)
-        if not _same_columns(existing.select(*rows.columns).schema, rows.schema):
+        # Folder names have no type of their own: a participant may be called 007.
+        inside = [c for c in rows.columns if c != "participant_name"]
+        if not _same_columns(spark.read.parquet(log_path).select(*inside).schema, rows.select(*inside).schema):
             raise ValueError(f"event schema differs from the log at {log_path}")
     rows.write.mode("append").partitionBy("participant_name").parquet(log_path)
     return rows

@@ -23,12 +23,9 @@ def read_stream(spark: SparkSession, source: str, schema: StructType,
     return reader.parquet(source)
 
 
-def run_available(query: StreamingQuery, timeout_seconds: int = 3600) -> None:
-    """Wait for an ``availableNow`` query and raise its error, if any."""
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name} did not finish in {timeout_seconds}s")
+def run_available(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query, however long it takes, and raise its error, if any."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 

@@ -14,11 +14,6 @@ def _session_module():
     return session
 
 
-def data_dir(name: str) -> str:
-    """A table folder (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     s = _session_module().build_session(

@@ -4,10 +4,9 @@ import datetime as dt
 
 import pytest
 
-from conftest import data_dir
 from datacollab.entrypoints import log_reports
 from datacollab.operators import log as L
-from helpers import load, norm, rows
+from helpers import data_dir, load, norm, rows
 
 KNOWN = {"DATA", "CODE", "JOB", "CODE_REQUEST_APPROVED", "CODE_REQUEST_REJECTED"}
 

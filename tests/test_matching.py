@@ -3,10 +3,9 @@
 import pandas as pd
 import pytest
 
-from conftest import data_dir
 from datacollab.operators import matching
 from datacollab.plans import skew
-from helpers import load, records, rows
+from helpers import data_dir, load, records, rows
 
 A_DDL, B_DDL = "user string, ranking int", "user string, second_ranking int"
 

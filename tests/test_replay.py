@@ -8,9 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import data_dir
 from datacollab.operators.registry import Replay
-from helpers import load, norm, rows
+from helpers import data_dir, load, norm, rows
 import sequential_model as M
 
 LOG_COLUMNS = ("event_id", "event_type", "uuid", "payload", "timestamp", "user", "notebook",

@@ -4,9 +4,8 @@ import datetime as dt
 
 import pytest
 
-from conftest import data_dir
 from datacollab.operators import runs
-from helpers import load, norm, rows
+from helpers import data_dir, load, norm, rows
 
 TERMINAL = {"SUCCESS", "FAILED", "CANCELED", "TIMEDOUT", "INTERNAL_ERROR"}
 
