@@ -12,7 +12,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -40,30 +42,52 @@ class WordTokenizer:
     which the first texts are checked for; others encode each text directly.
     """
 
-    ODD = re.compile(r"[\x1c-\x1f\x85]")  # white space to Python only, or to tokenizers only
+    # White space to Python or to tokenizers only; capitals that lower-case by their place.
+    ODD = re.compile("[\x1c-\x1f\x85\u03a3\u0130]")
 
     def __init__(self, description: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(description)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.by_word = self.direct("One two\n 3 four.") == b"".join(map(self.direct, ("One", "two", "3", "four", ".")))
+        self.by_word = self.direct("One two\n 3 four.") == b"".join(map(self.direct, ("one", "two", "3", "four", ".")))
+        # Tokens that end a word, if the vocabulary marks them.
+        size = self.tokenizer.get_vocab_size()
+        self.ends = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
         self.words = WordCache()
 
     def direct(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def plain(self, text: str) -> bool:
+        """Whether the text's ids are those of its lower-case words, one after another."""
+        return (self.by_word and not self.ODD.search(text) and not any(s in text for s in self.special)
+                and (text.isascii() or is_normalized("NFC", text)))
 
     def learn(self, new: set[str]) -> None:
         """Encodes new words; a sentence mark after letters is a token of its own."""
         ended = [w for w in new if w[-1] in ".," and w[:-1].isalpha()]
-        todo = list(new.difference(ended) | {w[:-1] for w in ended} | {".", ","})
-        for word, found in zip(todo, self.tokenizer.encode_batch_fast(todo, add_special_tokens=False), strict=True):
-            self.words[word] = np.array(found.ids, dtype="<u4").tobytes()
+        todo = new.difference(ended) | {w[:-1] for w in ended} | {".", ","}
+        letters = [w for w in todo if w.isalpha()]
+        # Words of letters are encoded together and told apart by their last tokens.
+        for begin in range(0, len(letters), 256):
+            part = letters[begin:begin + 256]
+            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, dtype="<u4")
+            cuts = np.flatnonzero(self.ends[ids]) * 4 + 4
+            if len(cuts) != len(part):
+                continue
+            data, at = ids.tobytes(), 0
+            for word, cut in zip(part, cuts.tolist(), strict=True):
+                self.words[word] = data[at:cut]
+                at = cut
+        for word in todo:
+            if word not in self.words:
+                self.words[word] = self.direct(word)
         for w in ended:
             self.words[w] = self.words[w[:-1]] + self.words[w[-1]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
-        split = [t.split() if self.by_word and not self.ODD.search(t) and not any(s in t for s in self.special)
-                 else None for t in texts]
+        split = [t.lower().split() if self.plain(t) else None for t in texts]
         words = set().union(*[s for s in split if s])
         new = words.difference(self.words)
         if new:
