@@ -30,7 +30,7 @@ from datacollab.llm.texts import map_texts
 from datacollab.session import materialize
 from datacollab.sources.tables import read_table
 
-AXES = 64  # coordinates of an R-tree point
+AXES = 256  # coordinates of an R-tree point; more of them bound the overlap more closely
 LEAF = 64  # points in a leaf
 BLOCK = 8192  # documents of one meeting place that a task compares with as many others
 GROWTH = 1.5  # ratio of neighbouring size classes
