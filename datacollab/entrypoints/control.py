@@ -53,6 +53,18 @@ def code_version_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def code_registry_by_name_history(spark: SparkSession, root: str) -> DataFrame:
+    """All requests for each code name in log order, with the item each one
+    met: explains to participants why a request was refused."""
+    h = replay(spark, root, CODE).name_history()
+    return h.select(
+        "event_id", F.col("name").alias("code_name"), F.col("place").cast("int").alias("place"),
+        F.col("timestamp").alias("submitted_at"), "action", F.col("participant_name").alias("requester"),
+        F.when(F.col("error").isNull(), "OK").otherwise("ERROR").alias("status"), "error",
+        F.col("met_id").alias("code_id"), F.col("met_owner").alias("owner"),
+    )
+
+
 def review_turnaround(spark: SparkSession, root: str) -> DataFrame:
     return replay(spark, root, APPROVALS).review_turnaround()
 

@@ -68,6 +68,11 @@ def approx_match_overlap(spark: SparkSession, root: str) -> DataFrame:
     return matching.approx_match_overlap(*_parties(spark, root))
 
 
+def match_result_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each rerun of a job changed at its output path."""
+    return matching.match_result_changes(table(spark, root, "kept_results"))
+
+
 def hot_match_keys(spark: SparkSession, root: str) -> DataFrame:
     return matching.hot_match_keys(*_parties(spark, root))
 

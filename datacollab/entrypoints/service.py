@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from datacollab.entrypoints.common import DEFAULT_AS_OF, output_folder, table, write_table
 from datacollab.operators import log as L
 from datacollab.operators import reviews, runs, sharing
+from datacollab.session import materialize
+from datacollab.sources.files import write_files
 
 
 def review_queue(spark: SparkSession, root: str) -> DataFrame:
@@ -34,18 +36,28 @@ def duplicate_notebooks(spark: SparkSession, root: str) -> DataFrame:
     return reviews.duplicate_notebooks(table(spark, root, "code_items"))
 
 
-def distribute_code(spark: SparkSession, root: str) -> DataFrame:
-    """Decide who receives which code file and write the manifest, one
-    folder per recipient."""
+def _copy_files(spark: SparkSession, root: str, deliveries: DataFrame, folder: str | None) -> None:
+    """Copies the code files into each recipient's folder below ``folder``."""
+    files = sharing.code_files(deliveries, table(spark, root, "code_sources"))
+    materialize(write_files(files, folder or output_folder(spark, "code-files")), "copied-files")
+
+
+def distribute_code(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Decide who receives which code file, copy the files and write the
+    manifest, one folder per recipient."""
     d = sharing.distribute_code(table(spark, root, "code_items"), table(spark, root, "participants"))
+    _copy_files(spark, root, d, folder)
     manifest = d.select("recipient", "code_id", "owner", "path")
     return write_table(manifest, output_folder(spark, "code-manifest"), partition_by=("recipient",))
 
 
-def backfill_code_for_new_collaborator(spark: SparkSession, root: str) -> DataFrame:
-    return sharing.backfill_code(
+def backfill_code_for_new_collaborator(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Copy the keeper's code files that collaborators lack, and list them."""
+    missing = sharing.backfill_code(
         table(spark, root, "code_items"), table(spark, root, "participants"), table(spark, root, "code_deliveries")
     )
+    _copy_files(spark, root, missing, folder)
+    return missing.select("recipient", "code_id", "path")
 
 
 def _obs(spark, root) -> DataFrame:

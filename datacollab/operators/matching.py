@@ -70,26 +70,17 @@ def match_overlap_counts(a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
-def approx_match_overlap(a: DataFrame, b: DataFrame, lg_entries: int = 18) -> DataFrame:
-    """Estimates of the two audiences and their overlap from theta sketches.
-
-    Each side is summarised by one mergeable sketch of at most
-    ``2**lg_entries`` hashes, built with partial aggregation in one pass over
-    both tables (no shuffle of users); the overlap is estimated from the
-    sketches' intersection.  Below that many distinct users the estimates are
-    exact.
+def approx_match_overlap(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Estimates of the two audiences and their overlap from 64-bit hashes of the users.
+
+    Only distinct hashes are shuffled, once for both tables, each with the
+    sides it was seen on.  Users are confused only where their hashes collide,
+    so the error stays far below one in a thousand however small the overlap.
     """
-    users = a.select(F.col("user").alias("_a"), F.lit(None).cast("string").alias("_b")).unionByName(
-        b.select(F.lit(None).cast("string").alias("_a"), F.col("user").alias("_b"))
-    )
-    sk = users.agg(
-        F.theta_sketch_agg("_a", lg_entries).alias("sa"), F.theta_sketch_agg("_b", lg_entries).alias("sb")
-    )
-    return sk.select(
-        F.theta_sketch_estimate("sa").cast("double").alias("a_users"),
-        F.theta_sketch_estimate("sb").cast("double").alias("b_users"),
-        F.theta_sketch_estimate(F.theta_intersection("sa", "sb")).cast("double").alias("matched_users"),
-    )
+    seen = a.select("user", F.lit(1).alias("side")).unionByName(b.select("user", F.lit(2).alias("side")))
+    users = seen.where(F.col("user").isNotNull()).groupBy(F.xxhash64("user").alias("hash")).agg(F.bit_or("side").alias("sides"))
+    return users.agg(*[F.count_if(F.col("sides").bitwiseAND(sides) == sides).cast("double").alias(name)
+                       for name, sides in (("a_users", 1), ("b_users", 2), ("matched_users", 3))])
 
 
 def hot_match_keys(a: DataFrame, b: DataFrame, k: int = 10) -> DataFrame:
@@ -148,6 +139,29 @@ def match_ranking_summary(a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
+def match_result_changes(kept: DataFrame) -> DataFrame:
+    """Rows that each run of a job added to or removed from its output path.
+
+    ``kept`` holds what the path held after each run.  Every distinct row
+    counts for its own run and against the next one; what is left over is the
+    change, so one aggregation compares all runs with the ones before them.
+    """
+    job, row = ["output", "job_id"], ["user", "ranking", "second_ranking"]
+    copies = kept.groupBy(*job, "run_id", *row).agg(F.count(F.lit(1)).alias("n"))
+    in_turn = Window.partitionBy(*job).orderBy("run_id")
+    runs = kept.select(*job, "run_id").distinct().select(
+        *job, "run_id", F.lag("run_id").over(in_turn).alias("before"), F.lead("run_id").over(in_turn).alias("after"))
+    own = F.struct(F.col("run_id").alias("run"), F.col("before").alias("previous"), F.col("n").alias("change"))
+    next_one = F.struct(F.col("after").alias("run"), F.col("run_id").alias("previous"), (-F.col("n")).alias("change"))
+    counted = copies.join(runs, [*job, "run_id"]).select(*job, *row, F.explode(F.array(own, next_one)).alias("c")).where(
+        "c.run IS NOT NULL AND c.previous IS NOT NULL")
+    total = counted.groupBy(*job, F.col("c.run").alias("run_id"), F.col("c.previous").alias("previous_run_id"), *row).agg(
+        F.sum("c.change").alias("change")).where("change != 0")
+    return total.select(*job, "run_id", "previous_run_id", *row,
+                        F.when(F.col("change") > 0, "ADDED").otherwise("REMOVED").alias("change"),
+                        F.abs("change").alias("copies"))
+
+
 # Overlap of the two parties' audiences and the size of their match, as SQL.
 MATCH_OVERLAP_COUNTS_SQL = """
 WITH a AS (SELECT user, count(*) AS n FROM party_a WHERE user IS NOT NULL GROUP BY user),
@@ -172,3 +186,16 @@ WITH m AS (SELECT a.user, a.ranking, b.second_ranking FROM party_a a JOIN party_
 SELECT ranking, count(DISTINCT user) AS users, count(*) AS rows, avg(second_ranking) AS avg_second_ranking
   FROM m GROUP BY ranking
 """
+
+# What each run changed at its output path, as SQL over the rows of both runs.
+MATCH_RESULT_CHANGES_SQL = """
+WITH runs AS (SELECT output, job_id, run_id, lag(run_id) OVER (PARTITION BY output, job_id ORDER BY run_id) AS previous_run_id
+                FROM (SELECT DISTINCT output, job_id, run_id FROM kept_results)),
+     compared AS (SELECT r.*, k."user", k.ranking, k.second_ranking, CASE WHEN k.run_id = r.run_id THEN 1 ELSE -1 END AS n
+                FROM runs r JOIN kept_results k
+                  ON k.output = r.output AND k.job_id = r.job_id AND k.run_id IN (r.run_id, r.previous_run_id)
+               WHERE r.previous_run_id IS NOT NULL)
+SELECT output, job_id, run_id, previous_run_id, "user", ranking, second_ranking,
+       CASE WHEN sum(n) > 0 THEN 'ADDED' ELSE 'REMOVED' END AS change, CAST(abs(sum(n)) AS BIGINT) AS copies
+  FROM compared GROUP BY output, job_id, run_id, previous_run_id, "user", ranking, second_ranking HAVING sum(n) != 0
+"""

@@ -296,6 +296,9 @@ class Replay:
             F.when(accepted, seg.getField("pos").getField("id")).alias("started_by"),
             F.col("_start").alias("is_start"),
             F.when(F.col("_start"), F.col("_end")).alias("end_pos"),
+            # The item live under the name when the request came, or begun by it.
+            F.when(in_seg, seg.getField("code_id")).alias("met_id"),
+            F.when(in_seg, seg.getField("owner")).alias("met_owner"),
         )
         return self._persist(out)
 
@@ -315,6 +318,12 @@ class Replay:
         v = self._scan(v.withColumn("_one", F.lit(1)), ["started_by"], ORDER, [Scan("version", "sum", "_one", True)])
         return v.withColumn("version", F.col("version").cast("int")).drop("_one")
 
+    def name_history(self) -> DataFrame:
+        """Every request for each code name, accepted or not, with its
+        ``place`` among them and the item it met (``met_id``, ``met_owner``)."""
+        h = self.code_outcomes.where(F.col("name").isNotNull()).withColumn("_one", F.lit(1))
+        return self._scan(h, ["name"], ORDER, [Scan("place", "sum", "_one", True)]).drop("_one")
+
     def code_registry(self) -> DataFrame:
         """The current code table: one row per live item."""
         ok = self.code_outcomes.where(F.col("error").isNull() & F.col("action").isin("INSERT", "UPDATE"))

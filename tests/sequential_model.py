@@ -80,6 +80,8 @@ def replay(events, participants, until=None):
     status = {}     # id -> (status, ts, reason)
     jobs = []
     versions = []   # accepted INSERT/UPDATE of code
+    history = []    # every request for a code name, with the item it met
+    places = {}     # name -> requests so far
     for e in evs:
         eid, et, who = e["event_id"], e["event_type"], e["participant_name"]
         d = defect(e, members)
@@ -141,6 +143,9 @@ def replay(events, participants, until=None):
                     versions.append(dict(event_id=eid, code_id=item["id"], code_name=name, action=act,
                                          notebook_hash=item["notebook_hash"],
                                          participant_name=item["participant_name"], submitted_at=e["timestamp"]))
+            if name is not None:
+                places[name] = places.get(name, 0) + 1
+                history.append((eid, name, places[name], err, item and item["id"], item and item["participant_name"]))
         elif et in DECISIONS:
             if who != keeper:
                 outcomes[eid] = ("IGNORED", None)
@@ -171,7 +176,7 @@ def replay(events, participants, until=None):
         for i, s in status.items()
     ]
     return dict(outcomes=outcomes, datasets=list(datasets.values()), code=list(code.values()),
-                approvals=approvals, jobs=jobs, versions=versions, keeper=keeper, events=evs)
+                approvals=approvals, jobs=jobs, versions=versions, history=history, keeper=keeper, events=evs)
 
 
 def is_finite_json(text):

@@ -70,6 +70,25 @@ def test_reports_equal_brute_force(spark, folder):
     assert summ == sorted(exp, key=repr)
 
 
+def test_overlap_estimate_of_a_small_overlap(spark):
+    a = spark.range(2_000_000).selectExpr("concat('a', id) AS user", "1 AS ranking").unionByName(
+        spark.range(1000).selectExpr("concat('both', id) AS user", "1 AS ranking"))
+    b = spark.range(2_000_000).selectExpr("concat('b', id) AS user", "1 AS second_ranking").unionByName(
+        spark.range(1000).selectExpr("concat('both', id) AS user", "1 AS second_ranking"))
+    assert abs(matching.approx_match_overlap(a, b).first()["matched_users"] - 1000) <= 50
+    few = spark.createDataFrame([("",), ("x",), (None,)], "user string")
+    assert tuple(matching.approx_match_overlap(few, few).first()) == (2.0, 2.0, 2.0)
+
+
+def test_changes_between_runs(spark):
+    """Made-up runs: a row changes, a copy is added, NULL equals NULL, run 3 repeats run 2."""
+    first, second = [("u", 1, 1), ("v", 1, None), (None, 1, 1)], [("u", 2, 1), ("v", 1, None), ("v", 1, None), (None, 1, 1)]
+    kept = spark.createDataFrame([("/o", "j", run, *r) for run, held in ((1, first), (5, second), (6, second)) for r in held],
+                                 "output string, job_id string, run_id long, user string, ranking int, second_ranking int")
+    assert rows(matching.match_result_changes(kept), ["run_id", "previous_run_id", "user", "ranking", "change", "copies"]) == [
+        (5, 1, "u", 1, "REMOVED", 1), (5, 1, "u", 2, "ADDED", 1), (5, 1, "v", 1, "ADDED", 1)]
+
+
 def test_key_quality(spark):
     a = spark.createDataFrame([("a", 1), ("a", 1), (None, 1), (None, 1), ("", 2), (" b", 3), ("c　", 4),
                                ("Ab", 5), ("É", 6)], A_DDL)

@@ -32,6 +32,8 @@ def compare(replay: Replay, events, participants, until=None):
         assert rows(jobs) == sorted((tuple(norm(d[c]) for c in jobs.columns) for d in model["jobs"]), key=repr)
         versions = replay.code_versions()
         assert sorted(r["event_id"] for r in versions.collect()) == sorted(v["event_id"] for v in model["versions"])
+        assert rows(replay.name_history(), ["event_id", "name", "place", "error", "met_id", "met_owner"]) == sorted(
+            model["history"], key=repr)
     states = replay.approval_states(at=until)
     assert rows(states) == sorted((tuple(norm(d[c]) for c in states.columns) for d in model["approvals"]), key=repr)
 

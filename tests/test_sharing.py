@@ -1,8 +1,13 @@
 """Who sees which rows and who receives which code files."""
 
 import datetime as dt
+import hashlib
+import os
 
+from datacollab.entrypoints import service
 from datacollab.operators import sharing
+from datacollab.sources.files import file_name, write_files
+from helpers import data_dir, load
 
 PART_DDL = "participant_name string, role string, bucket string, joined_at timestamp"
 T = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -41,3 +46,26 @@ def test_distribution_and_backfill(spark):
     with_new = members(spark, [("partner_c", "collaborator")])
     missing = sharing.backfill_code(code, with_new, delivered).collect()
     assert [(r["recipient"], r["code_id"]) for r in missing] == [("partner_c", "k")]
+
+
+def test_code_files_reach_their_recipients(spark, tmp_path):
+    root = data_dir("sf0.001")
+    manifest = service.distribute_code(spark, root, str(tmp_path)).collect()
+    texts = {hashlib.sha256(t.encode()).hexdigest() for t in load(root, "code_sources")["content"] if t is not None}
+    assert manifest
+    for r in manifest:
+        owner, name, notebook_hash = r["path"].removeprefix("/code/").split("/")
+        path = os.path.join(tmp_path, r["recipient"], "code", owner, name, notebook_hash)
+        assert os.path.exists(path) == (notebook_hash in texts)
+        if notebook_hash in texts:
+            with open(path, "rb") as f:
+                assert hashlib.sha256(f.read()).hexdigest() == notebook_hash
+
+
+def test_files_are_written_once_and_stay_in_their_folder(spark, tmp_path):
+    files = spark.createDataFrame([(["a", "..", "x/y"], "é\r\n"), (["a", "", "z "], "")], "names array<string>, content string")
+    assert [r["added"] for r in write_files(files, f"file:{tmp_path}").collect()] == [True, True]
+    assert [r["added"] for r in write_files(files, f"file://{tmp_path}").collect()] == [False, False]
+    assert (tmp_path / "a" / "%2E%2E" / "x%2Fy").read_bytes() == "é\r\n".encode()
+    assert (tmp_path / "a" / "%" / "z ").read_bytes() == b""
+    assert len({file_name(n) for n in ("", ".", "..", "%", "/", "%2F")}) == 6
