@@ -87,7 +87,12 @@ def size_classes(percent: int, largest: int) -> list[tuple[int, int, int]]:
 
 
 def meeting_places(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the set's groups in its size class, and in the next if larger partners lie there."""
+    """Hashes of the set's groups in its size class, and in the next if larger partners lie there.
+
+    Two linked sets differ in at most ``differ`` groups, so the smallest
+    ``differ + 1`` hashes of one hold a group that both share, and so do those
+    of the other; the smallest shared one is among both.
+    """
     size = len(shingles)
     widest = size * 100 // percent
     if (size + widest) * (100 - percent) // (100 + percent) == 0:
@@ -101,7 +106,8 @@ def meeting_places(shingles: np.ndarray, percent: int) -> np.ndarray:
             np.add.at(sums, group, _mix(shingles * MIX))
             marks = _mix(sums + np.uint64(number << 32) + np.arange(groups, dtype="u8") * MIX)
             full = np.bincount(group, minlength=groups) > 0
-            places.append(marks[full] if groups - full.sum() <= spare else marks)
+            differ = (size + min(widest, top)) * (100 - percent) // (100 + percent)
+            places.append(np.sort(marks[full])[:differ + 1] if groups - full.sum() <= spare else marks)
         below = top
     return np.concatenate(places).astype("i8")
 
@@ -149,14 +155,20 @@ def near_points(points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a, b``) whose sets are similar enough; the points' bound is tried first."""
-    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"), F.col("point").alias("pa"))
-    two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"), F.col("point").alias("pb"))
-    minima = F.aggregate(F.zip_with("pa", "pb", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    total = F.size("sa") + F.size("sb")
-    return pairs.join(one, "a").join(two, "b").where(F.when(
-        similar_enough(minima, total, percent),
-        similar_enough(F.size(F.array_intersect("sa", "sb")), total, percent)).otherwise(False)).select("a", "b")
+    """The pairs (``a, b``) whose sets are similar enough.
+
+    The points' bound is tried first, so only the sets of likely pairs travel.
+    """
+    def end(name: str, value: str) -> DataFrame:
+        return sets.select(F.col("doc_id").alias(name), F.col(value).alias("of_" + name), F.col("size").alias("size_" + name))
+
+    total = F.col("size_a") + F.col("size_b")
+    minima = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
+    likely = materialize(pairs.join(end("a", "point"), "a").join(end("b", "point"), "b").where(
+        similar_enough(minima, total, percent)).select("a", "b"), "likely-pairs")
+    one, two = (end(x, "shingles").join(likely.select(x), x, "left_semi") for x in ("a", "b"))
+    shared = F.size(F.array_intersect("of_a", "of_b"))
+    return likely.join(one, "a").join(two, "b").where(similar_enough(shared, total, percent)).select("a", "b")
 
 
 def _further_pairs(places: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -171,7 +183,7 @@ def _further_pairs(places: DataFrame, links: DataFrame, sets: DataFrame, percent
     dealt = open_places.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
         "place", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "doc_id", "label", "block")
-    rows = dealt.join(sets.select("doc_id", "point", F.size("shingles").alias("size")), "doc_id")
+    rows = dealt.join(sets.select("doc_id", "point", "size"), "doc_id")
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -235,14 +247,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     def full(frame: pd.DataFrame) -> pd.DataFrame:
         sets = shingle_sets(list(frame.text), words)
-        return pd.DataFrame({"doc_id": frame.doc_id, "shingles": [s.astype("i8") for s in sets], "point": [
+        return pd.DataFrame({"doc_id": frame.doc_id, "size": [len(s) for s in sets], "shingles": [s.astype("i8") for s in sets], "point": [
             np.bincount((s >> np.uint64(7)).astype("i8") % AXES, minlength=AXES).astype("i4") for s in sets]})
 
     sets = materialize(map_texts(docs.join(places.select("doc_id").distinct(), "doc_id", "left_semi"), full,
-                                 "doc_id long, shingles array<long>, point array<int>"), "candidate-sets")
-    pairs = places.where("doc_id != least").select(F.col("least").alias("a"), F.col("doc_id").alias("b")).distinct()
+                                 "doc_id long, size int, shingles array<long>, point array<int>"), "candidate-sets")
+    pairs = materialize(places.where("doc_id != least").select(
+        F.col("least").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
     links = materialize(_verified(pairs, sets, percent), "links")
-    more = materialize(_verified(_further_pairs(places, links, sets, percent), sets, percent), "links")
+    further = materialize(_further_pairs(places, links, sets, percent), "pairs")
+    more = materialize(_verified(further, sets, percent), "links")
     groups = connected_components(links.unionByName(more)).select(F.col("node").alias("first"), "component")
     named = same.join(groups, "first", "left").select("digest", F.coalesce("component", "first").alias("component_id"), "copies")
     return lookup(found.select("doc_id", "n_shingles", "digest"), materialize(named, "named-sets"), ["digest"], "copies").select(
