@@ -23,12 +23,12 @@ APPROVALS = ("CODE", "CODE_REQUEST_APPROVED", "CODE_REQUEST_REJECTED")
 JOBS = (*APPROVALS, "JOB")
 
 
-def replay(spark: SparkSession, root: str, event_types: tuple[str, ...] | None = None) -> Replay:
-    """The log replay; ``event_types`` limits it to the requests a table needs
-    (``None`` replays every event, as the event outcomes need)."""
+def replay(spark: SparkSession, root: str, event_types: tuple[str, ...] | None = None, log: str = "log_events") -> Replay:
+    """The replay of the table ``log``; ``event_types`` limits it to the requests a
+    table needs (``None`` replays every event, as the event outcomes need)."""
     session.configure(spark)
     session.work_dir(spark)
-    return Replay(table(spark, root, "log_events"), table(spark, root, "participants"), event_types=event_types)
+    return Replay(table(spark, root, log), table(spark, root, "participants"), event_types=event_types)
 
 
 def output_folder(spark: SparkSession, name: str) -> str:

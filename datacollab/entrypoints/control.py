@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from datacollab.entrypoints.common import (
     APPROVALS, CODE, DATASETS, DEFAULT_AT, JOBS, output_folder, replay, table, write_table,
 )
-from datacollab.operators import reviews, runs, sharing
+from datacollab.operators import data_access, reviews, runs, sharing
 
 
 def dataset_registry(spark: SparkSession, root: str) -> DataFrame:
@@ -107,6 +107,17 @@ def job_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return runs.job_outcomes(jobs, table(spark, root, "run_observations"))
 
 
+def data_access_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Whose jobs name which parties' tables.  Each data owner's rows are
+    written to a folder of their own, which can be shared with that owner."""
+    participants = table(spark, root, "participants")
+    r = replay(spark, root, JOBS, log="linked_log")
+    jobs = r.admitted_versions()
+    named = data_access.tables_named_by_versions(r.log, jobs.select("version_event_id"), participants)
+    access = data_access.table_access(jobs, named, table(spark, root, "run_observations"))
+    return write_table(access, output_folder(spark, "data-access"), partition_by=("data_owner",))
+
+
 def _write_views(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write each viewer's rows to that viewer's folder and read them back."""
     path = output_folder(spark, name)

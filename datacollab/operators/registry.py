@@ -448,7 +448,8 @@ class Replay:
         code = self.code_outcomes.where(F.col("error").isNull()).select(
             F.col("name").alias("_name"), POS,
             F.struct(
-                (F.col("action") != "DELETE").alias("live"), "code_id", "owner", "notebook_hash"
+                (F.col("action") != "DELETE").alias("live"), "code_id", "owner", "notebook_hash",
+                F.col("event_id").alias("version_event_id"),
             ).alias("_item"),
             F.when(F.col("action") != "DELETE", _status_for_owner(F.col("owner"), self.keeper)).alias("_status"),
         )
@@ -488,6 +489,7 @@ class Replay:
             admitted.alias("admitted"),
             F.when(admitted, item.getField("code_id")).alias("code_id"),
             F.when(admitted, item.getField("notebook_hash")).alias("notebook_hash"),
+            F.when(admitted, item.getField("version_event_id")).alias("version_event_id"),
             F.when(~admitted, "CODE_NOT_APPROVED").alias("error"),
         )
 
@@ -498,6 +500,14 @@ class Replay:
             "parameters", "compute", "schedule", F.col("timestamp").alias("submitted_timestamp"),
         )
 
+    def admitted_versions(self) -> DataFrame:
+        """Which version of its code each admitted job ran: the event that
+        brought the notebook text in force when the job was submitted."""
+        return self.job_outcomes.where(F.col("admitted")).select(
+            F.col("uuid").alias("job_id"), F.col("participant_name").alias("submitter"),
+            F.col("timestamp").alias("submitted_timestamp"), "version_event_id",
+        )
+
     # ---------------------------------------------------------------- outcomes
 
     def event_outcomes(self) -> DataFrame:
