@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from datacollab.llm import (exact_dedup, language, ngram_join, packing, piece_encoding, piece_model, quality, sharding,
@@ -248,6 +249,18 @@ def test_near_vectors(spark):
     assert vector_forest.near_vectors(frame.limit(0)).count() == 0
 
 
+def test_links_in_a_large_group_of_near_equal_vectors(spark):
+    rng = np.random.default_rng(6)
+    rows = np.concatenate([np.ones((36_000, 8)) + 0.01 * rng.standard_normal((36_000, 8)), rng.standard_normal((2_000, 8))])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    frame = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(rows)), "embedding": rows.tolist()})).repartition(8)
+    got = vector_forest.near_vectors(frame).toPandas().sort_values("vec_id")
+    true = np.concatenate([(part @ unit.T >= 0.95).sum(axis=1) - 1 for part in np.array_split(unit, 40)])
+    found = got.n_links.to_numpy()
+    assert len(got) == len(rows) and (found <= true).all() and found.sum() >= 0.99 * true.sum()
+    assert (found[:36_000] >= 35_999).all() and (got.component_id[:36_000] == 0).all()
+
+
 def test_pipeline_keeps_and_packs(spark):
     import corpus_pipeline
 
