@@ -3,6 +3,8 @@ code distribution and run status."""
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 from datacollab.entrypoints.common import DEFAULT_AS_OF, output_folder, table, write_table
@@ -37,9 +39,17 @@ def duplicate_notebooks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _copy_files(spark: SparkSession, root: str, deliveries: DataFrame, folder: str | None) -> None:
-    """Copies the code files into each recipient's folder below ``folder``."""
-    files = sharing.code_files(deliveries, table(spark, root, "code_sources"))
-    materialize(write_files(files, folder or output_folder(spark, "code-files")), "copied-files")
+    """Copies the code files into each recipient's folder below ``folder``.
+
+    Files whose text is nowhere to be found are listed in a table that a warning names.
+    """
+    texts = sharing.code_texts(table(spark, root, "code_sources"), L.parse_code_events(table(spark, root, "log_events")))
+    files = materialize(sharing.code_files(deliveries, texts), "code-texts")
+    materialize(write_files(files.where("content IS NOT NULL"), folder or output_folder(spark, "code-files")), "copied-files")
+    lost = files.where("content IS NULL").select("names")
+    if lost.take(1):
+        path = output_folder(spark, "code-files-without-text")
+        warnings.warn(f"{write_table(lost, path).count()} code files have no text and were not copied; see {path}", stacklevel=3)
 
 
 def distribute_code(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

@@ -2,8 +2,12 @@
 
 import datetime as dt
 import hashlib
+import json
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from datacollab.entrypoints import service
 from datacollab.operators import sharing
 from datacollab.sources.files import file_name, write_files
@@ -62,6 +66,31 @@ def test_code_files_reach_their_recipients(spark, tmp_path):
                 assert hashlib.sha256(f.read()).hexdigest() == notebook_hash
 
 
+def test_code_files_come_from_requests_too_and_lost_ones_are_reported(spark, tmp_path):
+    # Made-up notebooks: one is in the workspace, one only in its request, one nowhere.
+    root, out = tmp_path / "in", tmp_path / "out"
+    texts = {"kept": "select 1", "sent": "select 2", "lost": "select 3"}
+    hashes = {n: hashlib.sha256(t.encode()).hexdigest() for n, t in texts.items()}
+    payload = json.dumps({"name": "sent", "notebook_contents": texts["sent"], "notebook_contents_hash": hashes["sent"]})
+    log = spark.read.parquet(os.path.join(data_dir("sf0.001"), "log_events.parquet")).where("event_type = 'CODE'").limit(1)
+    tables = {
+        "participants": members(spark),
+        "code_items": spark.createDataFrame([(n, n, h, "keeper") for n, h in hashes.items()],
+                                            "id string, name string, notebook_hash string, participant_name string"),
+        "code_sources": spark.createDataFrame([(texts["kept"],)], "content string"),
+        "code_deliveries": spark.createDataFrame([], "recipient string, path string"),
+        "log_events": log.withColumn("payload", F.lit(payload)),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(root / f"{name}.parquet"))
+    for copy in (service.distribute_code, service.backfill_code_for_new_collaborator):
+        with pytest.warns(UserWarning, match="2 code files have no text"):
+            assert copy(spark, str(root), str(out / copy.__name__)).count() == 6
+        for who in ("partner_a", "partner_b"):
+            folder = out / copy.__name__ / who / "code" / "keeper"
+            assert {n: (folder / n / hashes[n]).read_text() for n in os.listdir(folder)} == {n: texts[n] for n in ("kept", "sent")}
+
+
 def test_files_are_written_once_and_stay_in_their_folder(spark, tmp_path):
     files = spark.createDataFrame([(["a", "..", "x/y"], "é\r\n"), (["a", "", "z "], "")], "names array<string>, content string")
     assert [r["added"] for r in write_files(files, f"file:{tmp_path}").collect()] == [True, True]
