@@ -96,6 +96,19 @@ def test_shards_split_a_text_that_fills_most_of_the_table(spark):
     assert set(collections.Counter(r.shard for r in rows).values()) <= {37, 38}
 
 
+@pytest.mark.parametrize("copies", [2, 5])
+def test_shards_keep_copies_together_without_free_room(spark, copies):
+    docs = spark.createDataFrame([(i, f"t{i // copies}") for i in range(800)], "doc_id long, text string")
+    rows = sharding.assign_shards(docs, 8).collect()
+    assert collections.Counter(r.shard for r in rows) == dict.fromkeys(range(8), 100)
+    assert len({(r.doc_id // copies, r.shard) for r in rows}) == 800 // copies
+
+
+def test_a_split_group_moves_to_a_shard_that_holds_none_of_it():
+    free = [1, 2, 9]
+    assert sharding.allot([(b"a", 3), (b"b", 5)], free) == [(b"b", 2, 0, 5), (b"a", 2, 0, 3)] and free == [1, 2, 1]
+
+
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
 def test_similar_documents_equal_brute_force(docs, texts, empty, size, percent):
     sets = {}
