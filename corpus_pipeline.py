@@ -26,16 +26,30 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return docs.where(found["lang"] != language.UNKNOWN)
 
 
+def with_rows(docs: DataFrame) -> DataFrame:
+    """Adds ``_row``, which tells rows apart whatever their ids; written, so that it stays the same."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
+def keep_first(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row of each group (``_row, group``): that with the smallest ``doc_id``, NULL last, then the first row."""
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("group").agg(F.min(order).alias("least")).select("least._row")
+    return rows.join(kept, "_row", "left_semi").drop("_row")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps the first document of each text."""
-    kept = exact_dedup.find_copies(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = with_rows(docs)
+    found = exact_dedup.find_copies(rows.select(F.col("_row").alias("doc_id"), "text"))
+    return keep_first(rows, found.select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps the first document of each group that shares most five-word shingles."""
-    kept = ngram_join.similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = with_rows(docs)
+    found = ngram_join.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
+    return keep_first(rows, found.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

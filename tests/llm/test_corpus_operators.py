@@ -274,6 +274,18 @@ def test_links_in_a_large_group_of_near_equal_vectors(spark):
     assert (found[:36_000] >= 35_999).all() and (got.component_id[:36_000] == 0).all()
 
 
+def test_pipeline_keeps_one_row_of_each_text(spark):
+    import corpus_pipeline
+
+    rng = random.Random(8)
+    one, two, three = (words(rng, 60) for _ in range(3))
+    rows = [(5, one), (5, one), (None, two), (7, two), (None, three), (None, three), (5, words(rng, 60))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        got = {(r.doc_id, r.text) for r in stage(spark, docs, "").collect()}
+        assert got == {(5, one), (7, two), (None, three), rows[-1]} and stage(spark, docs, "").count() == 4
+
+
 def test_pipeline_keeps_and_packs(spark):
     import corpus_pipeline
 
