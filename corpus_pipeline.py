@@ -21,9 +21,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents without any language: no text, or no letter in it."""
-    found = language.language(language.learn_languages(docs), F.col("text"))
-    return docs.where(found["lang"] != language.UNKNOWN)
+    """Drops documents in none of the languages that ``lang`` names, and those without letters."""
+    prototypes = language.learn_languages(docs)
+    limits = language.rejection_limits(docs, prototypes)
+    return docs.where(language.in_known_language(prototypes, limits, F.col("text")))
 
 
 def with_rows(docs: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ DIMENSIONS = 1024
 UNKNOWN = "und"
 BLANK = 0  # stands for whatever separates words
 CODE = 21  # bits of a character code
+FIT_ROWS = 30  # held-out documents that a rejection limit is fitted on, at least
 
 
 def _letters() -> np.ndarray:
@@ -70,10 +71,14 @@ def gram_vectors(triples: np.ndarray) -> np.ndarray:
 
 def bundle(texts: list[str]) -> np.ndarray:
     """Profiles of texts; a row of zeros for a text without letters."""
-    counted = [grams(t) for t in texts]
-    out = np.zeros((len(texts), DIMENSIONS), dtype="f4")
+    return bundle_grams([grams(t) for t in texts])
+
+
+def bundle_grams(counted: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Profiles of texts whose trigrams are counted."""
+    out = np.zeros((len(counted), DIMENSIONS), dtype="f4")
     step = 256
-    for begin in range(0, len(texts), step):
+    for begin in range(0, len(counted), step):
         part = counted[begin:begin + step]
         triples, at = np.unique(np.concatenate([t for t, _ in part]), return_inverse=True)
         counts = np.zeros((len(part), len(triples)), dtype="f4")
@@ -113,23 +118,52 @@ def learn_languages(docs: DataFrame) -> dict[str, np.ndarray]:
 
 
 def language(prototypes: dict[str, np.ndarray], text: F.Column) -> F.Column:
-    """``struct(lang, score)`` of each whole text; ``und`` if it is NULL or has no letter."""
+    """``struct(lang, score, variety)`` of each whole text; ``und`` if it is NULL or has no letter.
+
+    ``variety`` is the number of binary digits of its count of distinct trigrams, 0 without letters.
+    """
     names = np.array([*prototypes, UNKNOWN], dtype=object)
     matrix = np.array([*prototypes.values(), np.zeros(DIMENSIONS)]).astype("f4")
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, variety int")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        profiles = bundle([t or "" for t in texts])
+        counted = [grams(t or "") for t in texts]
+        profiles = bundle_grams(counted)
         norms = np.linalg.norm(profiles, axis=1)
         cosines = profiles @ matrix.T / np.maximum(norms, 1e-9)[:, None]
         cosines[:, -1] = np.where(norms > 0, -2, 2)
         best = cosines.argmax(axis=1)
         score = np.where(best == len(names) - 1, 0, np.clip(cosines.max(axis=1), 0, 1))
-        return pd.DataFrame({"lang": names[best], "score": score.astype("f8")})
+        return pd.DataFrame({"lang": names[best], "score": score.astype("f8"), "variety": [len(t).bit_length() for t, _ in counted]})
 
     return predict(text)
 
 
+def rejection_limits(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> list[float]:
+    """The score that a text of each ``variety``, from 0 on, needs to be in a known language.
+
+    Fitted on held-out documents whose ``lang`` is found: all of them pass, and so
+    does what lies within six standard deviations of their mean.  Texts with few
+    distinct trigrams score low in any language, so each variety has its own limit;
+    one with too few documents to fit has that of the variety below.
+    """
+    known = docs.where(F.col("lang").isNotNull() & held_out()).select(
+        F.col("lang").alias("known"), language(prototypes, F.col("text")).alias("found")).select("known", "found.*")
+    fitted = known.where("known = lang AND variety > 0").groupBy("variety").agg(
+        F.least(F.min("score"), F.avg("score") - 6 * F.stddev_pop("score")).alias("least"), F.count(F.lit(1)).alias("n"))
+    found, limits = {r.variety: r.least for r in fitted.where(F.col("n") >= FIT_ROWS).collect()}, [0.0]
+    for variety in range(1, 64):
+        limits.append(found.get(variety, limits[-1]))
+    return limits
+
+
+def in_known_language(prototypes: dict[str, np.ndarray], limits: list[float], text: F.Column) -> F.Column:
+    """Whether a text has letters and scores enough; without prototypes, letters are enough."""
+    found = language(prototypes, text)
+    least = F.element_at(F.array(*map(F.lit, limits)), found["variety"] + 1)
+    return (found["variety"] > 0) & ((found["score"] >= least) if prototypes else F.lit(True))
+
+
 def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     """Predicts each document's language: ``doc_id, held_out, lang_pred, score``.
 

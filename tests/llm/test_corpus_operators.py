@@ -13,6 +13,7 @@ import zlib
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from datacollab.llm import (exact_dedup, language, ngram_join, packing, piece_encoding, piece_model, quality, sharding,
                             token_counts, url_filter, vector_forest)
@@ -286,6 +287,18 @@ def test_pipeline_keeps_one_row_of_each_text(spark):
         assert got == {(5, one), (7, two), (None, three), rows[-1]} and stage(spark, docs, "").count() == 4
 
 
+def test_pipeline_drops_texts_in_no_known_language(spark):
+    import corpus_pipeline
+
+    rng = random.Random(9)
+    known = [(i, words(rng, 60), "aa") for i in range(200)]
+    other = " ".join("".join(rng.choice("жщфыэюябдг") for _ in range(6)) for _ in range(60))
+    docs = spark.createDataFrame([*known, (900, other, None), (901, "12 34", None), (902, None, None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == set(range(200))
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()} == {*range(200), 900}
+
+
 def test_pipeline_keeps_and_packs(spark):
     import corpus_pipeline
 
