@@ -29,7 +29,6 @@ from datacollab.sources.tables import read_table
 WINDOW = 2048
 END_ID = 1
 SHARD_TOKENS = 4_000_000  # tokens of documents that one index holds
-QUERY_TERMS = 24  # the rarest terms of a seed that are looked up
 K1, B = 1.2, 0.75
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
@@ -118,25 +117,34 @@ class Bm25Shard:
         owner = np.repeat(np.arange(len(docs)), [len(k) for k, _ in keys])
         tf = np.concatenate([n for _, n in keys]).astype("f8")
         order = np.argsort(terms, kind="stable")
-        self.terms, first, df = np.unique(terms[order], return_index=True, return_counts=True)
-        self.first, self.df = np.append(first, len(order)), df
-        self.idf = np.log1p((len(docs) - df + 0.5) / (df + 0.5))
+        self.terms, first, self.df = np.unique(terms[order], return_index=True, return_counts=True)
+        self.first = np.append(first, len(order))
+        idf = np.log1p((len(docs) - self.df + 0.5) / (self.df + 0.5))
         norm = K1 * (1 - B + B * sizes / max(1.0, sizes.mean()))
         self.owner = owner[order]
-        self.gain = (tf * (K1 + 1) / (tf + norm[owner]))[order]
+        self.gain = (tf * (K1 + 1) / (tf + norm[owner]))[order] * np.repeat(idf, self.df)
         self.keys = [np.searchsorted(self.terms, k) for k, _ in keys]
         self.free = np.ones(len(docs), dtype=bool)
+        self.listed = len(docs)
+
+    def forget_used(self) -> None:
+        """Takes used documents off the lists once they are a quarter of those listed."""
+        left = np.count_nonzero(self.free)
+        if left < 0.75 * self.listed:
+            keep = self.free[self.owner]
+            self.first = np.concatenate(([0], np.cumsum(keep)))[self.first]
+            self.owner, self.gain, self.listed = self.owner[keep], self.gain[keep], left
 
     def neighbours(self, seed: int) -> np.ndarray:
-        """Unused documents that share a rare term with the seed, best first."""
+        """Unused documents that share a term with the seed, best first."""
+        self.forget_used()
         terms = self.keys[seed]
-        rare = terms[np.argsort(self.df[terms], kind="stable")[:QUERY_TERMS]]
-        rare = rare[self.df[rare] > 1]
-        if not len(rare):
-            return rare
-        spans = [slice(self.first[t], self.first[t + 1]) for t in rare]
+        terms = terms[self.df[terms] > 1]
+        if not len(terms):
+            return terms
+        spans = [slice(a, b) for a, b in zip(self.first[terms].tolist(), self.first[terms + 1].tolist(), strict=True)]
         docs = np.concatenate([self.owner[s] for s in spans])
-        gains = np.concatenate([self.gain[s] * self.idf[t] for s, t in zip(spans, rare, strict=True)])
+        gains = np.concatenate([self.gain[s] for s in spans])
         scores = np.bincount(docs, gains, minlength=len(self.free)) * self.free
         found = np.flatnonzero(scores)
         return found[np.argsort(-scores[found], kind="stable")]

@@ -275,6 +275,16 @@ def test_links_in_a_large_group_of_near_equal_vectors(spark):
     assert (found[:36_000] >= 35_999).all() and (got.component_id[:36_000] == 0).all()
 
 
+def test_neighbours_share_any_term():
+    seed = np.array([*range(100, 140), *range(30), 50], dtype="<u4")  # 40 terms of its own
+    others = [np.array([*range(30), 60], dtype="<u4"), np.array([50, 61], dtype="<u4"), np.array([62, 63], dtype="<u4")]
+    index = packing.Bm25Shard([seed, *others, *others[:1]])
+    index.free[0] = False
+    assert index.neighbours(0).tolist() == [1, 4, 2]
+    index.free[[1, 4]] = False
+    assert index.neighbours(0).tolist() == [2]
+
+
 def test_pipeline_keeps_one_row_of_each_text(spark):
     import corpus_pipeline
 
