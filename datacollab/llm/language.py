@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datacollab.llm.texts import map_texts
+from datacollab.session import materialize
 from datacollab.sources.tables import read_table
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
 BLANK = 0  # stands for whatever separates words
 CODE = 21  # bits of a character code
+GRAMS = 2048  # trigrams bound at once; each takes some kilobytes
 FIT_ROWS = 30  # held-out documents that a rejection limit is fitted on, at least
 
 
@@ -83,8 +85,8 @@ def bundle_grams(counted: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         triples, at = np.unique(np.concatenate([t for t, _ in part]), return_inverse=True)
         counts = np.zeros((len(part), len(triples)), dtype="f4")
         counts[np.repeat(np.arange(len(part)), [len(t) for t, _ in part]), at] = np.concatenate([n for _, n in part])
-        for low in range(0, len(triples), 8192):
-            out[begin:begin + step] += counts[:, low:low + 8192] @ gram_vectors(triples[low:low + 8192])
+        for low in range(0, len(triples), GRAMS):
+            out[begin:begin + step] += counts[:, low:low + GRAMS] @ gram_vectors(triples[low:low + GRAMS])
     return out
 
 
@@ -147,8 +149,9 @@ def rejection_limits(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> list
     distinct trigrams score low in any language, so each variety has its own limit;
     one with too few documents to fit has that of the variety below.
     """
-    known = docs.where(F.col("lang").isNotNull() & held_out()).select(
-        F.col("lang").alias("known"), language(prototypes, F.col("text")).alias("found")).select("known", "found.*")
+    # Written, because a filter on the scores would otherwise compute them a second time.
+    known = materialize(docs.where(F.col("lang").isNotNull() & held_out()).select(
+        F.col("lang").alias("known"), language(prototypes, F.col("text")).alias("found")), "scores").select("known", "found.*")
     fitted = known.where("known = lang AND variety > 0").groupBy("variety").agg(
         F.least(F.min("score"), F.avg("score") - 6 * F.stddev_pop("score")).alias("least"), F.count(F.lit(1)).alias("n"))
     found, limits = {r.variety: r.least for r in fitted.where(F.col("n") >= FIT_ROWS).collect()}, [0.0]

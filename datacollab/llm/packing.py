@@ -29,7 +29,12 @@ from datacollab.sources.tables import read_table
 WINDOW = 2048
 END_ID = 1
 SHARD_TOKENS = 4_000_000  # tokens of documents that one index holds
+HELD_WORDS = 1 << 18  # a worker keeps these after its tasks; most words are rare, so more would hardly help
 K1, B = 1.2, 0.75
+FREQUENT = 64  # a term is frequent if more than one document in so many has it
+MATRIX_CELLS = 1 << 24  # gains of frequent terms held as a matrix
+SCORE_CELLS = 1 << 22  # scores of the next seeds held at once
+ENOUGH = 64  # neighbours that are sorted before all others
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -52,7 +57,7 @@ class WordTokenizer:
         # Tokens that end a word, if the vocabulary marks them.
         size = self.tokenizer.get_vocab_size()
         self.ends = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
-        self.words = WordCache()
+        self.words = WordCache(HELD_WORDS)
 
     def direct(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -68,9 +73,9 @@ class WordTokenizer:
         todo = new.difference(ended) | {w[:-1] for w in ended} | {".", ","}
         letters = [w for w in todo if w.isalpha()]
         # Words of letters are encoded together and told apart by their last tokens.
-        for begin in range(0, len(letters), 256):
-            part = letters[begin:begin + 256]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, dtype="<u4")
+        parts = [letters[begin:begin + 256] for begin in range(0, len(letters), 256)]
+        for part, encoded in zip(parts, self.tokenizer.encode_batch_fast(list(map(" ".join, parts)), add_special_tokens=False), strict=True):
+            ids = np.array(encoded.ids, dtype="<u4")
             cuts = np.flatnonzero(self.ends[ids]) * 4 + 4
             if len(cuts) != len(part):
                 continue
@@ -108,46 +113,94 @@ def _tokenizer(description: str) -> WordTokenizer:
 
 
 class Bm25Shard:
-    """An inverted index over the token ids of some documents."""
+    """An inverted index over the token ids of some documents.
+
+    Most matches come from few, frequent terms.  Their gains are held as a full
+    matrix, which scores a group of seeds at once; other terms have lists.
+    """
 
     def __init__(self, docs: list[np.ndarray]):
-        keys = [np.unique(d, return_counts=True) for d in docs]
-        sizes = np.array([len(d) for d in docs], dtype="f8")
-        terms = np.concatenate([k for k, _ in keys]).astype("i8")
-        owner = np.repeat(np.arange(len(docs)), [len(k) for k, _ in keys])
-        tf = np.concatenate([n for _, n in keys]).astype("f8")
-        order = np.argsort(terms, kind="stable")
-        self.terms, first, self.df = np.unique(terms[order], return_index=True, return_counts=True)
-        self.first = np.append(first, len(order))
-        idf = np.log1p((len(docs) - self.df + 0.5) / (self.df + 0.5))
-        norm = K1 * (1 - B + B * sizes / max(1.0, sizes.mean()))
-        self.owner = owner[order]
-        self.gain = (tf * (K1 + 1) / (tf + norm[owner]))[order] * np.repeat(idf, self.df)
-        self.keys = [np.searchsorted(self.terms, k) for k, _ in keys]
-        self.free = np.ones(len(docs), dtype=bool)
-        self.listed = len(docs)
+        size, lengths = len(docs), np.array([len(d) for d in docs])
+        # Each document's number and token id in one number, so that one sort counts all terms.
+        keys = np.repeat(np.arange(size, dtype="u8") << np.uint64(32), lengths) | np.concatenate(docs)
+        keys.sort()
+        begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        counts, keys = np.diff(np.append(begin, len(keys))).astype("f4"), keys[begin]
+        owner, ids = (keys >> np.uint64(32)).astype("i4"), (keys & np.uint64(0xFFFFFFFF)).astype("i8")
+        self.begin = np.searchsorted(owner, np.arange(size + 1))
+        found = np.bincount(ids)
+        number = np.cumsum(found > 0, dtype="i4") - 1
+        self.terms, self.df = number[ids], found[found > 0]  # each document's terms, one document after another
+        norm = (K1 * (1 - B + B * lengths / lengths.mean())).astype("f4")
+        idf = np.log1p((size - self.df + 0.5) / (self.df + 0.5)).astype("f4")
+        gain = counts * (K1 + 1) / (counts + norm[owner]) * idf[self.terms]
+
+        frequent = np.flatnonzero(self.df > size / FREQUENT)
+        frequent = frequent[np.argsort(-self.df[frequent], kind="stable")][:MATRIX_CELLS // size]
+        self.row = np.full(len(self.df), -1, dtype="i4")
+        self.row[frequent] = np.arange(len(frequent), dtype="i4")
+        self.matrix = np.zeros((len(frequent), size), dtype="f4")
+        rows = self.row[self.terms]
+        full = rows >= 0
+        self.matrix[rows[full], owner[full]] = gain[full]
+        listed = ~full & (self.df[self.terms] > 1)
+        order = np.flatnonzero(listed)[np.argsort(self.terms[listed], kind="stable")]
+        self.first = np.searchsorted(self.terms[order], np.arange(len(self.df) + 1))
+        self.owner, self.gain = owner[order], gain[order]
+        self.free = np.ones(size, dtype=bool)
+        self.docs = np.arange(size)  # the documents that the matrix and the lists still have
+        self.scored: dict[int, np.ndarray] = {}
 
     def forget_used(self) -> None:
-        """Takes used documents off the lists once they are a quarter of those listed."""
-        left = np.count_nonzero(self.free)
-        if left < 0.75 * self.listed:
-            keep = self.free[self.owner]
-            self.first = np.concatenate(([0], np.cumsum(keep)))[self.first]
-            self.owner, self.gain, self.listed = self.owner[keep], self.gain[keep], left
-
-    def neighbours(self, seed: int) -> np.ndarray:
+        """Takes used documents out of the index once they are a quarter of it."""
+        keep = self.free[self.docs]
+        if np.count_nonzero(keep) < 0.75 * len(keep):
+            place, listed = np.cumsum(keep, dtype="i4") - 1, keep[self.owner]
+            self.first = np.concatenate(([0], np.cumsum(listed)))[self.first]
+            self.owner, self.gain = place[self.owner[listed]], self.gain[listed]
+            self.matrix, self.docs, self.scored = self.matrix[:, keep], self.docs[keep], {}
+
+    def terms_of(self, doc: int) -> np.ndarray:
+        return self.terms[self.begin[doc]:self.begin[doc + 1]]
+
+    def frequent_scores(self, seed: int) -> np.ndarray:
+        """What frequent terms add to each document; computed for the next seeds, too."""
+        if seed not in self.scored:
+            later = seed + 1 + np.flatnonzero(self.free[seed + 1:])[:min(63, SCORE_CELLS // len(self.docs))]
+            seeds = [seed, *later.tolist()]
+            asked = np.zeros((len(seeds), len(self.matrix)), dtype="f4")
+            for i, doc in enumerate(seeds):
+                rows = self.row[self.terms_of(doc)]
+                asked[i, rows[rows >= 0]] = 1
+            self.scored = dict(zip(seeds, asked @ self.matrix, strict=True))
+        return self.scored[seed]
+
+    def neighbours(self, seed: int) -> Iterator[int]:
         """Unused documents that share a term with the seed, best first."""
         self.forget_used()
-        terms = self.keys[seed]
-        terms = terms[self.df[terms] > 1]
-        if not len(terms):
-            return terms
+        if not len(self.docs):
+            return
+        terms = self.terms_of(seed)
+        terms = terms[self.first[terms] < self.first[terms + 1]]
         spans = [slice(a, b) for a, b in zip(self.first[terms].tolist(), self.first[terms + 1].tolist(), strict=True)]
-        docs = np.concatenate([self.owner[s] for s in spans])
-        gains = np.concatenate([self.gain[s] for s in spans])
-        scores = np.bincount(docs, gains, minlength=len(self.free)) * self.free
-        found = np.flatnonzero(scores)
-        return found[np.argsort(-scores[found], kind="stable")]
+        scores = self.frequent_scores(seed).copy()
+        if spans:
+            owners, gains = np.concatenate([self.owner[s] for s in spans]), np.concatenate([self.gain[s] for s in spans])
+            scores += np.bincount(owners, gains, minlength=len(scores)).astype("f4")
+        scores[~self.free[self.docs]] = 0
+        yield from self.docs[best_first(scores)].tolist() if len(scores) <= 4 * ENOUGH else self.in_turn(scores)
+
+    def in_turn(self, scores: np.ndarray) -> Iterator[int]:
+        """The same order, with the best documents sorted first: they mostly fill the sequence."""
+        least = np.partition(scores, -ENOUGH)[-ENOUGH]
+        yield from self.docs[best_first(np.where(scores > least, scores, 0))].tolist()
+        yield from self.docs[best_first(np.where(scores <= least, scores, 0))].tolist()
+
+
+def best_first(scores: np.ndarray) -> np.ndarray:
+    """Places of positive scores, the highest first."""
+    found = np.flatnonzero(scores > 0)
+    return found[np.argsort(-scores[found], kind="stable")]
 
 
 class Packer:

@@ -35,6 +35,10 @@ def map_texts(docs: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame],
 class WordCache(dict):
     """What was computed for a word; forgets everything when it is full."""
 
+    def __init__(self, most: int = CACHE_WORDS):
+        super().__init__()
+        self.most = most
+
     def make_room(self, more: int) -> None:
-        if len(self) + more > CACHE_WORDS:
+        if len(self) + more > self.most:
             self.clear()

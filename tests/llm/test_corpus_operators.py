@@ -280,9 +280,9 @@ def test_neighbours_share_any_term():
     others = [np.array([*range(30), 60], dtype="<u4"), np.array([50, 61], dtype="<u4"), np.array([62, 63], dtype="<u4")]
     index = packing.Bm25Shard([seed, *others, *others[:1]])
     index.free[0] = False
-    assert index.neighbours(0).tolist() == [1, 4, 2]
+    assert list(index.neighbours(0)) == [1, 4, 2]
     index.free[[1, 4]] = False
-    assert index.neighbours(0).tolist() == [2]
+    assert list(index.neighbours(0)) == [2]
 
 
 def test_pipeline_keeps_one_row_of_each_text(spark):
