@@ -24,7 +24,8 @@ def code_registry(spark: SparkSession, root: str) -> DataFrame:
 
 def approval_states(spark: SparkSession, root: str) -> DataFrame:
     """The approval status control table, written and read back."""
-    return write_table(replay(spark, root, APPROVALS).approval_states(), output_folder(spark, "control-approval-status"))
+    states = replay(spark, root, APPROVALS, log="linked_log").approval_states()
+    return write_table(states, output_folder(spark, "control-approval-status"))
 
 
 def admit_jobs(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +67,8 @@ def code_registry_by_name_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_turnaround(spark: SparkSession, root: str) -> DataFrame:
-    return replay(spark, root, APPROVALS).review_turnaround()
+    """The keeper's decision on each version of the collaborators' code, and how long it took."""
+    return replay(spark, root, APPROVALS, log="linked_log").review_turnaround()
 
 
 def review_turnaround_quantiles(spark: SparkSession, root: str, accuracy: int = 100_000) -> DataFrame:
@@ -82,7 +84,8 @@ def approval_rate_by_participant(spark: SparkSession, root: str) -> DataFrame:
 
 
 def control_table_drift(spark: SparkSession, root: str) -> DataFrame:
-    r = replay(spark, root, APPROVALS)
+    """Where the service's tables disagree with the log that names their ids."""
+    r = replay(spark, root, APPROVALS, log="linked_log")
     return reviews.control_table_drift(
         table(spark, root, "code_items"), table(spark, root, "approval_status"),
         r.code_registry(), r.approval_states(),

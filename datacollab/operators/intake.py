@@ -5,13 +5,12 @@ Participants fill in forms to register datasets and code, submit jobs and
 every request keeps its row, with ``error`` naming the first failed check,
 and valid rows carry the event that will be appended to the request log.
 Lookups (tables in the catalog, notebooks in the workspace, code ids by
-name) are joins, not one query per request.
+name) are joins, not one query per request.  Events get random ids, so write
+checked requests once and read them back before using them twice.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,24 +21,14 @@ from datacollab.functions import json as J
 FORBIDDEN_JOB_NAME_CHARACTERS = "\"'!@#$%^&*()+?=,<>/"
 SCHEDULE_AD_HOC = "ad-hoc"
 
-EVENT_COLUMNS = ("event_type", "uuid", "payload", "timestamp", "user", "participant_name", "api_version")
+SENDER_COLUMNS = ("user", "participant_name", "api_version")
+EVENT_COLUMNS = ("event_type", "uuid", "payload", "timestamp", *SENDER_COLUMNS)
 
 
 def _forbidden_class() -> str:
     return "[" + "".join("\\" + ch for ch in FORBIDDEN_JOB_NAME_CHARACTERS) + "]"
 
 
-def request_uuid(*cols: str) -> Column:
-    """A UUID-formatted id derived from the request's identity and a value made
-    once per call: new for every run, and the same when a failed task is
-    recomputed."""
-    h = F.sha2(F.concat_ws("|", F.lit(uuid.uuid4().hex), *[F.col(c).cast("string") for c in cols]), 256)
-    return F.concat_ws(
-        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
-        F.substring(h, 17, 4), F.substring(h, 21, 12),
-    )
-
-
 def payload_json(*fields: tuple[str, Column]) -> Column:
     """A JSON object of the given fields in order; NULL fields become JSON null."""
     return F.to_json(F.struct(*[c.alias(n) for n, c in fields]), {"ignoreNullFields": "false"})
@@ -86,7 +75,7 @@ def check_data_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     return j.select(
         "request_id", error.alias("error"),
-        *_event(valid, F.lit("DATA"), request_uuid("kind", "request_id", "submitted_at"), payload),
+        *_event(valid, F.lit("DATA"), F.expr("uuid()"), payload),
     )
 
 
@@ -115,7 +104,7 @@ def check_code_requests(requests: DataFrame, sources: DataFrame) -> DataFrame:
     )
     return j.select(
         "request_id", error.alias("error"),
-        *_event(valid, F.lit("CODE"), request_uuid("kind", "request_id", "submitted_at"), payload),
+        *_event(valid, F.lit("CODE"), F.expr("uuid()"), payload),
     )
 
 
@@ -140,7 +129,7 @@ def check_job_requests(requests: DataFrame) -> DataFrame:
     )
     return r.select(
         "request_id", error.alias("error"),
-        *_event(valid, F.lit("JOB"), request_uuid("kind", "request_id", "submitted_at"), payload),
+        *_event(valid, F.lit("JOB"), F.expr("uuid()"), payload),
     )
 
 
@@ -148,24 +137,24 @@ def check_decisions(requests: DataFrame, code: DataFrame) -> DataFrame:
     """The keeper's decisions, one row per named code item.
 
     REVIEWING gives nothing.  A REJECT without a reason gives one row
-    (position 0) with REASON_REQUIRED.  Otherwise the comma-separated list is
-    split without trimming; each non-empty piece gives a row with its 1-based
-    position, looked up by exact name (the smallest id when a name repeats);
-    unknown names give NOT_FOUND and no event.
+    (position 0) with REASON_REQUIRED, whatever it names.  Otherwise the
+    comma-separated list is split without trimming; each non-empty piece gives
+    a row with its 1-based position, looked up by exact name (the smallest id
+    when a name repeats); unknown names give NOT_FOUND and no event.
+    The sender's columns are NULL without an event, too.
     """
     r = requests.where(
-        (F.col("kind") == "DECISION") & F.col("code_name").isNotNull()
-        & ~F.coalesce(F.col("action") == "REVIEWING", F.lit(False))
+        (F.col("kind") == "DECISION") & ~F.coalesce(F.col("action") == "REVIEWING", F.lit(False))
     ).withColumn("_reason", F.coalesce(F.col("reason"), F.lit("")))
     missing_reason = (F.col("action") == "REJECT") & (F.col("_reason") == "")
     refused = r.where(missing_reason).select(
         "request_id", F.lit(0).alias("position"), F.lit(None).cast("string").alias("code_name"),
         F.lit(None).cast("string").alias("code_id"), F.lit("REASON_REQUIRED").alias("error"),
         *[F.lit(None).cast("string").alias(c) for c in ("event_type", "uuid", "payload")],
-        F.lit(None).cast("timestamp").alias("timestamp"),
+        F.lit(None).cast("timestamp").alias("timestamp"), *[F.lit(None).cast("string").alias(c) for c in SENDER_COLUMNS],
     )
     pieces = r.where(~F.coalesce(missing_reason, F.lit(False))).select(
-        "request_id", "action", "_reason", "submitted_at",
+        "request_id", "action", "_reason", "submitted_at", "user", "participant_name",
         F.posexplode(F.split(F.col("code_name"), ",", -1)).alias("_pos", "_piece"),
     ).where(F.col("_piece") != "")
     ids = code.groupBy(F.col("name").alias("_n")).agg(F.min("id").alias("code_id"))
@@ -177,20 +166,13 @@ def check_decisions(requests: DataFrame, code: DataFrame) -> DataFrame:
         "code_id", F.when(~found, "NOT_FOUND").alias("error"),
         F.when(found, event_type).alias("event_type"), F.when(found, F.col("code_id")).alias("uuid"),
         F.when(found, J.encode_json_string(F.col("_reason"))).alias("payload"),
-        F.when(found, F.col("submitted_at")).alias("timestamp"),
+        F.when(found, F.col("submitted_at")).alias("timestamp"), F.when(found, F.col("user")).alias("user"),
+        F.when(found, F.col("participant_name")).alias("participant_name"),
+        F.when(found, F.lit(schemas.API_VERSION)).alias("api_version"),
     )
     return named.unionByName(refused)
 
 
-def decision_events(decisions: DataFrame, requests: DataFrame) -> DataFrame:
-    """Log rows for the decisions that found their code item."""
-    who = requests.select("request_id", "user", "participant_name")
-    return decisions.where(F.col("error").isNull()).join(who, "request_id").select(
-        "event_type", "uuid", "payload", "timestamp", "user", "participant_name",
-        F.lit(schemas.API_VERSION).alias("api_version"),
-    )
-
-
 def request_error_summary(requests: DataFrame, catalog: DataFrame, sources: DataFrame, code: DataFrame) -> DataFrame:
     """Rows the intake checks give, by kind and error (NULL for passing)."""
     parts = [

@@ -162,6 +162,24 @@ def match_result_changes(kept: DataFrame) -> DataFrame:
                         F.abs("change").alias("copies"))
 
 
+def rows_of_present_users(results: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows of ``results`` whose user is in both parties' tables; NULL users are in neither."""
+    present = a.select("user").distinct().join(b.select("user").distinct(), "user", "left_semi")
+    return results.join(present, "user", "left_semi").select(*results.columns)
+
+
+# Rows of kept results whose users are still in both parties' tables, as SQL.
+PRESENT_ROWS_SQL = """
+SELECT * FROM kept_results
+ WHERE "user" IN (SELECT "user" FROM party_a) AND "user" IN (SELECT "user" FROM party_b)
+"""
+
+# What readers of each output find after its last run, as SQL.
+CURRENT_RESULTS_SQL = """
+SELECT * FROM kept_results k
+ WHERE run_id = (SELECT max(run_id) FROM kept_results o WHERE o.output = k.output)
+"""
+
 # Overlap of the two parties' audiences and the size of their match, as SQL.
 MATCH_OVERLAP_COUNTS_SQL = """
 WITH a AS (SELECT user, count(*) AS n FROM party_a WHERE user IS NOT NULL GROUP BY user),

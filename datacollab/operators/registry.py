@@ -31,7 +31,7 @@ at the time it claims.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,13 +61,6 @@ def _pos() -> Column:
     return ordered.order_struct()
 
 
-def _join_on_id(left: DataFrame, right: DataFrame, key: str = "code_id") -> DataFrame:
-    """Join on a code id, NULL-safe: an item accepted from a request without
-    a uuid keeps its (NULL) id."""
-    r = right.withColumnRenamed(key, "_rk")
-    return left.join(r, left[key].eqNullSafe(r["_rk"])).drop("_rk")
-
-
 def _status_for_owner(owner: Column, keeper: str) -> Column:
     return F.when(owner == F.lit(keeper), schemas.APPROVED).otherwise(schemas.PENDING)
 
@@ -304,10 +297,12 @@ class Replay:
 
     @cached_property
     def segments(self) -> DataFrame:
-        """One row per code id ever accepted: ``code_id, name, owner,
-        start_pos, end_pos`` (end NULL while live) and the start's timestamp."""
+        """One row per life of a code item: ``started_by`` (the INSERT that
+        began it), ``code_id, name, owner, start_pos, end_pos`` (end NULL while
+        live) and the start's timestamp.  An item that is deleted and inserted
+        again may get its old id back, so lives are told apart by their start."""
         return self.code_outcomes.where(F.col("is_start")).select(
-            "code_id", "name", "owner", F.col(POS).alias("start_pos"), "end_pos",
+            "started_by", "code_id", "name", "owner", F.col(POS).alias("start_pos"), "end_pos",
             F.col("timestamp").alias("started_at"),
         )
 
@@ -328,9 +323,9 @@ class Replay:
         """The current code table: one row per live item."""
         ok = self.code_outcomes.where(F.col("error").isNull() & F.col("action").isin("INSERT", "UPDATE"))
         fields = F.struct("notebook_hash", "description", "notebook_language", "default_parameters", "timestamp")
-        latest = ok.groupBy("code_id").agg(F.max_by(fields, F.col(POS)).alias("_f"))
+        latest = ok.groupBy("started_by").agg(F.max_by(fields, F.col(POS)).alias("_f"))
         live = self.segments.where(F.col("end_pos").isNull())
-        return _join_on_id(live, latest).select(
+        return live.join(latest, "started_by").select(
             F.col("code_id").alias("id"), "name", F.col("_f.notebook_hash").alias("notebook_hash"),
             F.col("owner").alias("participant_name"), F.col("_f.description").alias("description"),
             F.lit(schemas.DEFAULT_COMPUTE).alias("default_compute"),
@@ -344,35 +339,34 @@ class Replay:
     @cached_property
     def decision_outcomes(self) -> DataFrame:
         """Well-formed decisions: IGNORED for non-keepers, else OK while the
-        named id is live and NOT_FOUND otherwise."""
+        named id is live and NOT_FOUND otherwise.  ``started_by`` and ``name``
+        are those of the item that has the id at that point in the log."""
         d = self.well_formed.where(F.col("event_type").isin(*schemas.DECISION_TYPES)).select(
             "event_id", "event_type", "uuid", "timestamp", "participant_name", "reason",
         ).withColumn(POS, _pos())
-        seg = self.segments.select(
-            F.col("code_id").alias("_sid"), F.col("name").alias("_name"), "start_pos", "end_pos"
-        )
-        d = d.join(seg, d["uuid"] == seg["_sid"], "left")
-        live = F.col("_sid").isNotNull() & (F.col(POS) > F.col("start_pos")) & (
+        seg = self.segments.select("started_by", F.col("code_id").alias("_sid"), "name", "start_pos", "end_pos")
+        live = (d["uuid"] == seg["_sid"]) & (F.col(POS) > F.col("start_pos")) & (
             F.col("end_pos").isNull() | (F.col(POS) < F.col("end_pos"))
         )
+        d = d.join(seg, live, "left")
         by_keeper = F.col("participant_name") == F.lit(self.keeper)
-        status = F.when(~by_keeper, "IGNORED").when(live, "OK").otherwise("ERROR")
-        error = F.when(by_keeper & ~live, "NOT_FOUND")
+        found = F.col("started_by").isNotNull()
         return d.select(
-            "event_id", "event_type", "uuid", "timestamp", "participant_name", "reason", POS,
-            F.col("_name").alias("name"), status.alias("status"), error.alias("error"),
+            "event_id", "event_type", "uuid", "timestamp", "participant_name", "reason", POS, "started_by", "name",
+            F.when(~by_keeper, "IGNORED").when(found, "OK").otherwise("ERROR").alias("status"),
+            F.when(by_keeper & ~found, "NOT_FOUND").alias("error"),
         )
 
     @cached_property
     def status_events(self) -> DataFrame:
         """Every event that sets an item's approval status:
-        ``code_id, name, status, timestamp, reason, _pos``."""
+        ``started_by, name, status, timestamp, reason, _pos``."""
         code = self.code_outcomes.where(F.col("error").isNull() & F.col("action").isin("INSERT", "UPDATE")).select(
-            "code_id", "name", _status_for_owner(F.col("owner"), self.keeper).alias("status"),
+            "started_by", "name", _status_for_owner(F.col("owner"), self.keeper).alias("status"),
             "timestamp", F.lit(None).cast("string").alias("reason"), POS,
         )
         dec = self.decision_outcomes.where(F.col("status") == "OK").select(
-            F.col("uuid").alias("code_id"), "name",
+            "started_by", "name",
             F.when(F.col("event_type") == schemas.APPROVED, schemas.APPROVED).otherwise(schemas.REJECTED).alias("status"),
             "timestamp", "reason", POS,
         )
@@ -391,10 +385,10 @@ class Replay:
             events = events.where(F.col("timestamp") <= cut)
         else:
             seg = seg.where(F.col("end_pos").isNull())
-        latest = events.groupBy("code_id").agg(
+        latest = events.groupBy("started_by").agg(
             F.max_by(F.struct("status", "timestamp", "reason"), F.col(POS)).alias("_s")
         )
-        return _join_on_id(seg, latest).select(
+        return seg.join(latest, "started_by").select(
             "code_id", F.col("_s.status").alias("approval_status"),
             F.col("_s.timestamp").alias("approval_timestamp"),
             F.col("owner").alias("participant_name"), F.col("_s.reason").alias("reason"),
@@ -409,10 +403,10 @@ class Replay:
         day and status are summed and accumulated over the days, so the work
         grows with the events, not with items times days.
         """
-        ev = self.status_events.select("code_id", "status", "timestamp", F.col(POS + ".id").alias("event_id"))
-        ev = self._scan(ev, ["code_id"], ORDER, [Scan("_next", "prev", "timestamp")], reverse=True)
-        seg = self.segments.select("code_id", F.col("end_pos.ts").alias("_deleted_at"))
-        spans = _join_on_id(ev, seg).select(
+        ev = self.status_events.select("started_by", "status", "timestamp", F.col(POS + ".id").alias("event_id"))
+        ev = self._scan(ev, ["started_by"], ORDER, [Scan("_next", "prev", "timestamp")], reverse=True)
+        seg = self.segments.select("started_by", F.col("end_pos.ts").alias("_deleted_at"))
+        spans = ev.join(seg, "started_by").select(
             "status", F.col("timestamp").alias("_from"),
             F.least(F.col("_next"), F.col("_deleted_at")).alias("_to"),
         )
@@ -514,27 +508,18 @@ class Replay:
         """One outcome per distinct event: OK, IGNORED or ERROR with the error."""
         if self.event_types is not None:
             raise ValueError("event outcomes need a replay of every event type")
-        def shape(df: DataFrame, status: Column | None = None) -> DataFrame:
-            st = status if status is not None else F.when(F.col("error").isNull(), "OK").otherwise("ERROR")
-            return df.select("event_id", F.col("error"), st.alias("status"))
+        def shape(df: DataFrame, event_type, status=None) -> DataFrame:
+            st = F.when(F.col("error").isNull(), "OK").otherwise("ERROR") if status is None else status
+            return df.select("event_id", event_type.alias("event_type"), "participant_name", st.alias("status"), "error")
 
-        bad = self.checked.where(F.col("defect").isNotNull()).select(
-            "event_id", F.lit("BAD_EVENT").alias("error"), F.lit("ERROR").alias("status")
-        )
+        bad = self.checked.where(F.col("defect").isNotNull()).withColumn("error", F.lit("BAD_EVENT"))
+        # Two live items may claim one id; a decision on it is still one event.
+        decisions = self.decision_outcomes.dropDuplicates(["event_id"])
         parts = [
-            bad,
-            shape(self.data_events),
-            shape(self.code_outcomes),
-            self.decision_outcomes.select("event_id", "error", "status"),
-            shape(self.job_outcomes),
+            shape(bad, F.col("event_type")), shape(self.data_events, F.lit("DATA")), shape(self.code_outcomes, F.lit("CODE")),
+            shape(decisions, F.col("event_type"), F.col("status")), shape(self.job_outcomes, F.lit("JOB")),
         ]
-        outcome = parts[0]
-        for p in parts[1:]:
-            outcome = outcome.unionByName(p)
-        events = self.checked.select("event_id", "event_type", "participant_name")
-        return events.join(outcome, "event_id").select(
-            "event_id", "event_type", "participant_name", "status", "error"
-        )
+        return reduce(DataFrame.unionByName, parts)
 
     # ----------------------------------------------------------- review times
 

@@ -68,11 +68,10 @@ JOB_PAYLOAD = StructType(_strings(*JOB_FIELDS))
 TERMINAL_STATES = ("SUCCESS", "FAILED", "CANCELED", "TIMEDOUT", "INTERNAL_ERROR")
 FAILED_STATES = ("FAILED", "TIMEDOUT", "INTERNAL_ERROR")
 
+# Formats that datasets may be stored in.
+DATASET_FORMATS = ("delta", "parquet", "json", "avro")
+
 # Control tables.
-CODE_COLUMNS = (
-    "id", "name", "notebook_hash", "participant_name", "description",
-    "default_compute", "submitted_timestamp", "notebook_language", "default_parameters",
-)
 CODE_SCHEMA = StructType(
     [
         *_strings("id", "name", "notebook_hash", "participant_name", "description", "default_compute"),

@@ -93,37 +93,10 @@ def evolve_schema(spark: SparkSession, table: str, columns: dict[str, str]) -> D
     return spark.table(table)
 
 
-def add_missing_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """The same upgrade on a DataFrame: missing columns appended as NULL."""
-    for name, type_ in columns.items():
-        if name not in df.columns:
-            df = df.withColumn(name, F.lit(None).cast(type_))
-    return df
-
-
 RUNS_UPGRADE = {"error": "string", "error_trace": "string"}
 CODE_UPGRADE = {"default_parameters": "string"}
 
 
-def scan_code_sources(spark: SparkSession, path: str) -> DataFrame:
-    """Notebook files under ``path`` as ``(path, object_type, language, content)``.
-
-    The language comes from the extension (``.py`` Python, ``.sql`` SQL,
-    ``.scala`` Scala, ``.r`` R).  Spark's text source skips empty files and
-    names starting with ``_`` or ``.``, so those read as missing.
-    """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")
-    )
-    ext = F.lower(F.regexp_extract("path", r"\.([A-Za-z]+)$", 1))
-    language = (
-        F.when(ext == "py", "PYTHON").when(ext == "sql", "SQL").when(ext == "scala", "SCALA").when(ext == "r", "R")
-    )
-    return files.select("path", F.lit("NOTEBOOK").alias("object_type"), language.alias("language"), "content")
-
-
-
-
 def catalog_snapshot(spark: SparkSession, databases: list[str] | None = None) -> DataFrame:
     """The metastore's tables as ``(table_name, location, format, columns)``,
     the input dataset registration checks join against.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -10,10 +11,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 
 
+# Separators, characters that Spark's readers take for a part of a URL, and those that hide a file.
+_SPECIAL = re.compile(r"^[._]+|[%/:\\\x00-\x1f\x7f]")
+
+
 def file_name(name: str) -> str:
-    """``name`` as one part of a path: it can't leave its folder or open another."""
-    safe = name.replace("%", "%25").replace("/", "%2F")
-    return safe if safe.strip(".") else safe.replace(".", "%2E") or "%"
+    """``name`` as one part of a path: it can't leave its folder or open another, and readers see it."""
+    return _SPECIAL.sub(lambda m: "".join(f"%{ord(c):02X}" for c in m[0]), name) or "%"
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:

@@ -24,6 +24,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as Spark's readers report it."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
@@ -142,12 +148,13 @@ def insert_result(spark: SparkSession, view: str, table: str, output: str, forma
 
 def conform_events(events: DataFrame) -> DataFrame:
     """Events in the log's fixed column order and types; missing context
-    columns are filled (no notebook, an empty host name), unknown ones refused."""
-    allowed = set(schemas.CLIENT_LOG_SCHEMA.fieldNames()) | {"participant_name"}
+    columns are filled (no notebook, an empty host name), unknown ones refused.
+    Events that have their id already keep it."""
+    allowed = set(schemas.CLIENT_LOG_SCHEMA.fieldNames()) | {"participant_name", "event_id"}
     extra = set(events.columns) - allowed
     if extra:
         raise ValueError(f"columns not in the log schema: {sorted(extra)}")
-    cols = []
+    cols = [F.col("event_id").cast("long")] if "event_id" in events.columns else []
     for f in [*schemas.CLIENT_LOG_SCHEMA.fields, schemas.LOG_SCHEMA["participant_name"]]:
         if f.name in events.columns:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))

@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from datacollab.operators import matching, reviews
-from datacollab.sources import catalog
+from datacollab.sources import catalog, notebooks
 from helpers import rows
 
 
@@ -15,7 +15,7 @@ def test_scan_code_sources(spark, tmp_folder):
     with open(f"{tmp_folder}/nb/sub/q.sql", "w") as f:
         f.write("SELECT 1")
     got = {os.path.basename(r["path"]): (r["object_type"], r["language"], r["content"])
-           for r in catalog.scan_code_sources(spark, f"{tmp_folder}/nb").collect()}
+           for r in notebooks.scan_code_sources(spark, f"{tmp_folder}/nb").collect()}
     assert got == {"a.py": ("NOTEBOOK", "PYTHON", "print('x')\n# second line\n"),
                    "q.sql": ("NOTEBOOK", "SQL", "SELECT 1")}
 

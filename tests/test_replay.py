@@ -151,14 +151,16 @@ def random_logs(draw):
         hour = rnd.randint(0, 12)       # ties in time are common on purpose
         name = rnd.choice(["c1", "c2", "c3"])
         if kind == "CODE":
-            events.append(_event(i, who, "CODE", _code(name, rnd.choice(ACTIONS), f"h{i}"), hour))
+            # An item may be inserted again under its old id.
+            events.append(_event(i, who, "CODE", _code(name, rnd.choice(ACTIONS), f"h{i}"), hour,
+                                 uuid=rnd.choice([None, f"id-{name}", f"id-{name}"])))
         elif kind == "DATA":
             ds = rnd.choice([f"{p}.t" for p, _ in PEOPLE])
             payload = json.dumps({"data_metastore_name": ds, "description": "d", "action": rnd.choice(ACTIONS),
                                   "location": "/l", "format": "parquet", "schema": f"s{i}"})
             events.append(_event(i, who, "DATA", payload, hour))
         elif kind == "DEC":
-            target = f"u{rnd.randrange(max(i, 1))}"
+            target = rnd.choice([f"u{rnd.randrange(max(i, 1))}", f"id-{name}"])
             etype = rnd.choice(["CODE_REQUEST_APPROVED", "CODE_REQUEST_REJECTED"])
             events.append(_event(i, rnd.choice(["keeper", "keeper", "partner_a"]), etype, '"r"', hour, uuid=target))
         elif kind == "JOB":
