@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
 from math import erfc, log10, sqrt
 
 import numpy as np

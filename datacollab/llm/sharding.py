@@ -144,12 +144,13 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     Documents with equal texts are linked and share a shard where the quota
     allows; NULL counts as the empty text.  Returns ``doc_id, size`` (bytes of
     the text plus one), ``text_crc32, shard, slot`` (the row's place in its
-    shard, from 0 without gaps), one row per input row.  Ids must be unique.
-    An empty table gives no rows; other columns are ignored.
+    shard, from 0 without gaps), one row per input row, also where ids repeat or
+    are NULL.  An empty table gives no rows; other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
+    # Rows are told apart by a number of their own; written, so that it stays the same.
     nodes = materialize(docs.select(
-        "doc_id", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32"),
+        F.col("doc_id").alias("given_id"), F.monotonically_increasing_id().alias("doc_id"), (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32"),
         F.unhex(F.sha2(text, 256)).alias("link")), "nodes")
     total = nodes.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
@@ -171,7 +172,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         start += free
     both = placed.select("doc_id", "shard", "slot").unionByName(
         rest.select("doc_id", shard.cast("int").alias("shard"), slot.cast("long").alias("slot")))
-    return nodes.select("doc_id", "size", "text_crc32").join(both, "doc_id")
+    return nodes.join(both, "doc_id").select(F.col("given_id").alias("doc_id"), "size", "text_crc32", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

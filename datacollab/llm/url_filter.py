@@ -75,7 +75,11 @@ def gram_ratios(examples: DataFrame, wanted: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("next", F.struct("allowed", "blocked")))).alias("counts"),
         F.sum("allowed").alias("all_allowed"), F.sum("blocked").alias("all_blocked"),
         F.count_if(F.col("allowed") > 0).alias("kinds_allowed"), F.count_if(F.col("blocked") > 0).alias("kinds_blocked"))
-    steps = _levels(wanted).join(contexts, "context", "left").select(
+    # Every gram asks for the empty context, so its one row goes to all tasks.
+    levels, shortest = _levels(wanted), F.col("context") == ""
+    found = levels.where(~shortest).join(contexts.where(~shortest), "context", "left").unionByName(
+        levels.where(shortest).join(F.broadcast(contexts.where(shortest)), "context", "left"))
+    steps = found.select(
         "gram", F.struct("level", F.try_element_at("counts", "next").alias("n"), "all_allowed", "all_blocked",
                          "kinds_allowed", "kinds_blocked").alias("step"))
 
@@ -91,14 +95,21 @@ def gram_ratios(examples: DataFrame, wanted: DataFrame) -> DataFrame:
     return steps.select("gram", (F.log(probability("allowed")) - F.log(probability("blocked"))).alias("ratio"))
 
 
-def _threshold(scored: DataFrame) -> float:
-    """Where held-out allowed and blocked examples are equally many deviations away."""
+def _threshold(scored: DataFrame, examples: DataFrame) -> float:
+    """Where held-out allowed and blocked examples are equally many deviations away.
+
+    Without held-out examples of one side it is zero, where both models find a URL
+    equally likely; without any example of a side, all URLs get the other verdict.
+    """
     got = {r.verdict: (r.mean, r.deviation or 0.0) for r in scored.groupBy("verdict").agg(
         F.avg("score").alias("mean"), F.stddev_pop("score").alias("deviation")).collect()}
-    if "block" not in got:
+    learnt = examples.agg(F.max(F.col("allowed") > 0).alias("allow"), F.max(F.col("blocked") > 0).alias("block")).first()
+    if "block" not in got and not learnt.block:
         return float("-inf")
-    if "allow" not in got:
+    if "allow" not in got and not learnt.allow:
         return float("inf")
+    if len(got) < 2:
+        return 0.0
     (up, wide), (down, narrow) = got["allow"], got["block"]
     return (up + down) / 2 if wide + narrow == 0 else (up * narrow + down * wide) / (wide + narrow)
 
@@ -110,15 +121,17 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     row.  ``rule`` and ``score`` are NULL where they did not decide.  NULL
     URLs and URLs without ``://`` have an empty host and path and are scored
     as such.  If the rules only give examples of one verdict, the others get
-    that verdict; without any example all are allowed.  Page ids must be
-    unique; other columns are ignored.
+    that verdict; without any example all are allowed.  Repeated and NULL page
+    ids are judged row by row; other columns are ignored.
     """
     host, path = url_parts(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     verdict = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
     urls = urls.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)).withColumn(
         "verdict", F.try_element_at(verdict, "rule"))
-    held_out = F.pmod(F.crc32(F.col("page_id").cast("string")), F.lit(5)) == 0
+    # Rows are told apart by a number of their own; written, so that it stays the same.
+    urls = materialize(urls.withColumn("row", F.monotonically_increasing_id()), "urls")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("page_id").cast("string")), F.lit(5)) == 0, F.lit(False))
     grams = materialize(_grams(urls.withColumn("held_out", held_out & F.col("verdict").isNotNull())).groupBy("gram").agg(
         F.count_if((F.col("verdict") == "allow") & ~F.col("held_out")).alias("allowed"),
         F.count_if((F.col("verdict") == "block") & ~F.col("held_out")).alias("blocked"),
@@ -126,10 +139,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     ratios = materialize(gram_ratios(grams.where("allowed + blocked > 0"), grams.where("asked > 0").select("gram"))
                          .join(grams.select("gram", "asked"), "gram"), "gram-ratios")
     asked = urls.where(F.col("verdict").isNull() | held_out)
-    scores = materialize(lookup(_grams(asked).select("page_id", "verdict", "gram"), ratios, ["gram"], "asked")
-                         .groupBy("page_id", "verdict").agg(F.avg("ratio").alias("score")), "url-scores")
-    threshold = _threshold(scores.where("verdict IS NOT NULL"))
-    judged = urls.join(scores.where("verdict IS NULL").select("page_id", "score"), "page_id", "left")
+    scores = materialize(lookup(_grams(asked).select("row", "verdict", "gram"), ratios, ["gram"], "asked")
+                         .groupBy("row", "verdict").agg(F.avg("ratio").alias("score")), "url-scores")
+    threshold = _threshold(scores.where("verdict IS NOT NULL"), grams)
+    judged = urls.join(scores.where("verdict IS NULL").select("row", "score"), "row", "left")
     by_score = F.when(F.col("score") >= threshold, "allow").otherwise("block")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("verdict", by_score).alias("verdict"), "score")
 

@@ -191,19 +191,28 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE, trees: int = T
 
     Returns ``vec_id, n_links`` (other vectors linked directly), ``component_id``
     (the smallest ``vec_id`` reachable) and ``kept`` (whether that is the
-    vector itself), one row per input row; ids must be unique.  NULL and zero vectors, vectors with NULL or non-finite components and
-    those of another length than most link with nothing.  Other columns are
+    vector itself), one row per input row; ids must be unique.  NULL and zero
+    vectors and vectors with NULL or non-finite components link with nothing,
+    and vectors of different lengths not with each other.  Other columns are
     ignored; an empty table gives no rows.  Links are never wrong, but a few
     may be missed.
     """
     rows = vectors.select("vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("v"))
     sums = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)  # NULL, NaN or infinite if a component is
     sound = rows.where((sums > 0) & (sums < float("inf")))
-    most = sound.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = most["size"] if most else 1
+    sizes = [r[0] for r in sound.select(F.size("v")).distinct().collect()]
+    named = [equal_length_links(sound.where(F.size("v") == size), size, least, trees) for size in sorted(sizes)]
+    if not named:
+        named = [rows.limit(0).select("v", F.col("vec_id").alias("component"), F.lit(0).alias("links"))]
+    result = rows.join(reduce(DataFrame.unionByName, named), "v", "left").select(
+        "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+    return result.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def equal_length_links(vectors: DataFrame, size: int, least: float, trees: int) -> DataFrame:
+    """Distinct vectors ``v`` of ``size`` components with their ``component`` and number of ``links``."""
     # Equal vectors go on as one.
-    one = materialize(sound.where(F.size("v") == size).groupBy("v").agg(
-        F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")), "vectors")
+    one = materialize(vectors.groupBy("v").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")), "vectors")
     total = one.count()
     spill = spill_width(least, size)
     depth = max(0, min(12, int(np.ceil(np.log2(max(1, total) / TASK_ROWS)))))
@@ -265,11 +274,8 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE, trees: int = T
     ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     single = ends.join(one.select(F.col("first").alias("b"), "copies"), "b").select(F.col("a").alias("first"), F.col("copies").alias("others"))
     counts = reduce(DataFrame.unionByName, counts, single).groupBy("first").agg(F.sum("others").alias("others"))
-    named = one.join(groups, "first", "left").join(counts, "first", "left").select(
+    return one.join(groups, "first", "left").join(counts, "first", "left").select(
         "v", F.coalesce("component", "first").alias("component"), (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("links"))
-    result = rows.join(named, "v", "left").select(
-        "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
-    return result.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
 def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:
