@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from datacollab.entrypoints.common import (
     APPROVALS, CODE, DATASETS, DEFAULT_AT, JOBS, output_folder, replay, table, write_table,
 )
-from datacollab.operators import data_access, reviews, runs, sharing
+from datacollab.operators import changes, data_access, reviews, runs, sharing
 
 
 def dataset_registry(spark: SparkSession, root: str) -> DataFrame:
@@ -99,6 +99,17 @@ def dangling_datasets(spark: SparkSession, root: str) -> DataFrame:
     return reg.join(cat, "name", "left_anti").select("name", "participant_name", "location", "format")
 
 
+def outdated_dataset_registrations(spark: SparkSession, root: str) -> DataFrame:
+    """Registered datasets that moved or changed in the catalog since, for their owners to update."""
+    return changes.outdated_registrations(replay(spark, root, DATASETS).dataset_registry(), table(spark, root, "catalog_tables"))
+
+
+def code_changes_for_review(spark: SparkSession, root: str) -> DataFrame:
+    """What each collaborator code version changes since the one the keeper last decided on."""
+    r = replay(spark, root, APPROVALS, log="linked_log")
+    return changes.notebook_changes(r.versions_to_review(), r.log)
+
+
 def cross_party_usage(spark: SparkSession, root: str) -> DataFrame:
     r = replay(spark, root, JOBS)
     owners = r.segments.select("code_id", "owner").distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datacollab import schemas
-from datacollab.entrypoints.common import output_folder, table
+from datacollab.entrypoints.common import output_folder, table, write_table
 from datacollab.operators import log as L
 from datacollab.operators import sharing
 from datacollab.plans import ordered
@@ -113,16 +113,10 @@ def compact_event_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
-    """Write rejected events to a quarantine table and well-formed ones to
-    the clean log; return the quarantine table."""
+    """Split the log into a folder of well-formed events and one of rejected
+    ones, in a single write; return the rejected ones with their reason."""
     log, participants = _log(spark, root), table(spark, root, "participants")
-    checked = L.first_defect(L.distinct_events(log), participants)
-    base = output_folder(spark, "quarantine")
-    done = overwrite_result(checked, f"{base}/checked")
-    bad = done.where(F.col("defect").isNotNull()).select(
-        "event_id", "event_type", "participant_name", F.col("defect").alias("reason"), "payload"
-    )
-    bad.write.mode("overwrite").parquet(f"{base}/quarantine")
-    done.where(F.col("defect").isNull()).drop("defect").write.mode("overwrite").parquet(f"{base}/clean")
-    return spark.read.parquet(f"{base}/quarantine")
-
+    checked = L.first_defect(L.distinct_events(log), participants).withColumn("well_formed", F.col("defect").isNull())
+    split = write_table(checked, output_folder(spark, "checked-log"), partition_by=("well_formed",))
+    return split.where(~F.col("well_formed")).select(
+        "event_id", "event_type", "participant_name", F.col("defect").alias("reason"), "payload")

@@ -6,8 +6,8 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from datacollab.entrypoints.common import output_folder, table
-from datacollab.operators import computations, matching
+from datacollab.entrypoints.common import output_folder, table, write_table
+from datacollab.operators import attribution, audience_sketches, computations, matching
 from datacollab.sources.results import overwrite_result
 
 
@@ -84,3 +84,17 @@ def party_key_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def match_ranking_summary(spark: SparkSession, root: str) -> DataFrame:
     return matching.match_ranking_summary(*_parties(spark, root))
+
+
+def overlap_by_ranking_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    """How the overlap grows with a ranking cut-off, from the summary that each party stores of its table."""
+    a, b = _parties(spark, root)
+    summaries = output_folder(spark, "audience-summaries")
+    return audience_sketches.overlap_by_cutoff(
+        write_table(audience_sketches.audience_by_ranking(a), f"{summaries}/party_a"),
+        write_table(audience_sketches.whole_audience(b), f"{summaries}/party_b"))
+
+
+def attribute_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Each purchase with the ad contact that came before it."""
+    return attribution.attribute_purchases(table(spark, root, "events"))

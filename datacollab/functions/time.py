@@ -25,11 +25,6 @@ def utc_hour_start(ts) -> Column:
     return F.timestamp_micros(F.floor(micros / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
 
 
-def date_start(d) -> Column:
-    """Midnight UTC at the start of a date."""
-    return F.timestamp_micros(F.unix_date(_col(d)).cast("long") * F.lit(MICROS_PER_DAY))
-
-
 def seconds_between(start, end) -> Column:
     """``end - start`` in seconds, as a double (negative if end is earlier)."""
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(float(MICROS_PER_SECOND))

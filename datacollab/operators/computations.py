@@ -40,34 +40,6 @@ def job_output(parameters: str) -> str:
     return output
 
 
-def _data_files(spark: SparkSession, path: str) -> set[str]:
-    if not results.path_exists(spark, path):
-        return set()
-    fs, p = results._fs(spark, path)
-    it = fs.listFiles(p, True)
-    found = set()
-    while it.hasNext():
-        f = it.next().getPath()
-        if not f.getName().startswith(("_", ".")):
-            found.add(f.toString())
-    return found
-
-
-def _appended(spark: SparkSession, path: str, before: set[str], schema, format: str) -> DataFrame:
-    new = sorted(_data_files(spark, path) - before)
-    if not new:
-        return spark.createDataFrame([], schema)
-    return spark.read.format(format).schema(schema).load(new)
-
-
-def append_and_return(df: DataFrame, output: str, format: str = "parquet") -> DataFrame:
-    """Append ``df`` at ``output`` and return exactly the rows this write added."""
-    spark = df.sparkSession
-    before = _data_files(spark, output)
-    results.append_result(df, output, format)
-    return _appended(spark, output, before, df.schema, format)
-
-
 def run_transform(fn: Callable[..., DataFrame], inputs: dict[str, DataFrame], parameters: str,
                   mode: str = "append", merge_key: str | None = None, format: str = "parquet") -> DataFrame:
     """Apply ``fn(**inputs)`` and write the result to the job's output.
@@ -78,7 +50,7 @@ def run_transform(fn: Callable[..., DataFrame], inputs: dict[str, DataFrame], pa
     output = job_output(parameters)
     result = fn(**inputs)
     if mode == "append":
-        return append_and_return(result, output, format)
+        return results.append_result(result, output, format)
     if mode == "overwrite":
         return results.overwrite_result(result, output, format)
     if mode == "merge":
@@ -107,7 +79,4 @@ def run_sql_steps(spark: SparkSession, steps: Sequence[tuple[str, str]], paramet
         last = view
     if last is None:
         raise ValueError("no steps")
-    before = _data_files(spark, output)
-    schema = spark.table(last).schema
-    results.insert_result(spark, last, table, output, format)
-    return _appended(spark, output, before, schema, format)
+    return results.insert_result(spark, last, table, output, format)

@@ -48,11 +48,12 @@ def _event(valid: Column, event_type: Column, uuid: Column, payload: Column) ->
 
 def schema_text(columns: Column) -> Column:
     """Catalog columns as ``name:type, name:type``; each comma inside a type
-    is followed by one space (``decimal(10, 2)``)."""
-    return F.array_join(
-        F.transform(columns, lambda c: F.concat(c["name"], F.lit(":"), F.regexp_replace(c["type"], ",\\s*", ", "))),
-        ", ",
-    )
+    is followed by one space (``decimal(10, 2)``).  A NULL name or type is empty."""
+    def column(c: Column) -> Column:
+        return F.concat(F.coalesce(c["name"], F.lit("")), F.lit(":"),
+                        F.coalesce(F.regexp_replace(c["type"], ",\\s*", ", "), F.lit("")))
+
+    return F.array_join(F.transform(columns, column), ", ")
 
 
 def check_data_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:

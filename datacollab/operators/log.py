@@ -90,11 +90,6 @@ def first_defect(log: DataFrame, participants: DataFrame, keep_json_columns: boo
     return out if keep_json_columns else out.drop("_json_valid", "_json_kind")
 
 
-def well_formed_events(log: DataFrame, participants: DataFrame) -> DataFrame:
-    """Distinct events that pass every check of :func:`first_defect`."""
-    return first_defect(distinct_events(log), participants).where(F.col("defect").isNull()).drop("defect")
-
-
 def quarantine_bad_events(log: DataFrame, participants: DataFrame) -> DataFrame:
     """Distinct events that cannot be processed, with the first reason."""
     return (
@@ -209,12 +204,13 @@ def request_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     more than ``gap_minutes`` after the login's previous one."""
     events = distinct_events(log.where(F.col("user").isNotNull())).select("user", "timestamp", "event_id")
     order = ["timestamp", "event_id"]
-    events = ordered.scan(events, ["user"], order, [Scan("_prev_ts", "prev", "timestamp")])
+    split = ordered.has_hot_key(events, ["user"], ordered.hot_key_rows(log.sparkSession))
+    events = ordered.scan(events, ["user"], order, [Scan("_prev_ts", "prev", "timestamp")], split=split)
     prev_ts = F.col("_prev_ts")
     gap = F.unix_micros("timestamp") - F.unix_micros(prev_ts)
     starts = F.when(prev_ts.isNull() | (gap > F.lit(gap_minutes * 60 * T.MICROS_PER_SECOND)), 1).otherwise(0)
     numbered = ordered.scan(events.withColumn("_start", starts), ["user"], order,
-                            [Scan("_session", "sum", "_start", True)])
+                            [Scan("_session", "sum", "_start", True)], split=split)
     return numbered.groupBy("user", "_session").agg(
         F.min("timestamp").alias("session_start"),
         F.max("timestamp").alias("session_end"),

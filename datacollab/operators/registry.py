@@ -38,7 +38,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from datacollab import schemas
-from datacollab.functions import json as J
 from datacollab.functions import time as T
 from datacollab.operators import log as L
 from datacollab.plans import ordered
@@ -372,9 +371,9 @@ class Replay:
         )
         return code.unionByName(dec)
 
-    def approval_states(self, at=None) -> DataFrame:
+    def approval_states(self, at=None, with_name: bool = False) -> DataFrame:
         """Approval status of every live item, optionally as of time ``at``
-        (only events with timestamp <= at count)."""
+        (only events with timestamp <= at count) and with its code name."""
         seg = self.segments
         events = self.status_events
         if at is not None:
@@ -391,7 +390,7 @@ class Replay:
         return seg.join(latest, "started_by").select(
             "code_id", F.col("_s.status").alias("approval_status"),
             F.col("_s.timestamp").alias("approval_timestamp"),
-            F.col("owner").alias("participant_name"), F.col("_s.reason").alias("reason"),
+            F.col("owner").alias("participant_name"), F.col("_s.reason").alias("reason"), *(["name"] if with_name else []),
         )
 
     def status_backlog(self) -> DataFrame:
@@ -561,3 +560,28 @@ class Replay:
         if with_owner:
             cols.append(F.col("owner").alias("participant_name"))
         return v.select(*cols)
+
+    def versions_to_review(self) -> DataFrame:
+        """Accepted versions of collaborators' code with the version that the
+        keeper last decided on: ``version_event_id, base_event_id, code_id, code_name``.
+
+        The base is what was in force under the code id at the keeper's latest
+        decision on it before the version; NULL without a decision or if the item
+        was deleted then.
+        """
+        changes = self.code_outcomes.where(F.col("error").isNull()).select(
+            "code_id", "timestamp", "event_id", "name", "owner", "action",
+            F.struct(F.when(F.col("action") != "DELETE", F.col("event_id")).alias("id")).alias("_version"),
+            F.lit(False).alias("_decides"),
+        )
+        decisions = self.well_formed.where(
+            F.col("event_type").isin(*schemas.DECISION_TYPES) & (F.col("participant_name") == self.keeper)
+            & F.col("uuid").isNotNull()
+        ).select(F.col("uuid").alias("code_id"), "timestamp", "event_id", F.lit(True).alias("_decides"))
+        stream = changes.unionByName(decisions, allowMissingColumns=True)
+        stream = self._scan(stream, ["code_id"], ORDER, [Scan("_in_force", "last", "_version")])
+        stream = stream.withColumn("_decided", F.when(F.col("_decides"), F.struct(F.col("_in_force.id").alias("id"))))
+        stream = self._scan(stream, ["code_id"], ORDER, [Scan("_base", "last", "_decided")])
+        return stream.where(F.col("action").isin("INSERT", "UPDATE") & (F.col("owner") != self.keeper)).select(
+            F.col("event_id").alias("version_event_id"), F.col("_base.id").alias("base_event_id"), "code_id",
+            F.col("name").alias("code_name"))

@@ -162,6 +162,15 @@ def job_outcomes(jobs: DataFrame, obs: DataFrame) -> DataFrame:
                     F.coalesce("runs", F.lit(0)).cast("long").alias("runs"), "last_state")
 
 
+def never_started(jobs: DataFrame, seen: DataFrame, wait_minutes: int = 60) -> DataFrame:
+    """Admitted jobs without a run, submitted ``wait_minutes`` or more before the
+    latest observation in ``seen`` (``job_id, observed_at``); none without observations."""
+    latest = seen.agg(F.max(F.unix_micros("observed_at"))).first()[0]
+    before = F.lit(None if latest is None else latest - wait_minutes * 60 * T.MICROS_PER_SECOND).cast("long")
+    return jobs.where(F.unix_micros("submitted_timestamp") <= before).join(seen.select("job_id"), "job_id", "left_anti").select(
+        "event_id", "job_id", "job_name", "participant_name", "code_id", "submitted_timestamp")
+
+
 # Per run: final state, start, end and duration, as SQL over the observations.
 JOB_RUN_DURATIONS_SQL = """
 WITH obs AS (SELECT DISTINCT * FROM run_observations),

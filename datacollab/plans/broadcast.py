@@ -18,11 +18,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def single_value(df: DataFrame, column: str, what: str):
-    """The one value of ``column`` in ``df``; raises unless there is exactly one row."""
-    rows = df.select(column).limit(2).collect()
-    if len(rows) != 1:
-        raise ValueError(f"expected exactly one {what}, found {len(rows)}")
-    return rows[0][0]

@@ -127,13 +127,3 @@ def split_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], scans:
     drop = [BLOCK, "_rn", "_cblk", *[f"_ck{i}" for i in range(len(keys))]]
     drop += [p + s.out for s in scans for p in ("_l_", "_c_")]
     return j.drop(*drop)
-
-
-def last_value(df: DataFrame, keys, order, value: str, out: str, inclusive: bool = False, **kw) -> DataFrame:
-    return split_scan(df, keys, order, [Scan(out, "last", value, inclusive)], **kw)
-
-
-def next_value(df: DataFrame, keys, order, value: str, out: str, inclusive: bool = False, **kw) -> DataFrame:
-    return split_scan(df, keys, order, [Scan(out, "last", value, inclusive)], reverse=True, **kw)
-
-

@@ -45,11 +45,6 @@ PENDING = "CODE_REQUEST_PENDING_APPROVAL"
 APPROVED = "CODE_REQUEST_APPROVED"
 REJECTED = "CODE_REQUEST_REJECTED"
 
-# Compute sizes a job may ask for; Small is the default.
-COMPUTE_SIZES = (
-    "2X-Small", "X-Small", "Small", "Medium", "Large",
-    "X-Large", "2X-Large", "3X-Large", "4X-Large",
-)
 DEFAULT_COMPUTE = "Small"
 
 # Payload fields of each request type, in the order the client writes them.

@@ -1,7 +1,9 @@
 """Writing job results and log events to storage.
 
 Results and events are Parquet folders.  Appends check the schema already
-there first, because Parquet itself would accept a conflicting one.
+there first, because Parquet itself would accept a conflicting one.  They are
+written to a hidden folder of their own, whose files then move to the others, so
+a run knows exactly its own rows whoever else writes to the same path.
 Replacing writes (overwrite, merge) write the new content completely beside
 the old one and then swap the folders.
 """
@@ -35,6 +37,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """Files directly in a folder, 0 if there is none."""
+    fs, p = _fs(spark, path)
+    return sum(1 for s in fs.listStatus(p) if s.isFile() and not s.getPath().getName().startswith((".", "_"))) if fs.exists(p) else 0
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """True when the folder exists and holds a written table."""
     if not path_exists(spark, path):
@@ -56,7 +64,7 @@ def _same_columns(a: StructType, b: StructType) -> bool:
 
 def append_result(df: DataFrame, output: str, format: str = "parquet") -> DataFrame:
     """Append ``df`` at ``output``, creating it on first use; refuse a schema
-    that differs from what is there.  Returns the rows written."""
+    that differs from what is there.  Returns exactly the rows this call added."""
     spark = df.sparkSession
     if has_data(spark, output):
         existing = spark.read.format(format).load(output).schema
@@ -64,8 +72,19 @@ def append_result(df: DataFrame, output: str, format: str = "parquet") -> DataFr
             raise ValueError(
                 f"schema {df.schema.simpleString()} differs from {existing.simpleString()} at {output}"
             )
-    df.write.format(format).mode("append").save(output)
-    return df
+    own = f"{output.rstrip('/')}/_adding-{uuid.uuid4().hex}"
+    df.write.format(format).save(own)
+    fs, folder = _fs(spark, own)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    added = []
+    for file in [s.getPath() for s in fs.listStatus(folder) if not s.getPath().getName().startswith(("_", "."))]:
+        # Spark names every file after its write, so names never meet.
+        target = path(folder.getParent(), file.getName())
+        if not fs.rename(file, target):
+            raise OSError(f"{file} can't be moved to {target}")
+        added.append(target.toString())
+    fs.delete(folder, True)
+    return spark.read.format(format).schema(df.schema).load(added) if added else spark.createDataFrame([], df.schema)
 
 
 def _swap_in(spark: SparkSession, new: str, output: str) -> None:
@@ -123,6 +142,7 @@ def merge_result(target: DataFrame, updates: DataFrame, key: str, output: str, f
     row, plus every update row.  A key's earlier rows are replaced as a
     group; NULL keys never match.  Written to ``output`` like
     :func:`overwrite_result`, so running it twice gives the same rows."""
+    updates = materialize(updates, "updates")  # used twice below
     keys = updates.where(F.col(key).isNotNull()).select(key).distinct()
     kept = target.join(keys, target[key].eqNullSafe(keys[key]) & keys[key].isNotNull(), "left_anti")
     merged = kept.unionByName(updates.select(*target.columns))
@@ -131,7 +151,7 @@ def merge_result(target: DataFrame, updates: DataFrame, key: str, output: str, f
 
 def insert_result(spark: SparkSession, view: str, table: str, output: str, format: str = "parquet") -> DataFrame:
     """Create ``table`` at ``output`` with the view's schema if absent (empty),
-    then insert the view's rows by column position."""
+    then insert the view's rows by column position.  Returns exactly these rows."""
     src = spark.table(view)
     if not has_data(spark, output):
         src.limit(0).write.format(format).mode("ignore").save(output)
@@ -139,11 +159,14 @@ def insert_result(spark: SparkSession, view: str, table: str, output: str, forma
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:t) USING {format} LOCATION :loc",
         args={"t": table, "loc": output},
     )
-    before = spark.table(table).schema
-    if len(before.fields) != len(src.schema.fields):
-        raise ValueError(f"{view} has {len(src.schema.fields)} columns, {table} has {len(before.fields)}")
-    src.write.insertInto(table)
-    return src
+    columns = spark.table(table).schema.fields
+    if len(columns) != len(src.columns):
+        raise ValueError(f"{view} has {len(src.columns)} columns, {table} has {len(columns)}")
+    # Renamed first: the view may have two columns of one name.
+    by_place = src.toDF(*[f"_{i}" for i in range(len(columns))])
+    added = append_result(by_place.select(*[F.col(f"_{i}").cast(c.dataType).alias(c.name) for i, c in enumerate(columns)]), output, format)
+    spark.catalog.refreshTable(table)
+    return added
 
 
 def conform_events(events: DataFrame) -> DataFrame:

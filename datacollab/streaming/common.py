@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from datacollab import session
+from datacollab.session import materialize
+from datacollab.sources.results import has_data
 
 
 def read_stream(spark: SparkSession, source: str, schema: StructType,
@@ -30,6 +33,25 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def replace_keys(fresh: DataFrame, output: str, keys: DataFrame, buckets: list[int]) -> None:
+    """Replace the rows of ``keys`` (one column ``_key``) in the table at ``output`` by ``fresh``.
+
+    The table is filed in folders by ``bucket``; ``buckets`` are those of the
+    keys, and only they are read and rewritten (dynamic partition overwrite
+    commits them together).  Each gets a row that isn't ``_present``, since a
+    folder without rows would keep its earlier ones.
+    """
+    spark = fresh.sparkSession
+    rows = fresh.withColumn("_present", F.lit(True))
+    if has_data(spark, output):
+        current = spark.read.schema(rows.schema).parquet(output).where(F.col("_present") & F.col("bucket").isin(buckets))
+        rows = current.join(keys, "_key", "left_anti").unionByName(rows)
+    marks = spark.createDataFrame([(b, False) for b in buckets], "bucket int, _present boolean")
+    staged = materialize(rows.unionByName(marks, allowMissingColumns=True), "replaced")
+    staged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "bucket").parquet(output)
+
+
 def latest_version(spark: SparkSession, output: str, prefix: str = "batch_id=") -> str | None:
     """The newest complete ``batch_id=<n>`` folder under ``output``."""
     from datacollab.sources.results import _fs, path_exists

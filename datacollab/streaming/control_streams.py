@@ -6,42 +6,53 @@ grouped by.  The batch then names the keys it can
 change: its dataset names, its code and job code names, and the code names
 whose ids its decisions name.  Only those keys' history is replayed (with
 the batch replay, so results equal it whatever order or lateness the rows
-came in), reading only those keys' folders, and their rows replace the
-earlier rows of each control table.  A table of every code id ever accepted
-maps the ids that decisions name to their code names.
-
-Every batch writes new versions of the tables under
-``<output>/<table>/batch_id=<n>``; a retried batch rewrites its own folders,
-and readers take the newest complete one.
+came in), and their rows replace the earlier rows of each control table.  A
+table of every code id ever accepted maps the ids that decisions name to their
+code names.
+
+All tables are filed by the same key, so a batch reads and rewrites only the
+folders that its keys fall into.  Folders of the stored log that have gathered
+many files are rewritten as few, so the number of files stays bounded.  A
+retried batch gives the same tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from datacollab import schemas
 from datacollab.operators.registry import Replay
-from datacollab.streaming.common import latest_version, run_available
+from datacollab.session import materialize
+from datacollab.sources.results import count_files, has_data
+from datacollab.streaming.common import replace_keys, run_available
 from datacollab.streaming.log_streams import distinct_event_stream, log_stream
 
 CONTROL_TABLE_NAMES = ("data", "code", "approval_status", "jobs", "event_status")
 DECISIONS = list(schemas.DECISION_TYPES)
 
-
-# The stored log is split into this many folders by the key its replay is
-# grouped by, so a micro-batch reads only the folders of the keys it touches.
+# Folders that each table is filed in by its replay key.
 KEY_BUCKETS = 16
+# Files that a folder of the stored log may gather before it is rewritten.
+MOST_FILES = 32
+
+
+def _key(kind: str, value) -> Column:
+    """The replay key of a dataset (D), a code name (C) or a code id (I); NULL has one of its own."""
+    return F.coalesce(F.concat(F.lit(kind + ":"), value), F.lit(kind))
 
 
 def _replay_key(df: DataFrame) -> Column:
     et = F.col("event_type")
     return (
-        F.when(et == "DATA", F.concat(F.lit("D:"), F.col("data_metastore_name")))
-        .when(et.isin("CODE", "JOB"), F.concat(F.lit("C:"), F.col("code_name")))
-        .when(et.isin(*DECISIONS), F.concat(F.lit("I:"), F.col("uuid")))
-        .otherwise(F.concat(F.lit("E:"), F.col("event_id").cast("string")))
+        F.when(et == "DATA", _key("D", df["data_metastore_name"]))
+        .when(et.isin("CODE", "JOB"), _key("C", df["code_name"]))
+        .when(et.isin(*DECISIONS), _key("I", df["uuid"]))
+        .otherwise(_key("E", df["event_id"].cast("string")))
     )
 
 
@@ -55,131 +66,87 @@ def _buckets_of(keys: DataFrame) -> list[int]:
 
 
 def _tables(replay: Replay) -> dict[str, DataFrame]:
+    """The control tables of the replayed keys, each row with its ``_key``."""
+    by_name = {
+        "data": (replay.dataset_registry(), "D"), "code": (replay.code_registry(), "C"),
+        "approval_status": (replay.approval_states(with_name=True), "C"), "code_ids": (replay.segments.select("code_id", "name"), "C"),
+    }
     jobs = replay.job_outcomes.where(F.col("admitted")).select(
         "event_id", F.col("uuid").alias("job_id"), "job_name", "participant_name", "code_id", "notebook_hash",
-        "parameters", "compute", "schedule", F.col("timestamp").alias("submitted_timestamp"),
+        "parameters", "compute", "schedule", F.col("timestamp").alias("submitted_timestamp"), _key("C", F.col("code_name")).alias("_key"),
     )
-    return {
-        "data": replay.dataset_registry(),
-        "code": replay.code_registry(),
-        "approval_status": replay.approval_states(),
-        "jobs": jobs,
-        "event_status": replay.event_outcomes(),
-        "code_ids": replay.segments.select("code_id", "name"),
-    }
-
-
-def _write(tables: dict[str, DataFrame], output: str, batch_id: int) -> None:
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{output}/{name}/batch_id={batch_id}")
-
+    keys = replay.typed.select("event_id", _replay_key(replay.typed).alias("_key"))
+    return {name: df.withColumn("_key", _key(kind, F.col("name"))) for name, (df, kind) in by_name.items()} | {
+        "jobs": jobs, "event_status": replay.event_outcomes().join(keys, "event_id")}
 
-def _previous(spark: SparkSession, output: str, name: str, batch_id: int) -> DataFrame | None:
-    # A retried batch starts from the version before its own.
-    path = _version_before(spark, f"{output}/{name}", batch_id)
-    return spark.read.parquet(path) if path else None
 
+def _touched_events(spark: SparkSession, new: DataFrame, output: str) -> DataFrame:
+    """All stored events of the keys that the events of ``new`` can change."""
+    log = spark.read.parquet(f"{output}/typed")
 
-def _version_before(spark: SparkSession, folder: str, batch_id: int) -> str | None:
-    from datacollab.sources.results import _fs, path_exists
+    def stored(kinds: list[str], keys: DataFrame) -> DataFrame:
+        keys = materialize(keys.distinct(), "touched-keys")
+        return log.where(F.col("_bucket").isin(_buckets_of(keys)) & F.col("event_type").isin(*kinds)).join(keys, "_key", "left_semi")
 
-    if not path_exists(spark, folder):
-        return None
-    fs, p = _fs(spark, folder)
-    best = None
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            n = int(name.split("=", 1)[1])
-            if n < batch_id and (best is None or n > best[0]):
-                best = (n, st.getPath().toString())
-    return best[1] if best else None
-
-
-def _replace(prev: DataFrame, new: DataFrame, stale_keys: DataFrame, key: str) -> DataFrame:
-    """``prev`` without the rows whose ``key`` is in ``stale_keys``, plus ``new``."""
-    stale = stale_keys.select(F.col(key).alias("_stale")).distinct()
-    kept = prev.join(stale, prev[key].eqNullSafe(stale["_stale"]), "left_anti")
-    return kept.unionByName(new.select(*prev.columns))
-
-
-def refresh_batch(participants: DataFrame, output: str, batch: DataFrame, batch_id: int,
-                  incremental: bool = True) -> None:
+    et = F.col("event_type")
+    named = new.where(et.isin("DATA", "CODE", "JOB")).select("_key")
+    decided = new.where(et.isin(*DECISIONS)).select(F.col("uuid").alias("code_id"), "_key")
+    if has_data(spark, f"{output}/code_ids"):
+        ids = read_control_table(spark, output, "code_ids")
+        named = named.unionByName(ids.join(decided, "code_id", "left_semi").select(_key("C", F.col("name")).alias("_key")))
+    requests = materialize(stored(["DATA", "CODE", "JOB"], named), "touched-requests")
+    ids = requests.where(et == "CODE").select(_key("I", F.col("uuid")).alias("_key"))
+    decisions = stored(DECISIONS, ids.unionByName(decided.select("_key")))
+    # A batch that was tried before is stored twice.
+    return reduce(DataFrame.unionByName, [requests, decisions, new]).dropDuplicates(["event_id"])
+
+
+def refresh_batch(participants: DataFrame, output: str, batch: DataFrame) -> None:
+    """Adds a batch of log rows and brings the tables of the keys it touches up to date."""
     spark = batch.sparkSession
-    typed_path = f"{output}/typed"
-    # Parse this batch once and file it by replay key; copies across
-    # batches were already dropped by the stream.
     parsed = Replay(batch, participants, checkpoint=False).typed
-    parsed.withColumn("_bucket", _bucket(_replay_key(parsed))).write.mode("overwrite").partitionBy(
-        "_bucket").parquet(f"{typed_path}/batch_id={batch_id}")
-    stored = spark.read.parquet(typed_path)
-
-    previous = {n: _previous(spark, output, n, batch_id) for n in (*CONTROL_TABLE_NAMES, "code_ids")}
-    if not incremental or any(v is None for v in previous.values()):
-        typed = stored.drop("batch_id", "_bucket")
-        _write(_tables(Replay(typed, participants, typed=typed)), output, batch_id)
+    parsed = parsed.withColumn("_key", _replay_key(parsed))
+    new = materialize(parsed.withColumn("_bucket", _bucket(F.col("_key"))), "new-events")
+    if new.isEmpty():
         return
+    new.hint("rebalance", "_bucket").write.mode("append").partitionBy("_bucket").parquet(f"{output}/typed")
 
-    new = stored.where(F.col("batch_id") == batch_id).drop("batch_id", "_bucket")
-    et = F.col("event_type")
-    data_names = new.where(et == "DATA").select(F.col("data_metastore_name").alias("name"))
-    decided = new.where(et.isin(*DECISIONS)).select(F.col("uuid").alias("_id"))
-    ids = previous["code_ids"]
-    code_names = (
-        new.where(et.isin("CODE", "JOB")).select(F.col("code_name").alias("name"))
-        .unionByName(ids.join(decided, ids["code_id"] == decided["_id"]).select("name"))
-        .distinct()
-    )
-    # 1. the touched names' own events, from their folders only
-    name_keys = data_names.select(F.concat(F.lit("D:"), "name").alias("_key")).unionByName(
-        code_names.select(F.concat(F.lit("C:"), "name").alias("_key")))
-    by_name = stored.where(F.col("_bucket").isin(_buckets_of(name_keys))).drop("batch_id", "_bucket")
-    data_sel = by_name.where(et == "DATA").join(
-        data_names, by_name["data_metastore_name"].eqNullSafe(data_names["name"]), "left_semi")
-    code_sel = by_name.where(et.isin("CODE", "JOB")).join(
-        code_names, by_name["code_name"].eqNullSafe(code_names["name"]), "left_semi")
-    # 2. decisions on any id those names' INSERTs carry, from their folders
-    id_keys = code_sel.where(et == "CODE").select(F.concat(F.lit("I:"), "uuid").alias("_key"))
-    by_id = stored.where(F.col("_bucket").isin(_buckets_of(id_keys))).drop("batch_id", "_bucket")
-    dec_sel = by_id.where(et.isin(*DECISIONS)).join(
-        code_sel.where(et == "CODE").select(F.col("uuid").alias("_id")), by_id["uuid"] == F.col("_id"), "left_semi")
-    # 3. the batch's other events (decisions on unknown ids, malformed rows)
-    selected = data_sel.unionByName(code_sel).unionByName(dec_sel).unionByName(new).dropDuplicates(["event_id"])
-    fresh = _tables(Replay(selected, participants, typed=selected))
-
-    prev_code = previous["code"]
-    prev_ids = prev_code.join(code_names, prev_code["name"].eqNullSafe(code_names["name"]), "left_semi").select(
-        F.col("id").alias("code_id"))
-    replaced = {
-        "data": _replace(previous["data"], fresh["data"], data_names, "name"),
-        "code": _replace(prev_code, fresh["code"], code_names, "name"),
-        "approval_status": _replace(previous["approval_status"], fresh["approval_status"], prev_ids, "code_id"),
-        "jobs": _replace(previous["jobs"], fresh["jobs"], selected.select("event_id"), "event_id"),
-        "event_status": _replace(previous["event_status"], fresh["event_status"], selected.select("event_id"),
-                                 "event_id"),
-        "code_ids": _replace(ids, fresh["code_ids"], code_names, "name"),
-    }
-    _write(replaced, output, batch_id)
+    events = materialize(_touched_events(spark, new, output), "touched-events")
+    typed = events.drop("_key", "_bucket")
+    keys = events.select("_key").distinct()
+    buckets = _buckets_of(keys)
+    for name, rows in _tables(Replay(typed, participants, typed=typed)).items():
+        replace_keys(rows.withColumn("bucket", _bucket(F.col("_key"))), f"{output}/{name}", keys, buckets)
+
+    full = [b for b in buckets if count_files(spark, f"{output}/typed/_bucket={b}") > MOST_FILES]
+    if full:
+        whole = materialize(spark.read.parquet(f"{output}/typed").where(F.col("_bucket").isin(full)).dropDuplicates(["event_id"]), "stored-log")
+        whole.hint("rebalance", "_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "_bucket").parquet(f"{output}/typed")
 
 
 def start_refresh(spark: SparkSession, source: str, participants: DataFrame, output: str, checkpoint: str,
                   available_now: bool = True, max_files_per_trigger: int | None = None,
-                  incremental: bool = True) -> StreamingQuery:
-    """Refresh the control tables under ``output`` as new log files arrive."""
+                  then: Callable[[], None] = lambda: None) -> StreamingQuery:
+    """Refresh the control tables under ``output`` as new log files arrive;
+    ``then`` is called after each batch."""
+    def refresh(batch: DataFrame, _: int) -> None:
+        refresh_batch(participants, output, batch)
+        then()
+
     new_events = distinct_event_stream(log_stream(spark, source, max_files_per_trigger))
-    writer = new_events.writeStream.foreachBatch(
-        lambda batch, batch_id: refresh_batch(participants, output, batch, batch_id, incremental)
-    ).option("checkpointLocation", checkpoint)
+    writer = new_events.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_control_table(spark: SparkSession, output: str, name: str) -> DataFrame:
-    path = latest_version(spark, f"{output}/{name}")
-    if path is None:
+def read_control_table(spark: SparkSession, output: str, name: str, with_event_id: bool = False) -> DataFrame:
+    """A control table as the last batch left it; ``with_event_id`` tells jobs that share an id apart."""
+    if not has_data(spark, f"{output}/{name}"):
         raise FileNotFoundError(f"no {name} table under {output}")
-    df = spark.read.parquet(path)
-    return df.drop("event_id") if name == "jobs" else df
+    df = spark.read.parquet(f"{output}/{name}").where("_present").drop("_present", "_key", "bucket")
+    hidden = {"jobs": [] if with_event_id else ["event_id"], "approval_status": ["name"]}
+    return df.drop(*hidden.get(name, []))
 
 
 def refresh_available(spark: SparkSession, source: str, participants: DataFrame, output: str,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -40,24 +40,31 @@ def latest_observations(stream: DataFrame) -> DataFrame:
     return g.select("run_id", *[F.col("_l." + c).alias(c) for c in cols])
 
 
-def upsert_runs(batch: DataFrame, output: str, buckets: int = RUN_BUCKETS) -> None:
-    """Replace the rows of the runs in ``batch`` in the table at ``output``.
+def upsert(batch: DataFrame, output: str, key: str, bucket: Column) -> None:
+    """Replace the rows of the keys in ``batch`` in the table at ``output``.
 
-    Only the bucket folders the batch touches are read and rewritten
-    (dynamic partition overwrite commits them together), so a batch costs
-    the size of its buckets, and a retried batch gives the same table.
+    ``bucket`` deals keys over a fixed number of folders.  Only those that the
+    batch touches are read and rewritten (dynamic partition overwrite commits
+    them together), so a batch costs the size of its buckets, and a retried
+    batch gives the same table.
     """
     spark = batch.sparkSession
-    rows = batch.withColumn("bucket", F.pmod(F.col("run_id"), F.lit(buckets)).cast("int"))
+    rows = batch.withColumn("bucket", bucket.cast("int"))
     if has_data(spark, output):
+        rows = materialize(rows, "upsert-batch")  # a stream's batch is computed anew at each use
         touched = rows.select("bucket").distinct()
         current = spark.read.schema(rows.schema).parquet(output).join(F.broadcast(touched), "bucket", "left_semi")
-        kept = current.join(rows.select("run_id"), "run_id", "left_anti")
+        kept = current.join(rows.select(key), key, "left_anti")
         rows = kept.unionByName(rows)
-    staged = materialize(rows, "runs-upsert")
+    staged = materialize(rows, "upsert")
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(output)
 
 
+def upsert_runs(batch: DataFrame, output: str, buckets: int = RUN_BUCKETS) -> None:
+    """Replace the rows of the runs in ``batch`` in the runs table at ``output``."""
+    upsert(batch, output, "run_id", F.pmod(F.col("run_id"), F.lit(buckets)))
+
+
 def start_run_status(spark: SparkSession, source: str, output: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
     """Keep the table of each run's latest observation current."""

@@ -72,6 +72,22 @@ def test_sql_steps_equal_python_job(spark, tmp_folder):
     assert spark.read.parquet(out).count() == 10
 
 
+def test_each_job_returns_its_own_rows(spark, tmp_folder):
+    """Another job writes to the same output while one is being computed."""
+    out = f"{tmp_folder}/shared"
+    frames = [spark.createDataFrame([(f"{who}{i}", i) for i in range(n)], A_DDL) for who, n in (("x", 30), ("y", 20), ("z", 10))]
+    returned = [results.append_result(frames[0], out)]
+
+    def slow_job(rows_):
+        returned.append(results.append_result(frames[1], out))
+        return rows_
+
+    returned.append(computations.run_transform(slow_job, {"rows_": frames[2]}, json.dumps({"output": out})))
+    assert [rows(r) for r in returned] == [rows(f) for f in frames]
+    assert spark.read.parquet(out).count() == 60
+    assert results.append_result(frames[0].limit(0), out).count() == 0
+
+
 def test_schema_upgrade_is_repeatable(spark, tmp_folder):
     df = spark.createDataFrame([(1, "RUNNING")], "run_id bigint, state string")
     df.write.parquet(f"{tmp_folder}/runs")
