@@ -18,7 +18,7 @@ from datacollab.session import materialize
 from datacollab.sources.tables import read_table
 
 SPACES = r"[\x20\x09-\x0D]+"
-FAN_IN = 16
+FAN_IN = 2
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def merge_runs(prints: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     while fan_in ** rounds < leaves:
         rounds += 1
     text = ["digest", "length", "check"]
-    runs = prints.select(*text, F.struct("doc_id").alias("least"), F.lit(1).cast("long").alias("n"),
+    runs = prints.select(*text, F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id").alias("least"), F.lit(1).cast("long").alias("n"),
                          F.pmod(F.spark_partition_id(), F.lit(fan_in ** rounds)).cast("long").alias("run"))
     home = F.pmod(F.xxhash64("digest"), F.lit(fan_in ** rounds))
     for r in range(rounds):
@@ -65,7 +65,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
     Texts are equal when identical after each run of white space is replaced
     by one space; NULL counts as empty.  Of equal texts the smallest
-    ``doc_id`` stays.  Returns ``doc_id, keep_id, group_size, kept,
+    ``doc_id`` stays, and a NULL one only where no other is known.  Returns ``doc_id, keep_id, group_size, kept,
     text_sha256``, one row per input row; repeated ids count as copies of each
     other and are all kept.  Other columns of ``docs`` are ignored, and an
     empty table gives no rows.
@@ -73,7 +73,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     prints = materialize(fingerprints(docs), "digests")
     merged = materialize(merge_runs(prints), "merged-digests")
     found = lookup(prints, merged, ["digest", "length", "check"], "group_size")
-    return found.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+    return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
