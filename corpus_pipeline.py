@@ -6,10 +6,12 @@ decides against; the last one returns packed sequences instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from datacollab.llm import exact_dedup, language, ngram_join, packing, quality
+from datacollab.llm.lookup import lookup
 from datacollab.session import materialize
 from datacollab.sources.tables import read_table
 
@@ -28,15 +30,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def with_rows(docs: DataFrame) -> DataFrame:
-    """Adds ``_row``, which tells rows apart whatever their ids; written, so that it stays the same."""
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    """Adds ``_row``, which tells rows apart whatever their ids: the number of their file and their place in it."""
+    place = ["*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place")]
+    try:
+        placed = docs.select(*place)
+    except AnalysisException:  # not read from files
+        placed = materialize(docs, "rows").select(*place)
+    files = placed.select("_file").distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file")).cast("long"))
+    return placed.join(F.broadcast(files), "_file").withColumn("_row", F.shiftleft("_number", 40) + F.col("_place")).select(
+        *docs.columns, "_row")
 
 
 def keep_first(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """One row of each group (``_row, group``): that with the smallest ``doc_id``, NULL last, then the first row."""
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("group").agg(F.min(order).alias("least")).select("least._row")
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    members = materialize(rows.select("_row", order.alias("place")).join(groups, "_row"), "group-members")
+    first = materialize(members.groupBy("group").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "groups")
+    dropped = lookup(members, first, ["group"], "n").where("place > first").select("_row")
+    # Written, so that Spark knows how few they are before it moves any text.
+    return rows.join(materialize(dropped, "dropped"), "_row", "left_anti").drop("_row")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
