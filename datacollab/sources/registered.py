@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from datacollab import schemas, session
+from datacollab.sources.tables import scan_dataset
 
 # Avro files are read by this class where the avro package isn't registered by name.
 AVRO_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -63,4 +64,4 @@ def open_registered(spark: SparkSession, registry: DataFrame, name: str) -> Data
     quoted = ".".join(f"`{part}`" for part in name.split(".", 1))
     if not spark.catalog.tableExists(quoted):
         spark.sql(f"CREATE TABLE IDENTIFIER(:t) ({columns}) USING {source} LOCATION :loc", args={"t": quoted, "loc": location})
-    return spark.table(quoted)
+    return scan_dataset(spark, quoted)
