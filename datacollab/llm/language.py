@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from datacollab.llm.texts import map_texts
+from datacollab.llm.texts import kept, map_texts
 from datacollab.session import materialize
 from datacollab.sources.tables import read_table
 
@@ -36,16 +36,12 @@ def _letters() -> np.ndarray:
     return codes
 
 
-_table: list[np.ndarray] = []
-
-
 def grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct letter trigrams of a whole text, as numbers, with their counts."""
-    if not _table:
-        _table.append(_letters())
+    letters = kept("letters", _letters)
     chars = np.frombuffer(text.encode("utf-32-le", "replace"), dtype="<u4").astype("i8")
     high = chars >= 1 << 16
-    codes = _table[0][np.where(high, 0, chars)]
+    codes = letters[np.where(high, 0, chars)]
     if high.any():
         codes[high] = [c if chr(c).isalpha() else BLANK for c in chars[high]]
     codes = np.concatenate(([BLANK], codes, [BLANK]))

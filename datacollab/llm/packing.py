@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from datacollab.llm.texts import WordCache, slices
+from datacollab.llm.texts import WordCache, kept, slices
 from datacollab.sources.tables import read_table
 
 WINDOW = 2048
@@ -102,16 +102,6 @@ class WordTokenizer:
                 for t, s in zip(texts, split, strict=True)]
 
 
-_tokenizers: dict[str, WordTokenizer] = {}
-
-
-def _tokenizer(description: str) -> WordTokenizer:
-    if description not in _tokenizers:
-        _tokenizers.clear()
-        _tokenizers[description] = WordTokenizer(description)
-    return _tokenizers[description]
-
-
 class Bm25Shard:
     """An inverted index over the token ids of some documents.
 
@@ -260,7 +250,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> Dat
         parts, "key", "doc_id").sortWithinPartitions("key", "doc_id").select("doc_id", "text")
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = _tokenizer(tokenizer)
+        words = kept(tokenizer, lambda: WordTokenizer(tokenizer))
         packer = Packer(window, TaskContext.get().partitionId() << 32)
         end = np.array([END_ID], dtype="<u4").tobytes()
         doc_ids, ids, held = [], [], 0

@@ -32,6 +32,21 @@ def map_texts(docs: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame],
     return docs.mapInPandas(run, schema)
 
 
+_kept: dict[str, object] = {}
+
+
+def kept(key: str, make: Callable[[], object]) -> object:
+    """An object that a Python worker keeps for later tasks of the same kind.
+
+    It is let go as soon as a task of another kind keeps something, so a worker
+    that serves one stage after another never holds the tools of all.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 class WordCache(dict):
     """What was computed for a word; forgets everything when it is full."""
 
