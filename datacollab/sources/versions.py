@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.errors.exceptions.base import PySparkException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,9 +46,7 @@ def _create(spark: SparkSession, path: str, text: str) -> bool:
     never_replace = gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
     try:
         context.rename(draft, target, never_replace)
-    except PySparkException:
-        raise
-    except Exception:
+    except Py4JJavaError:
         fs.delete(draft, False)
         if fs.exists(target):
             return False
