@@ -45,10 +45,10 @@ def replace_keys(fresh: DataFrame, output: str, keys: DataFrame, buckets: list[i
     rows = fresh.withColumn("_present", F.lit(True))
     if has_data(spark, output):
         current = spark.read.schema(rows.schema).parquet(output).where(F.col("_present") & F.col("bucket").isin(buckets))
-        rows = current.join(keys, "_key", "left_anti").unionByName(rows)
+        # Written beside the table first, which can't be replaced while it is read.
+        rows = materialize(current.join(keys, "_key", "left_anti").unionByName(rows), "replaced")
     marks = spark.createDataFrame([(b, False) for b in buckets], "bucket int, _present boolean")
-    staged = materialize(rows.unionByName(marks, allowMissingColumns=True), "replaced")
-    staged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    rows.unionByName(marks, allowMissingColumns=True).hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "bucket").parquet(output)
 
 

@@ -18,7 +18,7 @@ retried batch gives the same tables.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,19 +65,26 @@ def _buckets_of(keys: DataFrame) -> list[int]:
     return [r[0] for r in keys.select(_bucket(F.col("_key")).alias("b")).distinct().collect()]
 
 
-def _tables(replay: Replay) -> dict[str, DataFrame]:
-    """The control tables of the replayed keys, each row with its ``_key``."""
-    by_name = {
-        "data": (replay.dataset_registry(), "D"), "code": (replay.code_registry(), "C"),
-        "approval_status": (replay.approval_states(with_name=True), "C"), "code_ids": (replay.segments.select("code_id", "name"), "C"),
+def _tables(replay: Replay, names: Iterable[str]) -> Iterator[tuple[str, DataFrame]]:
+    """The control tables ``names`` of the replayed keys, each row with its ``_key``."""
+    def keyed(df: DataFrame, kind: str) -> DataFrame:
+        return df.withColumn("_key", _key(kind, F.col("name")))
+
+    def jobs() -> DataFrame:
+        return replay.job_outcomes.where(F.col("admitted")).select(
+            "event_id", F.col("uuid").alias("job_id"), "job_name", "participant_name", "code_id", "notebook_hash",
+            "parameters", "compute", "schedule", F.col("timestamp").alias("submitted_timestamp"), _key("C", F.col("code_name")).alias("_key"),
+        )
+
+    make = {
+        "data": lambda: keyed(replay.dataset_registry(), "D"), "code": lambda: keyed(replay.code_registry(), "C"),
+        "approval_status": lambda: keyed(replay.approval_states(with_name=True), "C"),
+        "code_ids": lambda: keyed(replay.segments.select("code_id", "name"), "C"), "jobs": jobs,
+        "event_status": lambda: replay.event_outcomes().join(
+            replay.typed.select("event_id", _replay_key(replay.typed).alias("_key")), "event_id"),
     }
-    jobs = replay.job_outcomes.where(F.col("admitted")).select(
-        "event_id", F.col("uuid").alias("job_id"), "job_name", "participant_name", "code_id", "notebook_hash",
-        "parameters", "compute", "schedule", F.col("timestamp").alias("submitted_timestamp"), _key("C", F.col("code_name")).alias("_key"),
-    )
-    keys = replay.typed.select("event_id", _replay_key(replay.typed).alias("_key"))
-    return {name: df.withColumn("_key", _key(kind, F.col("name"))) for name, (df, kind) in by_name.items()} | {
-        "jobs": jobs, "event_status": replay.event_outcomes().join(keys, "event_id")}
+    for name in names:
+        yield name, make[name]()
 
 
 def _touched_events(spark: SparkSession, new: DataFrame, output: str) -> DataFrame:
@@ -101,8 +108,8 @@ def _touched_events(spark: SparkSession, new: DataFrame, output: str) -> DataFra
     return reduce(DataFrame.unionByName, [requests, decisions, new]).dropDuplicates(["event_id"])
 
 
-def refresh_batch(participants: DataFrame, output: str, batch: DataFrame) -> None:
-    """Adds a batch of log rows and brings the tables of the keys it touches up to date."""
+def refresh_batch(participants: DataFrame, output: str, batch: DataFrame, tables: tuple[str, ...] = CONTROL_TABLE_NAMES) -> None:
+    """Adds a batch of log rows and brings ``tables`` up to date for the keys it touches."""
     spark = batch.sparkSession
     parsed = Replay(batch, participants, checkpoint=False).typed
     parsed = parsed.withColumn("_key", _replay_key(parsed))
@@ -115,7 +122,8 @@ def refresh_batch(participants: DataFrame, output: str, batch: DataFrame) -> Non
     typed = events.drop("_key", "_bucket")
     keys = events.select("_key").distinct()
     buckets = _buckets_of(keys)
-    for name, rows in _tables(Replay(typed, participants, typed=typed)).items():
+    # Later batches look up decided ids in ``code_ids``, whatever the tables.
+    for name, rows in _tables(Replay(typed, participants, typed=typed), (*tables, "code_ids")):
         replace_keys(rows.withColumn("bucket", _bucket(F.col("_key"))), f"{output}/{name}", keys, buckets)
 
     full = [b for b in buckets if count_files(spark, f"{output}/typed/_bucket={b}") > MOST_FILES]
@@ -127,11 +135,11 @@ def refresh_batch(participants: DataFrame, output: str, batch: DataFrame) -> Non
 
 def start_refresh(spark: SparkSession, source: str, participants: DataFrame, output: str, checkpoint: str,
                   available_now: bool = True, max_files_per_trigger: int | None = None,
-                  then: Callable[[], None] = lambda: None) -> StreamingQuery:
-    """Refresh the control tables under ``output`` as new log files arrive;
-    ``then`` is called after each batch."""
+                  then: Callable[[], None] = lambda: None, tables: tuple[str, ...] = CONTROL_TABLE_NAMES) -> StreamingQuery:
+    """Refresh the control tables under ``output`` (``tables`` names those that
+    are kept) as new log files arrive; ``then`` is called after each batch."""
     def refresh(batch: DataFrame, _: int) -> None:
-        refresh_batch(participants, output, batch)
+        refresh_batch(participants, output, batch, tables)
         then()
 
     new_events = distinct_event_stream(log_stream(spark, source, max_files_per_trigger))

@@ -41,7 +41,7 @@ class IdleJobs:
     def start_requests(self, source: str, participants: DataFrame, available_now: bool = True) -> StreamingQuery:
         """Follows the request log at ``source``."""
         return start_refresh(self.spark, source, participants, f"{self.folder}/control", f"{self.folder}/requests-checkpoint",
-                             available_now=available_now, then=self.publish)
+                             available_now=available_now, then=self.publish, tables=("jobs",))
 
     def start_polls(self, source: str, available_now: bool = True) -> StreamingQuery:
         """Follows the run observations at ``source``; of each job, the latest one is kept."""
