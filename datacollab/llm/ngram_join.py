@@ -117,6 +117,16 @@ def similar_enough(shared, sizes, percent: int):
     return shared * (100 + percent) >= sizes * percent
 
 
+def _widest(points: np.ndarray, rows: np.ndarray) -> int:
+    """The coordinate that varies most among ``rows``, without a copy of all of them."""
+    sums, squares = np.zeros(points.shape[1]), np.zeros(points.shape[1])
+    for begin in range(0, len(rows), 1024):
+        part = points[rows[begin:begin + 1024]].astype("f8")
+        sums += part.sum(axis=0)
+        squares += np.einsum("ij,ij->j", part, part)
+    return int((squares - sums * sums / len(rows)).argmax())
+
+
 def near_points(points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows whose overlap may reach the threshold, found with an R-tree.
 
@@ -125,11 +135,12 @@ def near_points(points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator
     """
 
     def build(rows: np.ndarray):
-        box = points[rows].max(axis=0), sizes[rows].min(), sizes[rows].max()
         if len(rows) <= LEAF:
-            return box, rows, None
-        order = rows[np.argsort(points[rows, points[rows].std(axis=0).argmax()], kind="stable")]
-        return box, rows, (build(order[:len(order) // 2]), build(order[len(order) // 2:]))
+            return (points[rows].max(axis=0), sizes[rows].min(), sizes[rows].max()), rows, None
+        order = rows[np.argsort(points[rows, _widest(points, rows)], kind="stable")]
+        parts = build(order[:len(order) // 2]), build(order[len(order) // 2:])
+        (high, least, most), (other_high, other_least, other_most) = parts[0][0], parts[1][0]
+        return (np.maximum(high, other_high), min(least, other_least), max(most, other_most)), rows, parts
 
     tree = build(np.arange(len(points)))
     stack = [(tree, tree)]
@@ -154,25 +165,44 @@ def near_points(points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator
             yield rows[a], other_rows[b]
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a, b``) whose sets are similar enough.
+def _end(sets: DataFrame, name: str, value: str) -> DataFrame:
+    """Column ``value`` of the sets for one end of a pair."""
+    return sets.select(F.col("doc_id").alias(name), F.col(value).alias("of_" + name), F.col("size").alias("size_" + name))
 
-    The points' bound is tried first, so only the sets of likely pairs travel.
-    """
-    def end(name: str, value: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(name), F.col(value).alias("of_" + name), F.col("size").alias("size_" + name))
 
-    total = F.col("size_a") + F.col("size_b")
+def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a, b``) whose points allow enough overlap, so that only their sets travel."""
     minima = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    likely = materialize(pairs.join(end("a", "point"), "a").join(end("b", "point"), "b").where(
-        similar_enough(minima, total, percent)).select("a", "b"), "likely-pairs")
-    one, two = (end(x, "shingles").join(likely.select(x), x, "left_semi") for x in ("a", "b"))
+    return materialize(pairs.join(_end(sets, "a", "point"), "a").join(_end(sets, "b", "point"), "b").where(
+        similar_enough(minima, F.col("size_a") + F.col("size_b"), percent)).select("a", "b"), "likely-pairs")
+
+
+def _verified(likely: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a, b``, and other columns) whose sets are similar enough."""
+    one, two = (_end(sets, x, "shingles").join(likely.select(x), x, "left_semi") for x in ("a", "b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return likely.join(one, "a").join(two, "b").where(similar_enough(shared, total, percent)).select("a", "b")
+    return likely.join(one, "a").join(two, "b").where(
+        similar_enough(shared, F.col("size_a") + F.col("size_b"), percent)).select(*likely.columns)
+
+
+def _linking(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs that link all groups (``one, two``) that any of ``pairs`` links.
+
+    One pair of each two groups is verified first, and the others only where
+    that one isn't similar enough.
+    """
+    groups = ["one", "two"]
+    tried = pairs.groupBy(*groups).agg(F.min(F.struct("a", "b")).alias("first")).select("first.*", *groups)
+    linked = materialize(_verified(materialize(tried, "first-pairs"), sets, percent), "links")
+    others = materialize(pairs.join(linked.select(*groups), groups, "left_anti"), "other-pairs")
+    return linked.unionByName(_verified(others, sets, percent)).select("a", "b")
 
 
 def _further_pairs(places: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of unconnected documents at one place, besides those with its smallest document."""
+    """Likely pairs of unconnected documents at one place, besides those with its smallest document.
+
+    ``one`` and ``two`` name the groups of linked documents that a pair would link.
+    """
     labels = connected_components(links).withColumnRenamed("node", "doc_id")
     place = Window.partitionBy("place")
     open_places = places.join(labels, "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id")).select(
@@ -200,16 +230,18 @@ def _further_pairs(places: DataFrame, links: DataFrame, sets: DataFrame, percent
                 ids, label, block = (group[c].to_numpy() for c in ("doc_id", "label", "block"))
                 if len(ids) < 2 or (label == label[0]).all():
                     continue
-                for a, b in near_points(np.stack(group.point.to_numpy()).astype("i8"), group["size"].to_numpy(), percent):
+                for a, b in near_points(np.stack(group.point.to_numpy()), group["size"].to_numpy(), percent):
                     new = (label[a] != label[b]) & ((x == y) | (block[a] != block[b]))
-                    a, b = ids[a[new]], ids[b[new]]
-                    found.append(pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}))
+                    a, b = a[new], b[new]
+                    found.append(pd.DataFrame({
+                        "a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b]),
+                        "one": np.minimum(label[a], label[b]), "two": np.maximum(label[a], label[b])}))
             if found:
                 yield pd.concat(found).drop_duplicates()
 
     parts = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(parts, "place", "x", "y").sortWithinPartitions("place", "x", "y").mapInPandas(
-        search, "a long, b long").distinct()
+        search, "a long, b long, one long, two long").distinct()
 
 
 def _with_end(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
@@ -254,9 +286,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                                  "doc_id long, size int, shingles array<long>, point array<int>"), "candidate-sets")
     pairs = materialize(places.where("doc_id != least").select(
         F.col("least").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
-    links = materialize(_verified(pairs, sets, percent), "links")
+    links = materialize(_verified(_likely(pairs, sets, percent), sets, percent), "links")
     further = materialize(_further_pairs(places, links, sets, percent), "pairs")
-    more = materialize(_verified(further, sets, percent), "links")
+    more = materialize(_linking(further, sets, percent), "links")
     groups = connected_components(links.unionByName(more)).select(F.col("node").alias("first"), "component")
     named = same.join(groups, "first", "left").select("digest", F.coalesce("component", "first").alias("component_id"), "copies")
     return lookup(found.select("doc_id", "n_shingles", "digest"), materialize(named, "named-sets"), ["digest"], "copies").select(

@@ -322,3 +322,11 @@ def test_pipeline_keeps_and_packs(spark):
     packed = corpus_pipeline.run(spark, root)
     assert packed.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     assert packed.count() > 0
+
+
+def test_two_groups_are_linked_by_one_pair_or_by_any(spark):
+    near, far = list(range(20)), list(range(100, 120))
+    sets = spark.createDataFrame([(1, 20, near), (2, 20, far), (3, 20, near), (4, 20, near), (5, 20, near)],
+                                 "doc_id long, size int, shingles array<long>")
+    pairs = spark.createDataFrame([(1, 2, 1, 2), (1, 3, 1, 2), (1, 4, 1, 4), (1, 5, 1, 4)], "a long, b long, one long, two long")
+    assert sorted(map(tuple, ngram_join._linking(pairs, sets, 90).collect())) == [(1, 3), (1, 4)]
