@@ -5,7 +5,8 @@ shingles that at least one group must be the same in both, so documents meet
 where they share a whole group.  Where they meet, the numbers of shingles per
 group are points of an R-tree: the summed minima of two points' coordinates
 bound the sets' overlap, and those of two boxes' upper corners bound that of
-everything inside.  Pairs that pass are verified on the full sets.
+everything inside.  Pairs that pass are bounded once more by finer points, and
+then verified on the full sets, so that few texts and sets travel.
 
 Documents with equal sets are joined first and go on as one.  At each meeting
 place, all are compared with the smallest one; only places that still hold
@@ -31,6 +32,7 @@ from datacollab.session import materialize
 from datacollab.sources.tables import read_table
 
 AXES = 256  # coordinates of an R-tree point; more of them bound the overlap more closely
+FINE_AXES = 2048  # coordinates of the points that decide which pairs' full sets travel
 LEAF = 64  # points in a leaf
 BLOCK = 8192  # documents of one meeting place that a task compares with as many others
 GROWTH = 1.5  # ratio of neighbouring size classes
@@ -112,6 +114,11 @@ def meeting_places(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(places).astype("i8")
 
 
+def point_of(shingles: np.ndarray, axes: int) -> np.ndarray:
+    """Numbers of the set's shingles in ``axes`` groups."""
+    return np.bincount((shingles >> np.uint64(7)).astype("i8") % axes, minlength=axes).astype("i4")
+
+
 def similar_enough(shared, sizes, percent: int):
     """Whether ``shared`` of two sets' shingles, of ``sizes`` in total, reach the threshold."""
     return shared * (100 + percent) >= sizes * percent
@@ -170,11 +177,11 @@ def _end(sets: DataFrame, name: str, value: str) -> DataFrame:
     return sets.select(F.col("doc_id").alias(name), F.col(value).alias("of_" + name), F.col("size").alias("size_" + name))
 
 
-def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a, b``) whose points allow enough overlap, so that only their sets travel."""
+def _likely(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a, b``, and other columns) whose points allow enough overlap."""
     minima = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    return materialize(pairs.join(_end(sets, "a", "point"), "a").join(_end(sets, "b", "point"), "b").where(
-        similar_enough(minima, F.col("size_a") + F.col("size_b"), percent)).select("a", "b"), "likely-pairs")
+    return materialize(pairs.join(_end(points, "a", "point"), "a").join(_end(points, "b", "point"), "b").where(
+        similar_enough(minima, F.col("size_a") + F.col("size_b"), percent)).select(*pairs.columns), "likely-pairs")
 
 
 def _verified(likely: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -198,7 +205,7 @@ def _linking(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return linked.unionByName(_verified(others, sets, percent)).select("a", "b")
 
 
-def _further_pairs(places: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _further_pairs(places: DataFrame, links: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """Likely pairs of unconnected documents at one place, besides those with its smallest document.
 
     ``one`` and ``two`` name the groups of linked documents that a pair would link.
@@ -213,7 +220,7 @@ def _further_pairs(places: DataFrame, links: DataFrame, sets: DataFrame, percent
     dealt = open_places.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
         "place", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "doc_id", "label", "block")
-    rows = dealt.join(sets.select("doc_id", "point", "size"), "doc_id")
+    rows = dealt.join(points.select("doc_id", "point", "size"), "doc_id")
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -265,30 +272,40 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         return pd.DataFrame({
             "doc_id": frame.doc_id, "n_shingles": [len(s) for s in sets],
             "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-            "places": [meeting_places(s, percent) if len(s) else np.zeros(0, dtype="i8") for s in sets]})
+            "places": [meeting_places(s, percent) if len(s) else np.zeros(0, dtype="i8") for s in sets],
+            "point": [point_of(s, AXES) for s in sets]})
 
-    found = materialize(map_texts(docs, describe, "doc_id long, n_shingles long, digest binary, places array<long>"), "shingles")
+    found = materialize(map_texts(
+        docs, describe, "doc_id long, n_shingles long, digest binary, places array<long>, point array<int>"), "shingles")
     same = materialize(found.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")), "equal-sets")
+    points = found.where("doc_id IS NOT NULL AND size(places) > 0").select(
+        "doc_id", F.col("n_shingles").cast("int").alias("size"), "places", "point")
+    # Written, so that Spark knows how few they are before it moves any places.
+    copies = materialize(points.select("doc_id").join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_anti"), "copies")
 
     place = Window.partitionBy("place")
-    met = found.where(F.size("places") > 0).select("doc_id", "places").join(
-        same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", F.explode("places").alias("place"))
+    met = points.select("doc_id", "places").join(copies, "doc_id", "left_anti").select("doc_id", F.explode("places").alias("place"))
     places = materialize(met.withColumn("least", F.min("doc_id").over(place)).withColumn(
         "most", F.max("doc_id").over(place)).where("least != most").drop("most"), "meeting-places")
 
     def full(frame: pd.DataFrame) -> pd.DataFrame:
         sets = shingle_sets(list(frame.text), words)
-        return pd.DataFrame({"doc_id": frame.doc_id, "size": [len(s) for s in sets], "shingles": [s.astype("i8") for s in sets], "point": [
-            np.bincount((s >> np.uint64(7)).astype("i8") % AXES, minlength=AXES).astype("i4") for s in sets]})
+        return pd.DataFrame({"doc_id": frame.doc_id, "size": [len(s) for s in sets], "shingles": [s.astype("i8") for s in sets],
+                             "point": [point_of(s, FINE_AXES) for s in sets]})
+
+    def with_sets(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The pairs that finer points still allow, and the full sets; only these documents' texts are read again."""
+        ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
+        sets = materialize(map_texts(docs.join(ids, "doc_id", "left_semi"), full,
+                                     "doc_id long, size int, shingles array<long>, point array<int>"), "candidate-sets")
+        return _likely(pairs, sets, percent), sets
 
-    sets = materialize(map_texts(docs.join(places.select("doc_id").distinct(), "doc_id", "left_semi"), full,
-                                 "doc_id long, size int, shingles array<long>, point array<int>"), "candidate-sets")
     pairs = materialize(places.where("doc_id != least").select(
         F.col("least").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
-    links = materialize(_verified(_likely(pairs, sets, percent), sets, percent), "links")
-    further = materialize(_further_pairs(places, links, sets, percent), "pairs")
-    more = materialize(_linking(further, sets, percent), "links")
+    links = materialize(_verified(*with_sets(_likely(pairs, points, percent)), percent), "links")
+    further = materialize(_further_pairs(places, links, points, percent), "pairs")
+    more = materialize(_linking(*with_sets(further), percent), "links")
     groups = connected_components(links.unionByName(more)).select(F.col("node").alias("first"), "component")
     named = same.join(groups, "first", "left").select("digest", F.coalesce("component", "first").alias("component_id"), "copies")
     return lookup(found.select("doc_id", "n_shingles", "digest"), materialize(named, "named-sets"), ["digest"], "copies").select(

@@ -330,3 +330,24 @@ def test_two_groups_are_linked_by_one_pair_or_by_any(spark):
                                  "doc_id long, size int, shingles array<long>")
     pairs = spark.createDataFrame([(1, 2, 1, 2), (1, 3, 1, 2), (1, 4, 1, 4), (1, 5, 1, 4)], "a long, b long, one long, two long")
     assert sorted(map(tuple, ngram_join._linking(pairs, sets, 90).collect())) == [(1, 3), (1, 4)]
+
+
+def test_only_likely_pairs_bring_their_full_sets(spark, monkeypatch):
+    rng = random.Random(5)
+    passage = words(rng, 12)
+    # Made-up texts: all share a passage, and the last one is a near copy of the first.
+    texts = [f"{passage} {words(rng, 60)}" for _ in range(60)]
+    texts.append(texts[0] + " end")
+    written = {}
+
+    def record(df, name="stage"):
+        kept = materialize(df, name)
+        written[name] = written.get(name, 0) + kept.count()
+        return kept
+
+    materialize = ngram_join.materialize
+    monkeypatch.setattr(ngram_join, "materialize", record)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in ngram_join.similar_documents(docs).collect()}
+    assert got == {i: i for i in range(60)} | {60: 0}
+    assert written["meeting-places"] > 60 and written["candidate-sets"] == 2
