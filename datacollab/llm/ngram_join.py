@@ -5,12 +5,15 @@ shingles that at least one group must be the same in both, so documents meet
 where they share a whole group.  Where they meet, the numbers of shingles per
 group are points of an R-tree: the summed minima of two points' coordinates
 bound the sets' overlap, and those of two boxes' upper corners bound that of
-everything inside.  Pairs that pass are bounded once more by finer points, and
-then verified on the full sets, so that few texts and sets travel.
+everything inside.
 
 Documents with equal sets are joined first and go on as one.  At each meeting
-place, all are compared with the smallest one; only places that still hold
-several groups of linked documents are searched for further pairs.
+place, all are compared with the smallest one: pairs that pass are bounded once
+more by finer points, and then verified on the full sets, so that few texts and
+sets travel.  Only places that still hold several groups of linked documents
+are searched for further pairs.  A large group has far more pairs than members,
+so a search only tells which documents hang together by likely pairs.  Their
+full sets then meet once, and the links that join groups are found there.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from datacollab.llm.components import connected_components
@@ -34,7 +37,9 @@ from datacollab.sources.tables import read_table
 AXES = 256  # coordinates of an R-tree point; more of them bound the overlap more closely
 FINE_AXES = 2048  # coordinates of the points that decide which pairs' full sets travel
 LEAF = 64  # points in a leaf
+FIRST = 8  # smallest meeting places that a document carries along, so that a pair counts at one place
 BLOCK = 8192  # documents of one meeting place that a task compares with as many others
+BLOCK_SHINGLES = 1 << 20  # shingles of the full sets that a task compares with as many others
 GROWTH = 1.5  # ratio of neighbouring size classes
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -192,35 +197,73 @@ def _verified(likely: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         similar_enough(shared, F.col("size_a") + F.col("size_b"), percent)).select(*likely.columns)
 
 
+def connecting(a: np.ndarray, b: np.ndarray, group: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Those pairs of rows that join two groups; ``group`` names each row's, and is kept up to date."""
+    while True:
+        apart = group[a] != group[b]
+        a, b = a[apart], b[apart]
+        if not len(a):
+            return
+        group[group == group[b[0]]] = group[a[0]]
+        yield a[0], b[0]
+
+
+def _in_blocks(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
+    """Deals each key's documents into ``blocks``; each pair ``x, y`` of blocks is one search."""
+    return rows.withColumn("blocks", blocks.cast("int")).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        key, F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "doc_id", "label", "block")
+
+
 def _linking(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Similar pairs that link all groups (``one, two``) that any of ``pairs`` links.
+    """Similar pairs that join groups of linked documents, among all that hang together by ``pairs``.
 
-    One pair of each two groups is verified first, and the others only where
-    that one isn't similar enough.
+    ``one`` and ``two`` name the groups of ``a`` and ``b``.  A search returns no
+    more pairs than it takes to join its groups.
     """
-    groups = ["one", "two"]
-    tried = pairs.groupBy(*groups).agg(F.min(F.struct("a", "b")).alias("first")).select("first.*", *groups)
-    linked = materialize(_verified(materialize(tried, "first-pairs"), sets, percent), "links")
-    others = materialize(pairs.join(linked.select(*groups), groups, "left_anti"), "other-pairs")
-    return linked.unionByName(_verified(others, sets, percent)).select("a", "b")
+    members = pairs.selectExpr("a AS doc_id", "one AS label").union(pairs.select("b", "two")).distinct()
+    clusters = connected_components(pairs).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    cluster = Window.partitionBy("cluster")
+    load = F.sum(F.col("size") / BLOCK_SHINGLES + 1 / BLOCK).over(cluster)
+    placed = members.join(clusters, "doc_id").join(sets.select("doc_id", "size"), "doc_id")
+    dealt = materialize(_in_blocks(placed, "cluster", F.ceil(load)).distinct(), "clusters")
+
+    def link(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("doc_id")
+        ids, sizes, block, full = (frame[c].to_numpy() for c in ("doc_id", "size", "block", "shingles"))
+        one_block = frame.x.iloc[0] == frame.y.iloc[0]
+        group = np.unique(frame.label, return_inverse=True)[1]
+        points = np.stack([point_of(s.astype("u8"), AXES) for s in full])
+        links = []
+        for a, b in near_points(points, sizes, percent):
+            for row in np.unique(a):
+                to = b[a == row]
+                to = to[(group[to] != group[row]) & (one_block | (block[to] != block[row]))]
+                if len(to):
+                    shared = np.array([len(np.intersect1d(full[row], full[x], assume_unique=True)) for x in to])
+                    to = to[similar_enough(shared, sizes[row] + sizes[to], percent)]
+                    links += connecting(np.full(len(to), row), to, group)
+        return pd.DataFrame(ids[np.array(links, dtype=int).reshape(-1, 2)], columns=["a", "b"])
+
+    search, parts = ["cluster", "x", "y"], int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = dealt.join(sets.select("doc_id", "size", "shingles"), "doc_id")
+    return rows.repartition(parts, *search).groupBy(*search).applyInPandas(link, "a long, b long")
 
 
 def _further_pairs(places: DataFrame, links: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs of unconnected documents at one place, besides those with its smallest document.
+    """Likely pairs of documents at one place that belong to different groups of linked documents.
 
-    ``one`` and ``two`` name the groups of linked documents that a pair would link.
+    Of each place only as many pairs are returned as connect all documents that
+    likely pairs connect, so there are fewer than documents.  Similar documents
+    share many places; a pair is left out where they are known to share a smaller
+    one.  ``one`` and ``two`` name the groups of ``a`` and ``b``.
     """
     labels = connected_components(links).withColumnRenamed("node", "doc_id")
-    place = Window.partitionBy("place")
+    by_place = Window.partitionBy("place")
     open_places = places.join(labels, "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id")).select(
-        "place", "doc_id", "label", "least", F.min("label").over(place).alias("low"), F.max("label").over(place).alias("high"),
-        F.count(F.lit(1)).over(place).alias("n")).where("low != high AND n > 2 AND doc_id != least")
-    # A place with many documents is dealt into blocks; each pair of blocks is one search.
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    dealt = open_places.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
-        "place", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "doc_id", "label", "block")
-    rows = dealt.join(points.select("doc_id", "point", "size"), "doc_id")
+        "place", "doc_id", "label", "least", F.min("label").over(by_place).alias("low"), F.max("label").over(by_place).alias("high"),
+        F.count(F.lit(1)).over(by_place).alias("n")).where("low != high AND n > 2 AND doc_id != least")
+    rows = _in_blocks(open_places, "place", F.ceil(F.col("n") / BLOCK)).join(points.select("doc_id", "point", "first", "size"), "doc_id")
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -233,21 +276,25 @@ def _further_pairs(places: DataFrame, links: DataFrame, points: DataFrame, perce
             else:
                 ready, held = held, None
             found = []
-            for (_, x, y), group in ready.groupby(["place", "x", "y"], sort=False) if ready is not None and len(ready) else ():
+            for (place, x, y), group in ready.groupby(["place", "x", "y"], sort=False) if ready is not None and len(ready) else ():
                 ids, label, block = (group[c].to_numpy() for c in ("doc_id", "label", "block"))
                 if len(ids) < 2 or (label == label[0]).all():
                     continue
+                first, tied, ties = np.stack(group["first"].to_numpy()), np.arange(len(ids)), []
                 for a, b in near_points(np.stack(group.point.to_numpy()), group["size"].to_numpy(), percent):
                     new = (label[a] != label[b]) & ((x == y) | (block[a] != block[b]))
                     a, b = a[new], b[new]
-                    found.append(pd.DataFrame({
-                        "a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b]),
-                        "one": np.minimum(label[a], label[b]), "two": np.maximum(label[a], label[b])}))
+                    shared = (first[a][:, :, None] == first[b][:, None]).any(axis=2)
+                    new = ~(shared & (first[a] < place)).any(axis=1)
+                    ties += connecting(a[new], b[new], tied)
+                if ties:
+                    a, b = np.sort(ties, axis=1).T  # rows are in the order of their ids
+                    found.append(pd.DataFrame({"a": ids[a], "b": ids[b], "one": label[a], "two": label[b]}))
             if found:
                 yield pd.concat(found).drop_duplicates()
 
     parts = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(parts, "place", "x", "y").sortWithinPartitions("place", "x", "y").mapInPandas(
+    return rows.repartition(parts, "place", "x", "y").sortWithinPartitions("place", "x", "y", "doc_id").mapInPandas(
         search, "a long, b long, one long, two long").distinct()
 
 
@@ -269,18 +316,19 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     def describe(frame: pd.DataFrame) -> pd.DataFrame:
         sets = shingle_sets(list(frame.text), words)
+        places = [meeting_places(s, percent) if len(s) else np.zeros(0, dtype="i8") for s in sets]
         return pd.DataFrame({
             "doc_id": frame.doc_id, "n_shingles": [len(s) for s in sets],
             "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-            "places": [meeting_places(s, percent) if len(s) else np.zeros(0, dtype="i8") for s in sets],
-            "point": [point_of(s, AXES) for s in sets]})
+            "places": places, "point": [point_of(s, AXES) for s in sets],
+            "first": [np.resize(np.sort(p), FIRST) for p in places]})  # fewer places are repeated
 
     found = materialize(map_texts(
-        docs, describe, "doc_id long, n_shingles long, digest binary, places array<long>, point array<int>"), "shingles")
+        docs, describe, "doc_id long, n_shingles long, digest binary, places array<long>, point array<int>, first array<long>"), "shingles")
     same = materialize(found.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")), "equal-sets")
     points = found.where("doc_id IS NOT NULL AND size(places) > 0").select(
-        "doc_id", F.col("n_shingles").cast("int").alias("size"), "places", "point")
+        "doc_id", F.col("n_shingles").cast("int").alias("size"), "places", "point", "first")
     # Written, so that Spark knows how few they are before it moves any places.
     copies = materialize(points.select("doc_id").join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_anti"), "copies")
 
@@ -294,18 +342,19 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         return pd.DataFrame({"doc_id": frame.doc_id, "size": [len(s) for s in sets], "shingles": [s.astype("i8") for s in sets],
                              "point": [point_of(s, FINE_AXES) for s in sets]})
 
-    def with_sets(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The pairs that finer points still allow, and the full sets; only these documents' texts are read again."""
+    def full_sets(pairs: DataFrame) -> DataFrame:
+        """The full sets and finer points of the pairs' documents; only their texts are read again."""
         ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
-        sets = materialize(map_texts(docs.join(ids, "doc_id", "left_semi"), full,
+        return materialize(map_texts(docs.join(ids, "doc_id", "left_semi"), full,
                                      "doc_id long, size int, shingles array<long>, point array<int>"), "candidate-sets")
-        return _likely(pairs, sets, percent), sets
 
     pairs = materialize(places.where("doc_id != least").select(
         F.col("least").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
-    links = materialize(_verified(*with_sets(_likely(pairs, points, percent)), percent), "links")
+    likely = _likely(pairs, points, percent)
+    sets = full_sets(likely)
+    links = materialize(_verified(_likely(likely, sets, percent), sets, percent), "links")
     further = materialize(_further_pairs(places, links, points, percent), "pairs")
-    more = materialize(_linking(*with_sets(further), percent), "links")
+    more = materialize(_linking(further, full_sets(further), percent), "links")
     groups = connected_components(links.unionByName(more)).select(F.col("node").alias("first"), "component")
     named = same.join(groups, "first", "left").select("digest", F.coalesce("component", "first").alias("component_id"), "copies")
     return lookup(found.select("doc_id", "n_shingles", "digest"), materialize(named, "named-sets"), ["digest"], "copies").select(

@@ -351,3 +351,24 @@ def test_only_likely_pairs_bring_their_full_sets(spark, monkeypatch):
     got = {r.doc_id: r.component_id for r in ngram_join.similar_documents(docs).collect()}
     assert got == {i: i for i in range(60)} | {60: 0}
     assert written["meeting-places"] > 60 and written["candidate-sets"] == 2
+
+
+def test_a_place_gives_fewer_likely_pairs_than_documents(spark):
+    # Made-up points: 50 equal ones, then 50 others, and no document is linked yet.  All meet at three places.
+    points = spark.createDataFrame([(i, [4, 0] if i < 50 else [0, 4], [7, 8], 4) for i in range(100)],
+                                   "doc_id long, point array<int>, first array<long>, size int")
+    places = points.select(F.explode(F.array(*(F.lit(x).cast("long") for x in (7, 8, 9)))).alias("place"), "doc_id",
+                           F.lit(0).cast("long").alias("least"))
+    pairs = ngram_join._further_pairs(places, spark.createDataFrame([], "a long, b long"), points, 90)
+    assert pairs.count() == 48 + 49  # the smallest document is compared with all others before
+    assert {tuple(r) for r in ngram_join.connected_components(pairs).groupBy("component").count().collect()} == {(1, 49), (50, 50)}
+
+
+@pytest.mark.parametrize("block", [8192, 16])
+def test_links_among_likely_documents_join_their_groups(spark, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
+    # Made-up sets: each shares 36 of 40 shingles with the next one, and too few with those further on.
+    sets = spark.createDataFrame([(i, 40, list(range(4 * i, 4 * i + 40))) for i in range(60)], "doc_id long, size int, shingles array<long>")
+    pairs = spark.createDataFrame([(0, i, 0, i) for i in range(1, 60) if i != 30], "a long, b long, one long, two long")
+    links = ngram_join._linking(pairs, sets, 80).collect()
+    assert {tuple(sorted(x)) for x in links} == {(i, i + 1) for i in range(59) if i not in (29, 30)}
